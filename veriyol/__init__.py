@@ -12,6 +12,14 @@ The package is organised by role:
 * ``streaming`` – Structured Streaming versions of the jobs that run on arriving data.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# Python functions that run inside tasks (pandas UDFs, mapInPandas) are shipped by value, so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
