@@ -58,23 +58,36 @@ def invalid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad_bits.unionByName(bad_feats).distinct()
 
 
-def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "search_queries",
-                     ["query_id", "space", "top_k", "bits", "features", "received_at"])
+def requests(raw: DataFrame) -> DataFrame:
+    """Search requests once per query id (retries are equal copies)."""
     return raw.dropDuplicates(["query_id"])
 
 
-def bit_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(query_id, k, bits, packed, received_at) for valid binary requests."""
-    q = _queries(spark, data_dir)
-    return (q.where((F.col("space") == "bits") & V.is_binary_vector("bits", BIT_DIM))
+def bits_requests(raw: DataFrame) -> DataFrame:
+    """(query_id, k, bits, packed, received_at) for valid binary requests of ``raw``."""
+    return (requests(raw).where((F.col("space") == "bits") & V.is_binary_vector("bits", BIT_DIM))
             .select("query_id", F.coalesce("top_k", F.lit(DEFAULT_K)).alias("k"), "bits",
                     V.pack_bits("bits").alias("packed"), "received_at"))
 
 
-def feature_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(query_id, k, vector array<double>, received_at) for valid float requests."""
-    q = _queries(spark, data_dir)
-    return (q.where((F.col("space") == "features") & V.is_float_vector("features", FEATURE_DIM))
+def feature_requests(raw: DataFrame) -> DataFrame:
+    """(query_id, k, vector array<double>, received_at) for valid float requests of ``raw``."""
+    return (requests(raw)
+            .where((F.col("space") == "features") & V.is_float_vector("features", FEATURE_DIM))
             .select("query_id", F.coalesce("top_k", F.lit(DEFAULT_K)).alias("k"),
                     V.to_double_array("features").alias("vector"), "received_at"))
+
+
+def _raw_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "search_queries",
+                      ["query_id", "space", "top_k", "bits", "features", "received_at"])
+
+
+def bit_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid binary requests of the stored request table."""
+    return bits_requests(_raw_requests(spark, data_dir))
+
+
+def feature_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid float requests of the stored request table."""
+    return feature_requests(_raw_requests(spark, data_dir))
