@@ -63,3 +63,42 @@ def test_recall_laws(spark, medium_dir):
     assert ((df.recall >= 0) & (df.recall <= 1)).all()
     assert (df.candidates <= df.corpus_size).all()
     assert set(df.metric) == {"jaccard", "hamming", "cosine", "euclidean"}
+
+
+def test_neighborhood_projection_uses_principal_axes(spark, medium_dir):
+    import numpy as np
+
+    got = plans.neighborhood_projection(spark, medium_dir).toPandas()
+    bits = duckdb_frame(VECTOR_INPUTS + "SELECT id, bits FROM bc", medium_dir)
+    x = np.stack(bits.bits.to_numpy()).astype(float)
+    mean = x.mean(axis=0)
+    vals, vecs = np.linalg.eigh(np.cov((x - mean).T))
+    axes = vecs[:, np.argsort(vals)[::-1][:2]]
+    queries = duckdb_frame(VECTOR_INPUTS + "SELECT query_id, bits FROM bq", medium_dir)
+    q = got[got.role == "query"].merge(queries, on="query_id")
+    want = (np.stack(q.bits.to_numpy()).astype(float) - mean) @ axes
+    for j, col in enumerate(["x", "y"]):
+        sign = np.sign(np.dot(want[:, j], q[col]))
+        assert np.allclose(q[col].to_numpy(), sign * want[:, j], atol=1e-6)
+    sims = got[got.role == "sim"]
+    by_id = dict(zip(bits.id, map(tuple, np.stack(bits.bits.to_numpy()))))
+    assert sims.id.map(lambda i: i in by_id).all()
+
+
+def test_near_duplicates_are_within_threshold(spark, medium_dir):
+    got = plans.near_duplicate_images(spark, medium_dir).toPandas()
+    assert (got.distance <= 0.001).all()
+    assert (got.image_id != got.nearest_id).all()
+    assert got.image_id.is_unique
+    copies = duckdb_frame(VECTOR_INPUTS + """
+        SELECT a.id FROM fc a JOIN fc b ON a.vec = b.vec AND a.id <> b.id
+        WHERE list_inner_product(a.vec, a.vec) > 0""", medium_dir)
+    assert set(copies.id) <= set(got.image_id)
+
+
+def test_custom_family_search_ranks_by_its_distance(spark, medium_dir):
+    got = plans.custom_family_search(spark, medium_dir).toPandas()
+    assert len(got) > 0
+    for _, grp in got.groupby("query_id"):
+        grp = grp.sort_values("rank")
+        assert list(grp.sort_values(["distance", "id"]).id) == list(grp.id)

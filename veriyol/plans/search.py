@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veriyol.operators import lsh as H
+from veriyol.operators.near_duplicates import near_duplicates
+from veriyol.operators.projection import fit_axes, project
 from veriyol.operators.search_eval import compare_rankings
-from veriyol.session import job_folder
+from veriyol.session import job_folder, run_folder
 from veriyol.sources import vectors as SV
 
 BIT_FAMILIES = ("jaccard", "hamming")
@@ -170,3 +173,62 @@ def lsh_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
                               for n in ("jaccard", "hamming", "cosine", "euclidean")},
                              n_batches=3)
 
+
+
+# User-supplied families -------------------------------------------------------------------
+
+def manhattan_family(dim: int, n_hashes: int = 120, bands: int = 24,
+                     seed: int = H.DEFAULT_SEED, width: float = 8.0) -> H.HashFamily:
+    """A family supplied from outside the built-in four: 1-stable (Cauchy) projections,
+    floor((c·x + b) / w), whose collision probability falls with Manhattan distance."""
+    rng = np.random.default_rng([seed, 101])
+    params = {"planes": rng.standard_cauchy((n_hashes, dim)),
+              "offsets": rng.uniform(0.0, width, n_hashes)}
+    return H.HashFamily("manhattan", dim, n_hashes, bands, seed, width, params)
+
+
+def manhattan_signer(fam: H.HashFamily):
+    planes, offsets = fam.params["planes"], fam.params["offsets"]
+
+    def sign(x: np.ndarray) -> np.ndarray:
+        dots = np.einsum("ij,kj->ik", x, planes, optimize=False)
+        return np.floor((dots + offsets) / fam.width).astype(np.int64)
+    return sign
+
+
+def manhattan_distance(a, b):
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0.0),
+                       lambda acc, v: acc + v)
+
+
+def custom_family_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Banded search with a caller-supplied signature function and distance: here Cauchy
+    projections and Manhattan distance over the image features."""
+    fam = manhattan_family(SV.FEATURE_DIM)
+    res = H.lsh_search(fam, SV.feature_corpus(spark, data_dir),
+                       SV.feature_queries(spark, data_dir), sign=manhattan_signer(fam),
+                       distance=manhattan_distance, value_col="vector", sign_col="vector")
+    return res.select("query_id", "rank", "id", "distance", "band_hits")
+
+
+def near_duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each image's nearest other image when it is within cosine distance 0.001."""
+    return near_duplicates(SV.feature_corpus(spark, data_dir), family("cosine"), 0.001)
+
+
+def neighborhood_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binary requests and their Jaccard neighbours on the corpus's two principal axes."""
+    corpus = SV.bit_corpus(spark, data_dir)
+    as_double = corpus.select("id", F.col("bits").cast("array<double>").alias("v"))
+    axes = fit_axes(as_double, "v", SV.BIT_DIM)
+    axes.to_frame(spark).write.mode("overwrite").parquet(
+        run_folder(spark, "neighborhood_projection"))
+    queries = SV.bit_queries(spark, data_dir)
+    found = H.lsh_search(family("jaccard"), corpus, queries).select("query_id", "id")
+    sims = found.join(as_double, "id").select("query_id", F.lit("sim").alias("role"),
+                                               F.col("id").cast("long"), "v")
+    qrows = queries.select("query_id", F.lit("query").alias("role"),
+                           F.lit(None).cast("long").alias("id"),
+                           F.col("bits").cast("array<double>").alias("v"))
+    return project(qrows.unionByName(sims), axes, "v").select("query_id", "role", "id", "x",
+                                                               "y")
