@@ -10,7 +10,8 @@ from veriyol.sources.tables import REGISTER_COLUMNS
 
 
 @pytest.mark.parametrize("job", ["register_ingest", "register_delta_upsert",
-                                 "duplicate_citizens", "vector_add_and_sum"])
+                                 "duplicate_citizens", "vector_add_and_sum",
+                                 "register_line_kinds"])
 def test_matches_reference_sql(spark, medium_dir, job):
     assert_same_rows(getattr(plans, job)(spark, medium_dir), getattr(sql, job.upper()),
                      medium_dir)

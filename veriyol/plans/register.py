@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from veriyol.operators import register_ops as O
 from veriyol.session import job_folder, run_folder
 from veriyol.sources import read_register, read_table
-from veriyol.sources.register import parse_register_lines, quarantined_lines
+from veriyol.sources.register import (parse_register_lines, per_file_line_kinds,
+                                      quarantined_lines)
 
 LINE_COLUMNS = ["file_name", "extracted_at", "delivered_at", "line_no", "line"]
 
@@ -63,3 +64,10 @@ def vector_add_and_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     added.write.mode("overwrite").parquet(run_folder(spark, "vector_add_and_sum"))
     return added.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("c").cast("double"))
                      .alias("total"))
+
+
+def register_line_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per delivery file and kind (header, record, quarantine), with the file's extract
+    time; the kinds of a file add up to its lines."""
+    lines = read_table(spark, data_dir, "dump_lines", LINE_COLUMNS)
+    return per_file_line_kinds(lines)

@@ -50,3 +50,12 @@ GROUP BY uid HAVING sum(copies) >= 2
 VECTOR_ADD_AND_SUM = """
 SELECT count(*) AS n, sum(((a + b)::FLOAT)::DOUBLE) AS total FROM vector_pairs
 """
+
+REGISTER_LINE_KINDS = """
+WITH c AS (SELECT file_name, extracted_at,
+             string_split(regexp_replace(line, '\\r$', ''), chr(9))[1] AS f0 FROM dump_lines)
+SELECT file_name, extracted_at::TIMESTAMP AS extracted_at,
+  CASE WHEN f0 = 'uid' THEN 'header' WHEN regexp_full_match(f0, '[0-9]{1,18}') THEN 'record'
+       ELSE 'quarantine' END AS kind, count(*) AS n
+FROM c GROUP BY ALL
+"""

@@ -232,3 +232,8 @@ def neighborhood_projection(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.col("bits").cast("array<double>").alias("v"))
     return project(qrows.unionByName(sims), axes, "v").select("query_id", "role", "id", "x",
                                                                "y")
+
+
+def invalid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus rows that can never be indexed (null, wrong length, bad values), with the reason."""
+    return SV.invalid_vectors(spark, data_dir)

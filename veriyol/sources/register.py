@@ -55,3 +55,9 @@ def line_kinds(lines: DataFrame) -> DataFrame:
     """Lines per kind (header, record, quarantine); the kinds partition the input."""
     return _classified(lines).groupBy("_kind").agg(F.count(F.lit(1)).alias("n")) \
         .withColumnRenamed("_kind", "kind")
+
+
+def per_file_line_kinds(lines: DataFrame) -> DataFrame:
+    """(file_name, extracted_at, kind, n): lines of each delivery file per kind."""
+    return (_classified(lines).groupBy("file_name", "extracted_at", "_kind")
+            .agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("_kind", "kind"))
