@@ -47,28 +47,36 @@ def slice_lines(files: DataFrame, first: int = 6, last: int = 10) -> DataFrame:
         "file_id", (F.col("pos") + first).cast("int").alias("line_no"), "line")
 
 
+def near_flags(hits: Column, context: int) -> Column:
+    """For a boolean array, true where some element within ``context`` positions is true.
+
+    Each shift is a slice padded with false, OR-ed element by element; no per-position
+    sub-arrays are built."""
+    n = F.size(hits)
+    flags = hits
+    for d in range(1, context + 1):
+        pad = F.array_repeat(F.lit(False), d)
+        rest = F.greatest(n - d, F.lit(0))
+        before = F.concat(pad, F.slice(hits, F.lit(1), rest))
+        after = F.concat(F.slice(hits, F.lit(d + 1), rest), pad)
+        flags = F.zip_with(flags, before, lambda a, b: a | b)
+        flags = F.zip_with(flags, after, lambda a, b: a | b)
+    return F.slice(flags, F.lit(1), n)
+
+
 def grep_context(files: DataFrame, needle: str = "url", context: int = 1) -> DataFrame:
     """Lines containing ``needle`` (case-sensitive) and the ``context`` lines around each match,
-    each line once, with ``is_match``."""
-    lines = line_array()
-    with_flags = files.select(
-        "file_id", lines.alias("lines")).withColumn(
-        "hits", F.transform("lines", lambda x: F.contains(x, F.lit(needle))))
-    n = F.size("hits")
-
-    def keep(i):
-        lo = F.greatest(i - context, F.lit(1))
-        hi = F.least(i + context, n)
-        return F.array_contains(F.slice("hits", lo, hi - lo + 1), True)
-
-    positions = F.sequence(F.lit(1), n)
-    kept = with_flags.where(F.array_contains("hits", True)).select(
-        "file_id", "lines", "hits",
-        F.filter(positions, keep).alias("kept"))
-    rows = kept.select("file_id", "lines", "hits", F.explode("kept").alias("line_no"))
-    return rows.select("file_id", F.col("line_no").cast("int"),
-                       F.element_at("lines", F.col("line_no")).alias("line"),
-                       F.element_at("hits", F.col("line_no")).alias("is_match"))
+    each line once, with ``is_match``. Files without a match are dropped before any line is
+    exploded."""
+    with_hits = (files.select("file_id", line_array().alias("lines"))
+                 .withColumn("hits", F.transform("lines", lambda x: F.contains(x, F.lit(needle))))
+                 .where(F.array_contains("hits", True)))
+    zipped = with_hits.select("file_id", F.posexplode(F.arrays_zip(
+        F.col("lines").alias("line"), F.col("hits").alias("is_match"),
+        near_flags(F.col("hits"), context).alias("near"))).alias("pos", "z"))
+    return zipped.where(F.col("z.near")).select(
+        "file_id", (F.col("pos") + 1).cast("int").alias("line_no"),
+        F.col("z.line").alias("line"), F.col("z.is_match").alias("is_match"))
 
 
 def project_fields(files: DataFrame, fields=(1, 2), skip: int = 1) -> DataFrame:

@@ -61,7 +61,7 @@ class NaiveBayesModel:
     log_denominator: list[float]    # log(m_c + D) per class
     last_category: dict             # feature -> its last category (sets no indicator)
     evidence: dict                  # feature -> DataFrame(value, ev array<double>)
-    categories: dict                # feature -> DataFrame(value, n, index)
+    categories: dict                # feature -> DataFrame(value, n): category counts
     n_indicators: int
 
 
@@ -73,28 +73,27 @@ def _indicator(feature: str, last) -> Column:
 def fit_naive_bayes(rows: DataFrame, label_col: str, features: list[str],
                     split_col: str = "split") -> NaiveBayesModel:
     """Fit on rows whose ``split_col`` is 'train'; categories are numbered over all rows."""
-    label_counts = rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_all"))
-    ranked_labels = global_rank(label_counts, [F.desc("n_all"), F.asc(label_col)], "idx")
     train = rows.where(F.col(split_col) == "train")
 
     categories, last_category, n_indicators = {}, {}, 0
     for f in features:
         counts = rows.where(F.col(f).isNotNull()).groupBy(f).agg(F.count(F.lit(1)).alias("n"))
-        numbered = global_rank(counts, [F.desc("n"), F.asc(f)], "index").withColumn(
-            "index", F.col("index") - 1)
-        categories[f] = numbered
-        tail = numbered.orderBy(F.desc("index")).limit(1).collect()
-        last_category[f] = tail[0][f] if tail else None
-        n_cat = (tail[0]["index"] + 1) if tail else 0
-        n_indicators += max(n_cat - 1, 0)
+        categories[f] = counts
+        # The last category is the rarest, ties by the larger text: the maximum of (-n, value).
+        row = counts.agg(F.max(F.struct((-F.col("n")).alias("neg"), F.col(f).alias("v")))
+                         .alias("last"), F.count(F.lit(1)).alias("k")).first()
+        last_category[f] = row["last"]["v"] if row["k"] else None
+        n_indicators += max(int(row["k"]) - 1, 0)
 
     ind_count = sum(F.when(_indicator(f, last_category[f]), 1).otherwise(0) for f in features)
+    all_counts = rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_all"))
     per_class = train.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_c"),
                                              F.sum(ind_count).alias("m_c"))
-    table = (ranked_labels.join(per_class, label_col, "inner")
-             .orderBy("idx").limit(MAX_CLASSES + 1).collect())
+    table = all_counts.join(per_class, label_col, "inner").limit(MAX_CLASSES + 1).collect()
     if len(table) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} classes")
+    # Classes are numbered most frequent first over all rows, ties by text (code points).
+    table.sort(key=lambda r: (-r["n_all"], r[label_col]))
     classes = [r[label_col] for r in table]
     n_total = sum(r["n_c"] for r in table)
     n_classes = len(classes)
@@ -201,7 +200,9 @@ def save_model(model: NaiveBayesModel, path: str) -> None:
         "index int, class string, log_prior double, log_denominator double",
     ).write.mode("overwrite").parquet(f"{path}/classes")
     for f in model.features:
-        model.categories[f].write.mode("overwrite").parquet(f"{path}/categories/{f}")
+        numbered = global_rank(model.categories[f], [F.desc("n"), F.asc(f)], "index")
+        numbered.withColumn("index", F.col("index") - 1).write.mode("overwrite").parquet(
+            f"{path}/categories/{f}")
         model.evidence[f].write.mode("overwrite").parquet(f"{path}/evidence/{f}")
 
 

@@ -27,6 +27,23 @@ def distinct_register(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def derived(df: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns plus the gender code ``g``, ``birth_month``, ``birth_year`` and ``age``,
+    each computed once per row so that aggregates referring to them several times do not
+    re-evaluate the date parsing."""
+    year = R.birth_year()
+    return df.select(*keep, R.gender_code().alias("g"), R.birth_month().alias("birth_month"),
+                     year.alias("birth_year"), R.age_from_year(year).alias("age"))
+
+
+def _male():
+    return F.col("g") == F.lit(R.MALE)
+
+
+def _female():
+    return F.col("g") == F.lit(R.FEMALE)
+
+
 def with_birth_parts(df: DataFrame) -> DataFrame:
     """Adds ``birth_day``, ``birth_month``, ``birth_year`` and ``age`` from ``date_of_birth``."""
     return (df.withColumn("birth_day", R.birth_day())
@@ -42,8 +59,8 @@ def birth_parts(df: DataFrame) -> DataFrame:
 
 
 def gender_counts(df: DataFrame) -> DataFrame:
-    return df.agg(F.count_if(R.is_male()).alias("male"),
-                  F.count_if(R.is_female()).alias("female"))
+    return derived(df).agg(F.count_if(_male()).alias("male"),
+                           F.count_if(_female()).alias("female"))
 
 
 def age_histogram(df: DataFrame, upper=AGE_BIN_UPPER_BOUNDS) -> DataFrame:
@@ -52,7 +69,7 @@ def age_histogram(df: DataFrame, upper=AGE_BIN_UPPER_BOUNDS) -> DataFrame:
     One aggregate with a conditional count per bin, unpivoted, so every bin has a row even when
     it is empty.
     """
-    age = R.age()
+    age = F.col("age")
     bounds = [None, *upper]
     counts = []
     for i in range(len(upper) + 1):
@@ -62,16 +79,15 @@ def age_histogram(df: DataFrame, upper=AGE_BIN_UPPER_BOUNDS) -> DataFrame:
         if i < len(upper):
             cond = cond & (age <= upper[i])
         counts.append(F.count_if(cond).alias(f"b{i}"))
-    row = df.agg(*counts)
+    row = derived(df).agg(*counts)
     pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("bin"), F.col(f"b{i}").alias("n"))
                                 for i in range(len(upper) + 1)]))
     return row.select(pairs.alias("p")).select("p.bin", "p.n")
 
 
 def birth_months_by_gender(df: DataFrame) -> DataFrame:
-    g = R.gender_code()
-    return (df.where(g.isin(R.MALE, R.FEMALE))
-            .groupBy(g.alias("gender"), R.birth_month().alias("birth_month"))
+    return (derived(df).where(F.col("g").isin(R.MALE, R.FEMALE))
+            .groupBy(F.col("g").alias("gender"), "birth_month")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -81,11 +97,11 @@ def city_population(df: DataFrame) -> DataFrame:
 
 def _city_stats(df: DataFrame) -> DataFrame:
     """Everything per city that the city statistics need, in one aggregation."""
-    age = R.age()
-    return df.groupBy(F.col(CITY).alias("city")).agg(
+    age = F.col("age")
+    return derived(df, CITY).groupBy(F.col(CITY).alias("city")).agg(
         F.count(F.lit(1)).alias("population"),
-        F.count_if(R.is_male()).alias("male"),
-        F.count_if(R.is_female()).alias("female"),
+        F.count_if(_male()).alias("male"),
+        F.count_if(_female()).alias("female"),
         F.avg(age).alias("avg_age"),
         F.count(age).alias("n_aged"),
         F.count_if(age >= 60).alias("n_60"),
@@ -133,11 +149,13 @@ def migration_counts(df: DataFrame) -> DataFrame:
 
 
 def register_profile(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("population"),
-                  F.count_if(R.is_male()).alias("male"),
-                  F.count_if(R.is_female()).alias("female"),
-                  *_migrant_counts(),
-                  F.count_if(R.birth_year().isNull()).alias("no_birth_year"))
+    places = ["registration_city", "address_city", "registration_district", "address_district"]
+    return derived(df, *places).agg(
+        F.count(F.lit(1)).alias("population"),
+        F.count_if(_male()).alias("male"),
+        F.count_if(_female()).alias("female"),
+        *_migrant_counts(),
+        F.count_if(F.col("birth_year").isNull()).alias("no_birth_year"))
 
 
 def birth_date_frequencies(df: DataFrame) -> DataFrame:
@@ -320,9 +338,8 @@ def most_populous_streets(df: DataFrame) -> DataFrame:
 
 
 def top_elderly_share_cities(df: DataFrame, min_age: int = 60, k: int = 10) -> DataFrame:
-    age = R.age()
-    shares = df.groupBy(F.col(CITY).alias("city")).agg(
-        _ratio(F.count_if(age >= min_age), F.count(F.lit(1))).alias("share"))
+    shares = derived(df, CITY).groupBy(F.col(CITY).alias("city")).agg(
+        _ratio(F.count_if(F.col("age") >= min_age), F.count(F.lit(1))).alias("share"))
     return top_k(shares, k, [F.desc("share"), F.asc("city")]).select(
         F.col("rank").cast("int"), "city", "share")
 

@@ -34,8 +34,10 @@ def bit_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, vector array<double>, added_at) for valid float vectors, once per image."""
     raw = read_table(spark, data_dir, "image_features", ["image_id", "features", "added_at"])
+    # Rows sharing an image_id are whole copies, so a distinct over the read columns keeps one
+    # row per image; unlike a de-duplication on the id alone it runs as a hash aggregate.
     return (raw.where(V.is_float_vector("features", FEATURE_DIM))
-            .dropDuplicates(["image_id"])
+            .distinct()
             .select(F.col("image_id").alias("id"),
                     V.to_double_array("features").alias("vector"), "added_at"))
 
@@ -59,8 +61,9 @@ def invalid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests(raw: DataFrame) -> DataFrame:
-    """Search requests once per query id (retries are equal copies)."""
-    return raw.dropDuplicates(["query_id"])
+    """Search requests once per query id: retries are whole copies, so a distinct over the
+    read columns keeps one row per query id."""
+    return raw.distinct()
 
 
 def bits_requests(raw: DataFrame) -> DataFrame:
