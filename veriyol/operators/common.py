@@ -97,11 +97,34 @@ def global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "r
     return ranked.drop("_part", "_pos", "_offset")
 
 
-def unpivot_counts(row: DataFrame, names: Sequence[str], key_col: str, value_col: str,
-                   key_values: Sequence | None = None) -> DataFrame:
-    """Turn a one-row table of columns ``names`` into rows ``(key, value)``."""
-    keys = list(key_values) if key_values is not None else list(names)
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(k).alias(key_col), F.col(n).alias(value_col))
-        for k, n in zip(keys, names)]))
-    return row.select(pairs.alias("_p")).select(f"_p.{key_col}", f"_p.{value_col}")
+def running_total(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
+                  value: str, out: str) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over the rows before each row in ``order`` inside
+    its ``group`` (0 for the first row).
+
+    A window partitioned by ``group`` would put a group that holds a large share of the rows
+    into one task. Instead the rows are range-partitioned and sorted by (group, order) and
+    checkpointed, so a large group spans many partitions; each row's total is the sum of its
+    group's rows in earlier partitions (from a small table of per-partition subtotals) plus
+    the running sum inside its own partition.
+    """
+    from veriyol.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*[F.col(g).asc_nulls_last() for g in group],
+                         *order_columns(order)).checkpoint(eager=True)
+    parts = ordered.withColumn("_part", F.spark_partition_id())
+    subtotals = parts.groupBy("_part", *group).agg(F.sum(value).alias("_sub"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = subtotals.select("_part", *group, F.coalesce(F.sum("_sub").over(before), F.lit(0))
+                               .alias("_offset"))
+    inside = Window.partitionBy("_part", *group).orderBy(*order_columns(order)).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = parts.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    keys = ["_part", *group]
+    renamed = offsets.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_offset")
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    joined = local.join(renamed, cond)
+    return (joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_part", "_local", "_offset", *[f"_k{i}" for i in range(len(keys))]))

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veriyol.operators.common import running_total
+
 # The 26 ASCII capitals and their lower-case forms, the only letters ``lowercase_ascii`` maps.
 ASCII_UPPER = string.ascii_uppercase
 ASCII_LOWER = string.ascii_lowercase
@@ -100,15 +102,14 @@ def append_lines(files: DataFrame) -> DataFrame:
     """Each host's files appended in order of path then file_id: one row per line with its
     position in the host's combined document, counted from 1 without gaps.
 
-    Offsets come from a window over one narrow row per file (host, path, file_id, line count);
-    the file contents never travel through that window. Each file then explodes its own lines
-    with its offset added.
+    Offsets are running totals of line counts over one narrow row per file (host, path,
+    file_id, line count), computed without putting a large host into one task; the file
+    contents never travel through that computation. Each file then explodes its own lines with
+    its offset added.
     """
     counts = files.select("host", "path", "file_id", F.size(line_array()).alias("n_lines"))
-    w = (Window.partitionBy("host").orderBy("path", "file_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select("file_id", F.coalesce(F.sum("n_lines").over(w), F.lit(0))
-                            .cast("long").alias("offset"))
+    offsets = running_total(counts, ["host"], ["path", "file_id"], "n_lines", "offset").select(
+        "file_id", "offset")
     joined = files.select("file_id", "host", line_array().alias("lines")).join(offsets,
                                                                                 "file_id")
     exploded = joined.select("host", "file_id", "offset",

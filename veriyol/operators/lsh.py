@@ -348,7 +348,7 @@ def exact_search(metric: str, corpus: DataFrame, queries: DataFrame) -> DataFram
 def save_family(spark: SparkSession, family: HashFamily, path: str) -> None:
     """Store the family's parameters, seed, band shape and width next to its index."""
     spark.createDataFrame([(family.name, family.to_json())], "family string, spec string") \
-        .coalesce(1).write.mode("overwrite").json(path)
+        .coalesce(1).write.json(path)
 
 
 def load_family(spark: SparkSession, path: str) -> HashFamily:

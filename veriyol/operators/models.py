@@ -198,12 +198,12 @@ def save_model(model: NaiveBayesModel, path: str) -> None:
         [(i, c, model.log_prior[i], model.log_denominator[i]) for i, c in
          enumerate(model.classes)],
         "index int, class string, log_prior double, log_denominator double",
-    ).write.mode("overwrite").parquet(f"{path}/classes")
+    ).write.parquet(f"{path}/classes")
     for f in model.features:
         numbered = global_rank(model.categories[f], [F.desc("n"), F.asc(f)], "index")
-        numbered.withColumn("index", F.col("index") - 1).write.mode("overwrite").parquet(
+        numbered.withColumn("index", F.col("index") - 1).write.parquet(
             f"{path}/categories/{f}")
-        model.evidence[f].write.mode("overwrite").parquet(f"{path}/evidence/{f}")
+        model.evidence[f].write.parquet(f"{path}/evidence/{f}")
 
 
 # Trend lines ------------------------------------------------------------------------------

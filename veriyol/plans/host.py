@@ -61,7 +61,7 @@ def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """ASCII-lower-cased copy of every text file, written to an output folder."""
     lowered = L.lowercase_ascii(_text_files(spark, data_dir))
-    lowered.write.mode("overwrite").parquet(run_folder(spark, "lowercase_text"))
+    lowered.write.parquet(run_folder(spark, "lowercase_text"))
     return lowered
 
 

@@ -7,32 +7,37 @@ were.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veriyol.operators import register_ops as O
-from veriyol.session import job_folder, run_folder
-from veriyol.sources import read_register, read_table
+from veriyol.session import input_signature, job_folder, run_folder, write_once
+from veriyol.sources import read_register, read_table, table_path
 from veriyol.sources.register import (parse_register_lines, per_file_line_kinds,
                                       quarantined_lines)
 
 LINE_COLUMNS = ["file_name", "extracted_at", "delivered_at", "line_no", "line"]
 
 
-def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{job_folder(spark, job)}/{tag}"
+def _folder(spark: SparkSession, job: str, data_dir: str, tables: list[str]) -> str:
+    """Output folder of ``job`` for the current content of ``tables``."""
+    sig = input_signature(spark, [table_path(data_dir, t) for t in tables])
+    return f"{job_folder(spark, job)}/{sig}"
 
 
 def register_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed register rows from the delivery lines; other lines are kept in quarantine."""
+    """Typed register rows from the delivery lines; other lines are kept in quarantine.
+
+    Both tables are written once per input content; running again on the same files returns
+    the stored tables unchanged."""
     lines = read_table(spark, data_dir, "dump_lines", LINE_COLUMNS)
-    folder = _folder(spark, "register_ingest", data_dir)
-    parse_register_lines(lines).write.mode("overwrite").parquet(f"{folder}/register")
-    quarantined_lines(lines).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/register")
+
+    def write(target: str) -> None:
+        parse_register_lines(lines).write.parquet(f"{target}/register")
+        quarantined_lines(lines).write.parquet(f"{target}/quarantine")
+
+    done = write_once(spark, _folder(spark, "register_ingest", data_dir, ["dump_lines"]), write)
+    return spark.read.parquet(f"{done}/register")
 
 
 def register_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +47,9 @@ def register_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = parse_register_lines(lines, ("file_name", "line_no", "extracted_at",
                                            "delivered_at"))
     merged = O.merge_changes(base, changes)
-    folder = _folder(spark, "register_delta_upsert", data_dir)
-    merged.write.mode("overwrite").parquet(f"{folder}/register")
-    return spark.read.parquet(f"{folder}/register")
+    folder = _folder(spark, "register_delta_upsert", data_dir, ["citizens", "dump_lines"])
+    done = write_once(spark, folder, lambda target: merged.write.parquet(f"{target}/register"))
+    return spark.read.parquet(f"{done}/register")
 
 
 def register_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ def vector_add_and_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element-wise a + b in 32-bit floats, written as (idx, c), and its total in double."""
     pairs = read_table(spark, data_dir, "vector_pairs", ["idx", "a", "b"])
     added = pairs.select("idx", (F.col("a") + F.col("b")).cast("float").alias("c"))
-    added.write.mode("overwrite").parquet(run_folder(spark, "vector_add_and_sum"))
+    added.write.parquet(run_folder(spark, "vector_add_and_sum"))
     return added.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("c").cast("double"))
                      .alias("total"))
 

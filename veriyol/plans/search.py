@@ -18,8 +18,9 @@ from veriyol.operators import lsh as H
 from veriyol.operators.near_duplicates import near_duplicates
 from veriyol.operators.projection import fit_axes, project
 from veriyol.operators.search_eval import compare_rankings
-from veriyol.session import job_folder, run_folder
+from veriyol.session import input_signature, job_folder, run_folder
 from veriyol.sources import vectors as SV
+from veriyol.sources.tables import table_path
 
 BIT_FAMILIES = ("jaccard", "hamming")
 FEATURE_FAMILIES = ("cosine", "euclidean")
@@ -148,18 +149,23 @@ def minhash_similarity_estimate(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _index_root(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{job_folder(spark, 'lsh_index')}/{tag}"
+    sig = input_signature(spark, [table_path(data_dir, t)
+                                  for t in ("bit_vectors", "image_features")])
+    return f"{job_folder(spark, 'lsh_index')}/{sig}"
 
 
 def lsh_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the four indexes with their parameters; return the index rows."""
     from veriyol.operators.lsh_store import build_and_store
 
-    return build_and_store(spark, _index_root(spark, data_dir),
+    from veriyol.operators.lsh_store import read_index
+
+    names = ("jaccard", "hamming", "cosine", "euclidean")
+    root = build_and_store(spark, _index_root(spark, data_dir),
                            {n: (family(n), corpus_for(spark, data_dir, n), sign_column_for(n))
-                            for n in ("jaccard", "hamming", "cosine", "euclidean")},
+                            for n in names},
                            SV.invalid_vectors(spark, data_dir))
+    return read_index(spark, root, names)
 
 
 def lsh_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +173,7 @@ def lsh_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
     from veriyol.operators.lsh_store import append_in_batches
 
     root = f"{job_folder(spark, 'lsh_index_append')}/" + \
-        hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return append_in_batches(spark, root,
                              {n: (family(n), corpus_for(spark, data_dir, n), sign_column_for(n))
                               for n in ("jaccard", "hamming", "cosine", "euclidean")},
@@ -221,7 +227,7 @@ def neighborhood_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = SV.bit_corpus(spark, data_dir)
     as_double = corpus.select("id", F.col("bits").cast("array<double>").alias("v"))
     axes = fit_axes(as_double, "v", SV.BIT_DIM)
-    axes.to_frame(spark).write.mode("overwrite").parquet(
+    axes.to_frame(spark).write.parquet(
         run_folder(spark, "neighborhood_projection"))
     queries = SV.bit_queries(spark, data_dir)
     found = H.lsh_search(family("jaccard"), corpus, queries).select("query_id", "id")

@@ -8,6 +8,7 @@ machine-local temporary folder is only used for a local-mode session that has ne
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -84,3 +85,57 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths`` (names, sizes, modification times): equal
+    inputs give equal digests, and any changed, added or removed file gives a new one."""
+    entries = []
+    for path in paths:
+        fs, root = _fs(spark, path)
+        if not fs.exists(root):
+            entries.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
+def completed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The earliest attempt folder below ``folder`` that finished (it holds ``_complete``)."""
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return None
+    done = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("attempt-"):
+            marker = st.getPath().toString() + "/_complete/_SUCCESS"
+            if path_exists(spark, marker):
+                done.append((st.getModificationTime(), st.getPath().toString()))
+    return min(done)[1] if done else None
+
+
+def write_once(spark: SparkSession, folder: str, write) -> str:
+    """Run ``write(target)`` into a new attempt folder below ``folder`` unless an earlier
+    attempt already completed; return the completed attempt folder.
+
+    Nothing is ever deleted: an interrupted attempt stays where it is and is simply ignored,
+    and running again on the same input returns the earlier result unchanged.
+    """
+    done = completed_attempt(spark, folder)
+    if done:
+        return done
+    target = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+    write(target)
+    spark.createDataFrame([(target,)], "attempt string").coalesce(1).write.json(
+        f"{target}/_complete")
+    return target

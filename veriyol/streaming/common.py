@@ -1,9 +1,11 @@
 """Shared pieces of the streaming jobs.
 
-Every streaming job writes through ``foreachBatch`` into folders named by batch id and
-overwrites that folder when a batch is replayed. Together with the checkpointed offsets this
-gives exactly-once output: a batch that was written and committed is never re-run, and a batch
-that was interrupted is re-run into the same folder, replacing any partial output.
+Every streaming job writes through ``foreachBatch``, appending into folders named by batch id.
+A batch is committed in the checkpoint only after its writes finish, so a batch that completed
+is never run again; a batch interrupted by a failure is re-run from the same offsets and the
+same state, produces the same rows, and appends them again into the same folder. Readers take
+distinct rows (batch id included), which gives exactly-once results without ever deleting
+output.
 """
 
 from __future__ import annotations

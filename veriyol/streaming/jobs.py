@@ -43,19 +43,19 @@ def login_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
               .dropDuplicates([*SNAPSHOT, "user_name", "terminal"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(folder, "pairs", batch_id))
+        batch.write.mode("append").parquet(batch_path(folder, "pairs", batch_id))
         touched = batch.select(*SNAPSHOT).distinct()
-        stored = spark.read.parquet(pairs_root).drop("batch_id")
+        stored = spark.read.parquet(pairs_root).drop("batch_id").distinct()
         pairs = stored.join(touched, SNAPSHOT, "left_semi")
         alerts = LG.alerts_from_pairs(pairs, 3)
-        alerts.write.mode("overwrite").parquet(batch_path(folder, "alerts", batch_id))
+        alerts.write.mode("append").parquet(batch_path(folder, "alerts", batch_id))
 
     run_available(stream, handle, f"{folder}/checkpoint")
     if not path_exists(spark, alerts_root):
         return spark.createDataFrame(
             [], "host string, snapshot_at timestamp, n_users bigint, alert boolean, "
                 "sessions array<string>")
-    log = spark.read.parquet(alerts_root)
+    log = spark.read.parquet(alerts_root).distinct()
     return latest_per_key(log, SNAPSHOT).select(*SNAPSHOT, "n_users", "alert", "sessions")
 
 
@@ -66,9 +66,9 @@ def register_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        parse_register_lines(batch).write.mode("overwrite").parquet(
+        parse_register_lines(batch).write.mode("append").parquet(
             batch_path(folder, "register", batch_id))
-        quarantined_lines(batch).write.mode("overwrite").parquet(
+        quarantined_lines(batch).write.mode("append").parquet(
             batch_path(folder, "quarantine", batch_id))
         batch.unpersist()
 
@@ -76,7 +76,7 @@ def register_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     if not path_exists(spark, f"{folder}/register"):
         return parse_register_lines(spark.read.parquet(f"{data_dir}/dump_lines.parquet")
                                     .limit(0))
-    return spark.read.parquet(f"{folder}/register").drop("batch_id")
+    return spark.read.parquet(f"{folder}/register").distinct().drop("batch_id")
 
 
 SEARCH_SPACES = (("bits", "jaccard"), ("features", "cosine"))
@@ -92,16 +92,11 @@ def streaming_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame
     from veriyol.plans.search import corpus_for, family, sign_column_for
 
     folder = stream_folder(spark, "streaming_similarity_search", data_dir)
-    index_root = f"{folder}/index"
-    families = {}
-    for _, name in SEARCH_SPACES:
-        fam = load_family_or_none(spark, index_root, name)
-        if fam is None or not path_exists(spark, index_path(index_root, name)):
-            build_and_store(spark, index_root,
-                            {name: (family(name), corpus_for(spark, data_dir, name),
-                                    sign_column_for(name))})
-            fam = load_family_or_none(spark, index_root, name)
-        families[name] = fam
+    names = [name for _, name in SEARCH_SPACES]
+    index_root = build_and_store(spark, f"{folder}/index",
+                                 {n: (family(n), corpus_for(spark, data_dir, n),
+                                      sign_column_for(n)) for n in names})
+    families = {n: load_family_or_none(spark, index_root, n) for n in names}
 
     stream = stream_table(spark, data_dir, "search_queries").dropDuplicates(["query_id"])
 
@@ -116,7 +111,7 @@ def streaming_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame
                                index=index)
             parts.append(res.select(F.lit(space).alias("space"), "query_id", "rank", "id",
                                     "distance"))
-        parts[0].unionByName(parts[1]).write.mode("overwrite").parquet(
+        parts[0].unionByName(parts[1]).write.mode("append").parquet(
             batch_path(folder, "answers", batch_id))
         batch.unpersist()
 
@@ -124,4 +119,4 @@ def streaming_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame
     if not path_exists(spark, f"{folder}/answers"):
         return spark.createDataFrame(
             [], "space string, query_id long, rank int, id long, distance double")
-    return spark.read.parquet(f"{folder}/answers").drop("batch_id")
+    return spark.read.parquet(f"{folder}/answers").distinct().drop("batch_id")
