@@ -79,16 +79,20 @@ def trim_white_space(col: str | Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-@F.pandas_udf(T.StringType())
-def _nfc_udf(values: pd.Series) -> pd.Series:
+def _nfc_values(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+# Marked nondeterministic so that Catalyst never moves it (or a filter on its result) below an
+# aggregation: callers apply it to distinct values, and it must stay there.
+_nfc_udf = F.pandas_udf(_nfc_values, T.StringType()).asNondeterministic()
+
+
 def nfc(col: str | Column) -> Column:
-    """Unicode normal form C.
+    """Unicode normal form C, computed by a vectorised Python function.
 
-    Pure ASCII text is already in form C, so only values with other characters go through the
-    Python worker; the common case stays in the JVM.
+    Apply it after aggregating to distinct values. Pure ASCII text is already in form C and is
+    returned as it is.
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike("[^\\x00-\\x7F]"), _nfc_udf(c)).otherwise(c)

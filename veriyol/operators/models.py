@@ -61,7 +61,7 @@ class NaiveBayesModel:
     log_denominator: list[float]    # log(m_c + D) per class
     last_category: dict             # feature -> its last category (sets no indicator)
     evidence: dict                  # feature -> DataFrame(value, ev array<double>)
-    categories: dict                # feature -> DataFrame(value, n): category counts
+    categories: DataFrame           # (value, n, feature): category counts of every feature
     n_indicators: int
 
 
@@ -75,15 +75,23 @@ def fit_naive_bayes(rows: DataFrame, label_col: str, features: list[str],
     """Fit on rows whose ``split_col`` is 'train'; categories are numbered over all rows."""
     train = rows.where(F.col(split_col) == "train")
 
-    categories, last_category, n_indicators = {}, {}, 0
+    # Category counts of every feature in one table (feature, value, n), and each feature's
+    # last category - the rarest, ties by the larger text, i.e. the maximum of (-n, value) - in
+    # one pass.
+    categories = None
     for f in features:
-        counts = rows.where(F.col(f).isNotNull()).groupBy(f).agg(F.count(F.lit(1)).alias("n"))
-        categories[f] = counts
-        # The last category is the rarest, ties by the larger text: the maximum of (-n, value).
-        row = counts.agg(F.max(F.struct((-F.col("n")).alias("neg"), F.col(f).alias("v")))
-                         .alias("last"), F.count(F.lit(1)).alias("k")).first()
-        last_category[f] = row["last"]["v"] if row["k"] else None
-        n_indicators += max(int(row["k"]) - 1, 0)
+        counts = (rows.where(F.col(f).isNotNull()).groupBy(F.col(f).alias("value"))
+                  .agg(F.count(F.lit(1)).alias("n")).withColumn("feature", F.lit(f)))
+        categories = counts if categories is None else categories.unionByName(counts)
+    tails = categories.groupBy("feature").agg(
+        F.max(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))).alias("last"),
+        F.count(F.lit(1)).alias("k")).collect()
+    found = {r["feature"]: r for r in tails}
+    last_category, n_indicators = {}, 0
+    for f in features:
+        r = found.get(f)
+        last_category[f] = r["last"]["v"] if r else None
+        n_indicators += max(int(r["k"]) - 1, 0) if r else 0
 
     ind_count = sum(F.when(_indicator(f, last_category[f]), 1).otherwise(0) for f in features)
     all_counts = rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_all"))
@@ -193,17 +201,20 @@ def top_k_hits(model: NaiveBayesModel, rows: DataFrame, label_col: str, split_co
 
 def save_model(model: NaiveBayesModel, path: str) -> None:
     """Store the class table, the category numbering of every feature and the evidence."""
-    spark = next(iter(model.evidence.values())).sparkSession
+    spark = model.categories.sparkSession
     spark.createDataFrame(
         [(i, c, model.log_prior[i], model.log_denominator[i]) for i, c in
          enumerate(model.classes)],
         "index int, class string, log_prior double, log_denominator double",
     ).write.parquet(f"{path}/classes")
+    numbered = global_rank(model.categories, [F.desc("n"), F.asc("value")], "index",
+                           group=["feature"])
+    numbered.withColumn("index", F.col("index") - 1).write.parquet(f"{path}/categories")
+    evidence = None
     for f in model.features:
-        numbered = global_rank(model.categories[f], [F.desc("n"), F.asc(f)], "index")
-        numbered.withColumn("index", F.col("index") - 1).write.parquet(
-            f"{path}/categories/{f}")
-        model.evidence[f].write.parquet(f"{path}/evidence/{f}")
+        ev = model.evidence[f].withColumn("feature", F.lit(f))
+        evidence = ev if evidence is None else evidence.unionByName(ev)
+    evidence.write.parquet(f"{path}/evidence")
 
 
 # Trend lines ------------------------------------------------------------------------------

@@ -263,10 +263,10 @@ def surname_counts(df: DataFrame, keys: list[str]) -> DataFrame:
     Counting by the raw text first shrinks the table to distinct spellings per key; only those
     go through normalisation, and the counts are summed again by the normalised form.
     """
-    raw = df.groupBy(*keys, "last").agg(F.count(F.lit(1)).alias("n"))
-    normalized = raw.withColumn("last_name", R.normalized_surname("last"))
-    return (normalized.where(F.col("last_name").isNotNull())
-            .groupBy(*keys, "last_name").agg(F.sum("n").alias("n")))
+    present = df.where(F.length(R.trim_white_space("last")) > 0)
+    raw = present.groupBy(*keys, "last").agg(F.count(F.lit(1)).alias("n"))
+    normalized = raw.withColumn("last_name", R.nfc(R.trim_white_space("last")))
+    return normalized.groupBy(*keys, "last_name").agg(F.sum("n").alias("n"))
 
 
 def top_surnames_per_city(df: DataFrame, cities: int = 10, k: int = 3) -> DataFrame:

@@ -6,6 +6,8 @@ so the same inputs always give the same split and the same model.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from veriyol.functions import register as R
 from veriyol.operators import models as M
 from veriyol.operators import population as P
 from veriyol.operators.common import top_k
-from veriyol.session import run_folder
+from veriyol.session import checkpoint_dir, run_folder
 from veriyol.sources import read_register
 
 ROW_SALT = "register-split"
@@ -28,9 +30,19 @@ def _with_split(df: DataFrame) -> DataFrame:
     return df.withColumn("split", M.hash_split(F.col("uid"), ROW_SALT))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Fitting runs several jobs over the same rows; the narrow, split-tagged rows are written
+    once as a table in the session's checkpoint folder, so the register is de-duplicated only
+    once and later jobs read a small columnar table."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/veriyol-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _city_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_split(_register(spark, data_dir).select(
-        "uid", "address_city", "address_district", "address_neighborhood"))
+    return _materialized(_with_split(_register(spark, data_dir).select(
+        "uid", "address_city", "address_district", "address_neighborhood")))
 
 
 def _city_model(rows: DataFrame) -> M.NaiveBayesModel:
@@ -61,7 +73,7 @@ def _gender_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = _register(spark, data_dir)
     g = R.gender_code()
     kept = reg.where(g.isin(R.MALE, R.FEMALE)).select("uid", g.alias("gender"), "first")
-    return _with_split(kept)
+    return _materialized(_with_split(kept))
 
 
 def _gender_model(rows: DataFrame) -> M.NaiveBayesModel:
