@@ -1,5 +1,7 @@
 import math
 
+import pytest
+
 import numpy as np
 import pandas as pd
 
@@ -103,3 +105,15 @@ def test_surname_baseline_hits_do_not_fall(spark, medium_dir):
     df = plans.surname_baseline_accuracy(spark, medium_dir).toPandas().sort_values("k")
     assert list(df.k) == [1, 2, 3, 4, 5]
     assert df.hits.is_monotonic_increasing
+
+
+@pytest.mark.parametrize("job", ["birth_trend_elastic_net", "birth_trend_glm", "migration_trend",
+                                 "surname_baseline_accuracy", "gender_classifier",
+                                 "gender_classifier_evaluation", "city_classifier",
+                                 "city_classifier_evaluation"])
+def test_matches_reference_sql(spark, medium_dir, job):
+    from oracle import assert_same_rows
+    from veriyol.plans import models_sql
+
+    assert_same_rows(getattr(plans, job)(spark, medium_dir), getattr(models_sql, job.upper()),
+                     medium_dir, rel=1e-7)

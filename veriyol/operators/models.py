@@ -1,8 +1,7 @@
 """Categorical classifiers, their evaluation, and penalised trend lines.
 
-Splits. ``hash_split`` assigns train/validation/test from a salted 64-bit hash of a key, read as
-a number in [0, 1): the split is reproducible, independent of partitioning and of every value
-other than the key.
+Splits. ``hash_split`` assigns train/validation/test from a salted MD5 of a key: the split is
+reproducible, independent of partitioning and of every value other than the key.
 
 Naive Bayes. A multinomial model over one-hot category indicators (smoothing 1):
 ``prior(c) = (n_c + 1) / (N + C)`` and ``theta(c, j) = (n_cj + 1) / (m_c + D)``. Categories are
@@ -37,15 +36,28 @@ MAX_CLASSES = 100_000
 SCORE_DECIMALS = 9
 
 
-def hash_split(key: Column, salt: str, splits=SPLITS) -> Column:
-    """'train', 'validation' or 'test' from a salted hash of ``key``, in proportion to
-    ``splits``."""
-    h = F.xxhash64(F.lit(salt), key)
-    u = F.pmod(h, F.lit(1 << 62)).cast("double") / float(1 << 62)
-    out, edge = None, 0.0
+# Splits hash the key with MD5 and compare its first 15 hex digits (a 60-bit integer) with
+# integer thresholds, so any engine with MD5 can reproduce the split exactly.
+SPLIT_DIGITS = 15
+
+
+def split_thresholds(splits=SPLITS) -> list[tuple[str, int]]:
+    """(name, exclusive upper bound of the 60-bit hash) for every split but the last."""
+    out, edge = [], 0.0
     for name, weight in splits[:-1]:
         edge += weight
-        cond = u < edge
+        out.append((name, int(edge * 16 ** SPLIT_DIGITS)))
+    return out
+
+
+def hash_split(key: Column, salt: str, splits=SPLITS) -> Column:
+    """'train', 'validation' or 'test' from the MD5 of ``salt:key``, in proportion to
+    ``splits``: reproducible, and independent of partitioning and of every other value."""
+    digest = F.md5(F.concat(F.lit(f"{salt}:"), key.cast("string")))
+    h = F.conv(F.substring(digest, 1, SPLIT_DIGITS), 16, 10).cast("long")
+    out = None
+    for name, bound in split_thresholds(splits):
+        cond = h < F.lit(bound)
         out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
     return out.otherwise(F.lit(splits[-1][0]))
 
