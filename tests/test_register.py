@@ -76,3 +76,10 @@ def test_quality_report_counts(spark, medium_dir):
     assert got.get(("gender", "bad_gender"), 0) == want.bad_gender
     assert got.get(("*", "repeated_row"), 0) == want.repeated
     assert all(n > 0 for n in got.values())
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_quality_report_matches_reference_sql(spark, data_root, data):
+    folder = f"{data_root}/{data}"
+    assert_same_rows(plans.register_quality_report(spark, folder),
+                     sql.REGISTER_QUALITY_REPORT, folder)

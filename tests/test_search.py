@@ -102,3 +102,9 @@ def test_custom_family_search_ranks_by_its_distance(spark, medium_dir):
     for _, grp in got.groupby("query_id"):
         grp = grp.sort_values("rank")
         assert list(grp.sort_values(["distance", "id"]).id) == list(grp.id)
+
+
+@pytest.mark.parametrize("job", ["compare_retrievals", "invalid_vectors"])
+def test_more_jobs_match_reference_sql(spark, medium_dir, job):
+    assert_same_rows(getattr(plans, job)(spark, medium_dir), getattr(sql, job.upper()),
+                     medium_dir)

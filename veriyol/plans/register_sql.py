@@ -59,3 +59,41 @@ SELECT file_name, extracted_at::TIMESTAMP AS extracted_at,
        ELSE 'quarantine' END AS kind, count(*) AS n
 FROM c GROUP BY ALL
 """
+
+_REGISTER_COLUMNS = ["uid", "national_id", "first", "last", "mother_first", "father_first",
+                     "gender", "birth_city", "date_of_birth", "registration_city",
+                     "registration_district", "address_city", "address_district",
+                     "address_neighborhood", "street_address", "door_number", "misc"]
+
+
+def _quality_checks() -> list[tuple[str, str, str]]:
+    checks = [(c, "null", f"{c} IS NULL") for c in _REGISTER_COLUMNS]
+    strings = _REGISTER_COLUMNS[1:]
+    checks += [(c, "padded", f"{c} <> regexp_replace({c}, '^\\s+|\\s+$', '', 'g')")
+               for c in strings]
+    checks += [(c, "not_nfc", f"{c} <> nfc_normalize({c})") for c in strings]
+    parts = "string_split(date_of_birth, '/')"
+    checks += [
+        ("gender", "bad_gender", "gender IS NOT NULL AND gender NOT IN ('E', 'K')"),
+        ("date_of_birth", "bad_date", "date_of_birth IS NOT NULL AND NOT "
+         "regexp_full_match(date_of_birth, '[^/]*/[^/]*/[0-9]{4}')"),
+        ("date_of_birth", "no_month", f"len({parts}) >= 2 AND {parts}[2] = ''"),
+        ("date_of_birth", "age_150_plus", f"len({parts}) = 3 AND "
+         f"regexp_full_match({parts}[3], '[0-9]+') AND "
+         f"TRY_CAST({parts}[3] AS BIGINT) BETWEEN 1 AND 1859"),
+    ]
+    return checks
+
+
+REGISTER_QUALITY_REPORT = "WITH t AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS field, '{p}' AS problem, count(*) FILTER (WHERE {cond}) AS n "
+    f"FROM citizens" for f, p, cond in _quality_checks()) + """
+UNION ALL
+SELECT '*', 'repeated_row', (SELECT count(*) FROM citizens)
+  - (SELECT count(*) FROM (SELECT DISTINCT * FROM citizens))
+UNION ALL
+SELECT 'uid', 'conflicting_uid', coalesce(sum(rows) FILTER (WHERE versions >= 2), 0) FROM (
+  SELECT uid, sum(copies) AS rows, count(*) AS versions FROM (
+    SELECT *, count(*) AS copies FROM citizens GROUP BY ALL) GROUP BY uid))
+SELECT field, problem, n::BIGINT AS n FROM t WHERE n > 0
+"""

@@ -42,3 +42,39 @@ r AS (SELECT *, row_number() OVER (PARTITION BY metric, query_id ORDER BY distan
 EXACT_KNN_SEARCH = VECTOR_INPUTS + """
 SELECT metric, query_id, rank::INTEGER AS rank, id, distance FROM r WHERE rank <= k
 """
+
+COMPARE_RETRIEVALS = VECTOR_INPUTS + """,
+a AS (SELECT query_id, rank, id FROM r WHERE metric = 'jaccard' AND rank <= k),
+b AS (SELECT query_id, rank, id FROM r WHERE metric = 'hamming' AND rank <= k),
+na AS (SELECT query_id, count(*) AS n FROM a GROUP BY query_id),
+nb AS (SELECT query_id, count(*) AS n FROM b GROUP BY query_id),
+ov AS (SELECT a.query_id, count(*) AS n FROM a JOIN b USING (query_id, id) GROUP BY a.query_id),
+fd AS (SELECT coalesce(a.query_id, b.query_id) AS query_id,
+         min(coalesce(a.rank, b.rank)) AS first_diff
+       FROM a FULL JOIN b ON a.query_id = b.query_id AND a.rank = b.rank
+       WHERE a.id IS DISTINCT FROM b.id GROUP BY 1)
+SELECT bq.query_id, coalesce(na.n, 0)::INTEGER AS n_a, coalesce(nb.n, 0)::INTEGER AS n_b,
+  coalesce(ov.n, 0)::INTEGER AS overlap,
+  coalesce(fd.first_diff - 1, least(coalesce(na.n, 0), coalesce(nb.n, 0)))::INTEGER
+    AS common_prefix
+FROM bq LEFT JOIN na USING (query_id) LEFT JOIN nb USING (query_id)
+  LEFT JOIN ov USING (query_id) LEFT JOIN fd USING (query_id)
+"""
+
+INVALID_VECTORS = """
+SELECT DISTINCT 'bit_vectors' AS corpus, vector_id AS id,
+  CASE WHEN bits IS NULL THEN 'null vector'
+       WHEN len(bits) <> 48 THEN 'length ' || len(bits)
+       ELSE 'value other than 0 or 1' END AS reason
+FROM bit_vectors
+WHERE bits IS NULL OR len(bits) <> 48
+   OR len(list_filter(bits, lambda x: x IS NULL OR x NOT IN (0, 1))) > 0
+UNION ALL
+SELECT DISTINCT 'image_features', image_id,
+  CASE WHEN features IS NULL THEN 'null vector'
+       WHEN len(features) <> 64 THEN 'length ' || len(features)
+       ELSE 'null value' END
+FROM image_features
+WHERE features IS NULL OR len(features) <> 64
+   OR len(list_filter(features, lambda x: x IS NULL)) > 0
+"""
