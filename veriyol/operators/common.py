@@ -21,8 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows broadcast to every executor by ``join_bounded``.
+# Largest table broadcast to every executor by ``join_bounded``: rows and approximate bytes.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def order_columns(spec: Sequence[str | Column]) -> list[Column]:
@@ -47,14 +48,27 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], k: int,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def measure(df: DataFrame) -> tuple[int, int]:
+    """(rows, approximate bytes) of ``df`` in one aggregation; bytes are the length of each
+    row written as JSON, a close stand-in for its size in memory."""
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in df.columns]))))
+                 .alias("b")).first()
+    return int(row["n"]), int(row["b"] or 0)
+
+
 def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most ``max_rows``.
+                 max_rows: int = DEFAULT_BROADCAST_ROWS,
+                 max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is within both bounds;
+    otherwise the join stays a shuffle join (adaptive execution may still broadcast it at run
+    time from measured sizes, and splits skewed partitions).
 
-    Counting ``small`` runs a job, so callers pass aggregated or limited tables here, never a
+    Measuring ``small`` runs a job, so callers pass aggregated or limited tables here, never a
     raw fact table.
     """
-    if small.count() <= max_rows:
+    rows, size = measure(small)
+    if rows <= max_rows and size <= max_bytes:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
