@@ -10,7 +10,7 @@ JOBS = ["number_lines", "append_lines", "slice_lines", "grep_context", "project_
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_matches_reference_sql(spark, medium_dir, job):
+def test_matches_expected_sql(spark, medium_dir, job):
     assert_same_rows(getattr(plans, job)(spark, medium_dir), getattr(sql, job.upper()),
                      medium_dir)
 

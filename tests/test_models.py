@@ -111,7 +111,7 @@ def test_surname_baseline_hits_do_not_fall(spark, medium_dir):
                                  "surname_baseline_accuracy", "gender_classifier",
                                  "gender_classifier_evaluation", "city_classifier",
                                  "city_classifier_evaluation"])
-def test_matches_reference_sql(spark, medium_dir, job):
+def test_matches_expected_sql(spark, medium_dir, job):
     from oracle import assert_same_rows
     from veriyol.plans import models_sql
 

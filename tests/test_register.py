@@ -12,7 +12,7 @@ from veriyol.sources.tables import REGISTER_COLUMNS
 @pytest.mark.parametrize("job", ["register_ingest", "register_delta_upsert",
                                  "duplicate_citizens", "vector_add_and_sum",
                                  "register_line_kinds"])
-def test_matches_reference_sql(spark, medium_dir, job):
+def test_matches_expected_sql(spark, medium_dir, job):
     assert_same_rows(getattr(plans, job)(spark, medium_dir), getattr(sql, job.upper()),
                      medium_dir)
 
@@ -79,7 +79,7 @@ def test_quality_report_counts(spark, medium_dir):
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_quality_report_matches_reference_sql(spark, data_root, data):
+def test_quality_report_matches_expected_sql(spark, data_root, data):
     folder = f"{data_root}/{data}"
     assert_same_rows(plans.register_quality_report(spark, folder),
                      sql.REGISTER_QUALITY_REPORT, folder)

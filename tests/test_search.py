@@ -105,6 +105,6 @@ def test_custom_family_search_ranks_by_its_distance(spark, medium_dir):
 
 
 @pytest.mark.parametrize("job", ["compare_retrievals", "invalid_vectors"])
-def test_more_jobs_match_reference_sql(spark, medium_dir, job):
+def test_more_jobs_match_expected_sql(spark, medium_dir, job):
     assert_same_rows(getattr(plans, job)(spark, medium_dir), getattr(sql, job.upper()),
                      medium_dir)

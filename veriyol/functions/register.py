@@ -14,8 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The register's age convention: someone born in the reference year is 1 year old.
-REFERENCE_YEAR = 2009
+# The register's age convention: someone born in the as-of year is 1 year old.
+AS_OF_YEAR = 2009
 
 MALE = "E"
 FEMALE = "K"
@@ -61,16 +61,16 @@ def birth_month(col: str | Column = "date_of_birth") -> Column:
 
 
 def birth_year(col: str | Column = "date_of_birth") -> Column:
-    return date_part(col, 2, 1, REFERENCE_YEAR)
+    return date_part(col, 2, 1, AS_OF_YEAR)
 
 
-def age_from_year(year: Column, reference_year: int = REFERENCE_YEAR) -> Column:
+def age_from_year(year: Column, as_of_year: int = AS_OF_YEAR) -> Column:
     """Age in the register's convention; null with the year."""
-    return (F.lit(reference_year) - year + F.lit(1)).cast("int")
+    return (F.lit(as_of_year) - year + F.lit(1)).cast("int")
 
 
-def age(col: str | Column = "date_of_birth", reference_year: int = REFERENCE_YEAR) -> Column:
-    return age_from_year(birth_year(col), reference_year)
+def age(col: str | Column = "date_of_birth", as_of_year: int = AS_OF_YEAR) -> Column:
+    return age_from_year(birth_year(col), as_of_year)
 
 
 def trim_white_space(col: str | Column) -> Column:

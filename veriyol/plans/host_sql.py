@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the host-data jobs in ``veriyol.plans.host``.
+"""Expected-result SQL (DuckDB dialect) for the host-data jobs in ``veriyol.plans.host``.
 
 Each constant reads views named after the stored tables and returns what the job of the same
 name returns. ``FILE_LINES`` cuts every file into its lines once for the text jobs.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model jobs in ``veriyol.plans.models``.
+"""Expected-result SQL (DuckDB dialect) for the model jobs in ``veriyol.plans.models``.
 
 The split is the same MD5 rule as ``veriyol.operators.models.hash_split``; naive Bayes is the
 closed form (smoothing 1) scored per distinct feature combination; trend lines are the closed

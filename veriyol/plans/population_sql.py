@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the register statistics jobs.
+"""Expected-result SQL (DuckDB dialect) for the register statistics jobs.
 
 Each constant computes, over a view ``citizens`` of the stored register, the same result as the
 job of the same name in ``veriyol.plans.population``. The tests run both and compare them. The

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``veriyol.plans.register``."""
+"""Expected-result SQL (DuckDB dialect) for the jobs in ``veriyol.plans.register``."""
 
 PARSED_LINES = """
 WITH c AS (SELECT file_name, line_no, extracted_at, delivered_at,

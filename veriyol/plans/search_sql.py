@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact searches in ``veriyol.plans.search``.
+"""Expected-result SQL (DuckDB dialect) for the exact searches in ``veriyol.plans.search``.
 
 Exact search is a brute-force ranking of every corpus item for every request, which an
 in-process engine can afford on test-sized tables; the Spark jobs never form all pairs.
