@@ -26,14 +26,6 @@ def gender_code(col: str | Column = "gender") -> Column:
     return F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
 
 
-def is_male(col: str | Column = "gender") -> Column:
-    return gender_code(col) == F.lit(MALE)
-
-
-def is_female(col: str | Column = "gender") -> Column:
-    return gender_code(col) == F.lit(FEMALE)
-
-
 def _date_parts(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.split(c, "/", -1)
@@ -96,9 +88,3 @@ def nfc(col: str | Column) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike("[^\\x00-\\x7F]"), _nfc_udf(c)).otherwise(c)
-
-
-def normalized_surname(col: str | Column = "last") -> Column:
-    """Surname trimmed of white space and in form NFC; null when nothing is left."""
-    trimmed = trim_white_space(col)
-    return F.when(F.length(trimmed) > 0, nfc(trimmed))

@@ -68,6 +68,12 @@ def cosine_distance(a: str | Column, b: str | Column) -> Column:
     return F.lit(1.0) - dot(a, b) / (norm(a) * norm(b))
 
 
+def cosine_distance_from_norms(a: str | Column, b: str | Column, norm_a: str | Column,
+                               norm_b: str | Column) -> Column:
+    """``cosine_distance`` with both norms already computed."""
+    return F.lit(1.0) - dot(a, b) / (_c(norm_a) * _c(norm_b))
+
+
 def euclidean_distance(a: str | Column, b: str | Column) -> Column:
     """Root of summed squared differences, in double."""
     diff2 = F.zip_with(_c(a), _c(b), lambda x, y: (x - y) * (x - y))

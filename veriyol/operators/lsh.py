@@ -37,7 +37,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veriyol.functions import vectors as V
-from veriyol.operators.common import DEFAULT_BROADCAST_ROWS, join_bounded, top_k_per_group
+from veriyol.operators.common import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS,
+                                     join_bounded, top_k_per_group)
 
 FAMILIES = ("jaccard", "hamming", "cosine", "euclidean")
 DEFAULT_SEED = 20240101
@@ -184,14 +185,40 @@ def query_bands(family: HashFamily, queries: DataFrame, value_col: str,
     return banded(signed, "query_id", "signature", family.bands, family.rows)
 
 
-def candidates(index: DataFrame, qbands: DataFrame,
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Distinct (query_id, id) pairs sharing at least one whole band, with the bands hit."""
-    hits = join_bounded(index.select("id", "band", "bucket"), qbands, ["band", "bucket"],
-                        "inner", max_broadcast_rows)
+def candidates(index: DataFrame, qbands: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """Distinct (query_id, id) pairs sharing at least one whole band, with the bands hit.
+
+    ``broadcast`` says whether the query bands are small enough to broadcast; when it is not
+    given, they are measured first."""
+    items = index.select("id", "band", "bucket")
+    if broadcast is None:
+        hits = join_bounded(items, qbands, ["band", "bucket"], "inner")
+    elif broadcast:
+        hits = items.join(F.broadcast(qbands), ["band", "bucket"])
+    else:
+        hits = items.join(qbands, ["band", "bucket"])
     return hits.groupBy("query_id", "id").agg(F.count(F.lit(1)).alias("band_hits"))
 
 
+@dataclass(frozen=True)
+class QueryStats:
+    rows: int
+    bytes: int
+    max_k: int
+
+    def broadcastable(self, bands: int = 1) -> bool:
+        return (self.rows * bands <= DEFAULT_BROADCAST_ROWS
+                and self.bytes * bands <= DEFAULT_BROADCAST_BYTES)
+
+
+def query_stats(queries: DataFrame, value_col: str) -> QueryStats:
+    """Rows, approximate bytes of the value column, and the largest k, in one small job."""
+    row = queries.agg(F.count(F.lit(1)).alias("n"),
+                      F.sum(F.length(F.to_json(F.struct(F.col(value_col))))).alias("b"),
+                      F.max("k").alias("k")).first()
+    return QueryStats(int(row["n"]), int(row["b"] or 0), int(row["k"] or 0))
+
+
 def rank_results(scored: DataFrame, max_k: int) -> DataFrame:
     """Keep each query's ``k`` nearest by (distance, id), numbered from 1."""
     ranked = top_k_per_group(scored, ["query_id"], max(int(max_k), 1),
@@ -222,14 +249,31 @@ def distance_for(family_name: str) -> tuple[str, DistanceFn]:
 
 
 def score_candidates(cands: DataFrame, corpus: DataFrame, queries: DataFrame, value_col: str,
-                     distance: DistanceFn) -> DataFrame:
+                     distance: DistanceFn, broadcast: bool | None = None) -> DataFrame:
     """Exact distance of every candidate pair. Corpus values are fetched once per distinct pair;
-    query values come from a size-checked broadcast."""
-    items = cands.join(corpus.select("id", F.col(value_col).alias("_item")), "id")
-    q = queries.select("query_id", "k", F.col(value_col).alias("_query"))
-    both = join_bounded(items, q, "query_id", "inner", MAX_BROADCAST_QUERIES)
-    return both.select("query_id", "id", "k", "band_hits",
-                       distance(F.col("_query"), F.col("_item")).alias("distance"))
+    query values come from a size-checked broadcast.
+
+    For the cosine distance each vector's norm is computed once per row instead of once per
+    pair; the distance is the same expression, 1 − x·y / (|x||y|), on the same numbers."""
+    cosine = distance is V.cosine_distance
+    item_cols = [F.col(value_col).alias("_item")]
+    query_cols = [F.col(value_col).alias("_query")]
+    if cosine:
+        item_cols.append(V.norm(value_col).alias("_item_norm"))
+        query_cols.append(V.norm(value_col).alias("_query_norm"))
+    items = cands.join(corpus.select("id", *item_cols), "id")
+    q = queries.select("query_id", "k", *query_cols)
+    if broadcast is None:
+        both = join_bounded(items, q, "query_id", "inner", MAX_BROADCAST_QUERIES)
+    elif broadcast:
+        both = items.join(F.broadcast(q), "query_id")
+    else:
+        both = items.join(q, "query_id")
+    if cosine:
+        d = V.cosine_distance_from_norms("_query", "_item", "_query_norm", "_item_norm")
+    else:
+        d = distance(F.col("_query"), F.col("_item"))
+    return both.select("query_id", "id", "k", "band_hits", d.alias("distance"))
 
 
 def lsh_search(family: HashFamily, corpus: DataFrame, queries: DataFrame,
@@ -250,10 +294,12 @@ def lsh_search(family: HashFamily, corpus: DataFrame, queries: DataFrame,
         index = build_index(family, corpus, sign_col, sign=sign)
     else:
         index = index.where(F.col("family") == family.name)
+    stats = query_stats(queries, value_col)
     qb = query_bands(family, queries, sign_col, sign)
-    cands = candidates(index, qb)
-    scored = score_candidates(cands, corpus, queries, value_col, distance)
-    return rank_results(scored, max_k(queries)).select(
+    cands = candidates(index, qb, stats.broadcastable(family.bands))
+    scored = score_candidates(cands, corpus, queries, value_col, distance,
+                              stats.broadcastable())
+    return rank_results(scored, stats.max_k).select(
         "query_id", "rank", "id", "distance", "band_hits")
 
 

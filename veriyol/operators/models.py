@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veriyol.operators.common import global_rank, join_bounded
@@ -231,28 +231,30 @@ def save_model(model: NaiveBayesModel, path: str) -> None:
 
 # Trend lines ------------------------------------------------------------------------------
 
-def fit_penalised_line(series: DataFrame, x: str, y: str, reg: float = 0.3,
-                       mix: float = 0.8) -> tuple[float, float]:
-    """(intercept, slope) of the elastic-net line of ``y`` on ``x`` over ``series``."""
-    m = series.agg(F.covar_pop(x, y).alias("c"), F.stddev_pop(x).alias("sx"),
-                   F.stddev_pop(y).alias("sy"), F.avg(x).alias("mx"),
-                   F.avg(y).alias("my")).first()
-    if m is None or m["mx"] is None:
-        return float("nan"), float("nan")
-    c, sx, sy = m["c"] or 0.0, m["sx"] or 0.0, m["sy"] or 0.0
-    if sx == 0 or sy == 0:
-        slope = 0.0
-    else:
-        shrunk = max(abs(c) / sx - reg * mix, 0.0)
-        slope = math.copysign(1.0, c) * shrunk / (sx * (1 + reg * (1 - mix) / sy))
-    return m["my"] - slope * m["mx"], slope
+def penalised_line(x: Column, y: Column, train: Column, reg: float = 0.3,
+                   mix: float = 0.8) -> tuple[Column, Column]:
+    """(intercept, slope) of the elastic-net line of ``y`` on ``x`` over the rows where ``train``
+    holds, as window expressions over the whole series."""
+    whole = Window.partitionBy()
+    tx, ty = F.when(train, x), F.when(train, y)
+    c = F.covar_pop(tx, ty).over(whole)
+    sx = F.stddev_pop(tx).over(whole)
+    sy = F.stddev_pop(ty).over(whole)
+    mx, my = F.avg(tx).over(whole), F.avg(ty).over(whole)
+    shrunk = F.greatest(F.abs(c) / sx - F.lit(reg * mix), F.lit(0.0))
+    slope = F.when((sx == 0) | (sy == 0), F.lit(0.0)).otherwise(
+        F.signum(c) * shrunk / (sx * (F.lit(1.0) + F.lit(reg * (1 - mix)) / sy)))
+    return my - slope * mx, slope
 
 
 def trend_predictions(series: DataFrame, x: str, y: str, salt: str, reg: float = 0.3,
                       mix: float = 0.8) -> DataFrame:
     """The series with ``split`` (by a hash of ``x``) and the prediction of the line fitted on
-    the training rows."""
+    the training rows.
+
+    The series has one row per value of ``x`` (one per year), so the moments are window
+    aggregates over the whole series, computed in the same job as the predictions."""
     split = series.withColumn("split", hash_split(F.col(x), salt))
-    intercept, slope = fit_penalised_line(split.where(F.col("split") == "train"), x, y, reg,
-                                          mix)
-    return split.withColumn("prediction", F.lit(intercept) + F.lit(slope) * F.col(x))
+    intercept, slope = penalised_line(F.col(x).cast("double"), F.col(y).cast("double"),
+                                      F.col("split") == "train", reg, mix)
+    return split.withColumn("prediction", intercept + slope * F.col(x))
