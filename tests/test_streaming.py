@@ -46,3 +46,39 @@ def test_register_stream_equals_batch_parse(spark, medium_dir, tmp_path):
     want = parse_register_lines(spark.read.parquet(f"{medium_dir}/dump_lines.parquet"))
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(*want.columns)).count() == 0
+
+
+def test_streaming_search_answers_each_request_once(spark, medium_dir, tmp_path):
+    import glob
+    import os
+    import shutil
+
+    from veriyol.plans import search
+
+    dest = str(tmp_path / "requests")
+    os.makedirs(dest)
+    for name in ("bit_vectors", "image_features"):
+        for f in glob.glob(f"{medium_dir}/{name}.parquet"):
+            shutil.copy(f, dest)
+    _deliver(spark, medium_dir, "search_queries", dest, 0)
+    J.streaming_similarity_search(spark, dest)
+    _deliver(spark, medium_dir, "search_queries", dest, 1)
+    _deliver(spark, medium_dir, "search_queries", dest, 0)  # retried requests arrive again
+    _deliver(spark, medium_dir, "search_queries", dest, 2)
+    got = J.streaming_similarity_search(spark, dest)
+    want = (search.jaccard_lsh_search(spark, medium_dir).withColumn("space", F.lit("bits"))
+            .unionByName(search.cosine_lsh_search(spark, medium_dir)
+                         .withColumn("space", F.lit("features"))))
+    cols = ["space", "query_id", "rank", "id", "distance"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+
+
+def test_write_once_jobs_return_unchanged_tables(spark, medium_dir):
+    from veriyol.plans import register
+
+    first = register.register_ingest(spark, medium_dir)
+    second = register.register_ingest(spark, medium_dir)
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    files_first = sorted(first.inputFiles())
+    assert files_first == sorted(second.inputFiles())
