@@ -193,3 +193,15 @@ def test_top_k_accuracy_ranks_ties_to_the_rarer_class(spark):
             M.top_k_hits(model, rows.where(F.col("split") == "test"), "label", "split", 2)
             .collect()}
     assert hits[2] == 1
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_fingerprint_distinct_equals_plain_distinct(spark, data_root, data):
+    from veriyol.operators.common import distinct_rows
+    from veriyol.sources import read_register
+
+    reg = read_register(spark, f"{data_root}/{data}")
+    by_fingerprint = distinct_rows(reg, "uid", input_bytes=1, min_bytes=0)
+    plain = reg.distinct()
+    assert by_fingerprint.exceptAll(plain).count() == 0
+    assert plain.exceptAll(by_fingerprint).count() == 0

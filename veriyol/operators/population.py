@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veriyol.functions import register as R
-from veriyol.operators.common import global_rank, join_bounded, top_k, top_k_per_group
+from veriyol.operators.common import (distinct_rows, global_rank, join_bounded, top_k,
+                                     top_k_per_group)
 
 CITY = "address_city"
 AGE_BIN_UPPER_BOUNDS = (18, 28, 38, 48, 59)
 
 
-def distinct_register(df: DataFrame) -> DataFrame:
-    """The register with exact repeated rows kept once."""
-    return df.distinct()
+def distinct_register(df: DataFrame, input_bytes: int | None = None) -> DataFrame:
+    """The register with exact repeated rows kept once; large registers (by ``input_bytes`` on
+    storage) go through row fingerprints so that unique rows are never shuffled."""
+    return distinct_rows(df, "uid", input_bytes)
 
 
 def derived(df: DataFrame, *keep: str) -> DataFrame:

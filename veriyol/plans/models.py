@@ -15,15 +15,15 @@ from veriyol.functions import register as R
 from veriyol.operators import models as M
 from veriyol.operators import population as P
 from veriyol.operators.common import top_k
+from veriyol.plans.inputs import register_rows
 from veriyol.session import checkpoint_dir, run_folder
-from veriyol.sources import read_register
 
 ROW_SALT = "register-split"
 YEAR_SALT = "year-split"
 
 
 def _register(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.distinct_register(read_register(spark, data_dir))
+    return register_rows(spark, data_dir)
 
 
 def _with_split(df: DataFrame) -> DataFrame:

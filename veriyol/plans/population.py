@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from veriyol.operators import population as P
-from veriyol.sources import read_register, read_table
+from veriyol.plans.inputs import register_rows
+from veriyol.sources import read_table
 
 
 def _register(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.distinct_register(read_register(spark, data_dir))
+    return register_rows(spark, data_dir)
 
 
 def gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:

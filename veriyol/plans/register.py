@@ -42,7 +42,8 @@ def register_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register with every delivered change applied: each uid holds its latest extract."""
-    base = read_register(spark, data_dir).distinct()
+    # Copies in the register collapse in the merge's per-uid maximum; no separate distinct.
+    base = read_register(spark, data_dir)
     lines = read_table(spark, data_dir, "dump_lines", LINE_COLUMNS)
     changes = parse_register_lines(lines, ("file_name", "line_no", "extracted_at",
                                            "delivered_at"))

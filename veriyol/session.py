@@ -139,3 +139,9 @@ def write_once(spark: SparkSession, folder: str, write) -> str:
     spark.createDataFrame([(target,)], "attempt string").coalesce(1).write.json(
         f"{target}/_complete")
     return target
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size on storage of the files under ``path`` (file metadata only, no data read)."""
+    fs, root = _fs(spark, path)
+    return int(fs.getContentSummary(root).getLength()) if fs.exists(root) else 0

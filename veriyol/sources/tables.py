@@ -36,3 +36,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 def read_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register as dumped, every row, in its field order."""
     return read_table(spark, data_dir, "citizens", REGISTER_COLUMNS)
+
