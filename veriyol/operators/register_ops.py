@@ -1,9 +1,11 @@
 """Register maintenance: merging delivered changes, data-quality counts and duplicate uids.
 
-All three start from "content groups": rows grouped on every column with their number of
-copies. The grouping is an aggregation, so copies collapse inside each map task before the
-shuffle, and a copy group holding a large share of the table costs one row per task. Every
-later count is weighted by the copies instead of re-reading rows.
+Copies and conflicting versions can only occur among rows whose uid appears more than once.
+Those rows are found with a narrow count per uid (map-side partial counts), and only they are
+grouped on every column ("content groups": distinct rows with their number of copies). When
+the set of repeated uids passes the broadcast size check, rows of the other uids are never
+shuffled; otherwise the rows are joined to it with a shuffle join. Per-field counts of the
+quality report need no grouping at all: one aggregation over the rows.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veriyol.functions import register as R
+from veriyol.operators.common import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, measure
 from veriyol.sources.tables import REGISTER_COLUMNS
 
 STRING_COLUMNS = [c for c in REGISTER_COLUMNS if c != "uid"]
@@ -23,6 +26,16 @@ def content_groups(register: DataFrame) -> DataFrame:
     return register.groupBy(*REGISTER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def rows_of_repeated_uids(register: DataFrame) -> DataFrame:
+    """The rows whose uid occurs at least twice."""
+    repeated = (register.groupBy("uid").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("uid"))
+    rows, size = measure(repeated)
+    if rows <= DEFAULT_BROADCAST_ROWS and size <= DEFAULT_BROADCAST_BYTES:
+        return register.join(F.broadcast(repeated), "uid", "left_semi")
+    return register.join(repeated, "uid", "left_semi")
+
+
 def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per uid: the version with the latest (extracted_at, delivered_at, file_name,
     line_no); rows of ``current`` without these columns rank below every change.
@@ -46,7 +59,7 @@ def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
 
 def duplicate_uids(register: DataFrame) -> DataFrame:
     """Uids occurring in two or more rows, with rows and distinct versions."""
-    groups = content_groups(register)
+    groups = content_groups(rows_of_repeated_uids(register))
     per_uid = groups.groupBy("uid").agg(F.sum("copies").alias("n_rows"),
                                         F.count(F.lit(1)).alias("n_versions"))
     return per_uid.where(F.col("n_rows") >= 2).select(
@@ -68,7 +81,6 @@ def _date_checks() -> list[tuple[str, str, Column]]:
 
 def quality_report(register: DataFrame) -> DataFrame:
     """(field, problem, n) for every problem that affects at least one row."""
-    groups = content_groups(register)
     checks: list[tuple[str, str, Column]] = []
     for c in REGISTER_COLUMNS:
         checks.append((c, "null", F.col(c).isNull()))
@@ -77,33 +89,38 @@ def quality_report(register: DataFrame) -> DataFrame:
     checks.append(("gender", "bad_gender",
                    F.col("gender").isNotNull() & ~F.col("gender").isin("E", "K")))
     checks.extend(_date_checks())
-    sums = [F.sum(F.when(cond, F.col("copies")).otherwise(0)).alias(f"c{i}")
-            for i, (_, _, cond) in enumerate(checks)]
-    sums.append(F.sum(F.col("copies") - 1).alias("repeated"))
-    row = groups.agg(*sums)
+    row = register.agg(*[F.count_if(cond).alias(f"c{i}")
+                         for i, (_, _, cond) in enumerate(checks)])
     entries = [F.struct(F.lit(f).alias("field"), F.lit(p).alias("problem"),
-                        F.col(f"c{i}").alias("n")) for i, (f, p, _) in enumerate(checks)]
-    entries.append(F.struct(F.lit("*").alias("field"), F.lit("repeated_row").alias("problem"),
-                            F.col("repeated").alias("n")))
+                        F.col(f"c{i}").cast("long").alias("n"))
+               for i, (f, p, _) in enumerate(checks)]
     simple = row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
+    groups = content_groups(rows_of_repeated_uids(register))
     per_uid = groups.groupBy("uid").agg(F.sum("copies").alias("rows"),
-                                        F.count(F.lit(1)).alias("versions"))
-    conflicting = per_uid.agg(
-        F.sum(F.when(F.col("versions") >= 2, F.col("rows")).otherwise(0)).alias("n")).select(
-        F.lit("uid").alias("field"), F.lit("conflicting_uid").alias("problem"), "n")
+                                        F.count(F.lit(1)).alias("versions"),
+                                        F.sum(F.col("copies") - 1).alias("extra"))
+    repeats = per_uid.agg(
+        F.coalesce(F.sum("extra"), F.lit(0)).cast("long").alias("repeated"),
+        F.coalesce(F.sum(F.when(F.col("versions") >= 2, F.col("rows")).otherwise(0)),
+                   F.lit(0)).cast("long").alias("conflicting"))
+    duplicates = repeats.select(F.explode(F.array(
+        F.struct(F.lit("*").alias("field"), F.lit("repeated_row").alias("problem"),
+                 F.col("repeated").alias("n")),
+        F.struct(F.lit("uid").alias("field"), F.lit("conflicting_uid").alias("problem"),
+                 F.col("conflicting").alias("n")))).alias("e")).select("e.*")
 
     # Only values with characters outside ASCII can fail form C; they are counted per distinct
     # value first, so the Python normaliser sees each distinct value once.
-    values = groups.select(F.explode(F.array(*[
+    values = register.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in STRING_COLUMNS]))
-        .alias("e"), "copies").select("e.field", "e.value", "copies")
+        .alias("e")).select("e.field", "e.value")
     non_ascii = (values.where(F.col("value").rlike("[^\\x00-\\x7F]"))
-                 .groupBy("field", "value").agg(F.sum("copies").alias("copies")))
+                 .groupBy("field", "value").agg(F.count(F.lit(1)).alias("copies")))
     not_nfc = (non_ascii.withColumn("nfc", R.nfc("value"))
                .where(F.col("nfc") != F.col("value"))
                .groupBy("field").agg(F.sum("copies").alias("n"))
                .select("field", F.lit("not_nfc").alias("problem"), "n"))
 
-    out = simple.unionByName(conflicting).unionByName(not_nfc)
+    out = simple.unionByName(duplicates).unionByName(not_nfc)
     return out.where(F.col("n") > 0).select("field", "problem", F.col("n").cast("long"))
