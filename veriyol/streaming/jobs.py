@@ -43,12 +43,20 @@ def login_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
               .dropDuplicates([*SNAPSHOT, "user_name", "terminal"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(batch_path(folder, "pairs", batch_id))
-        touched = batch.select(*SNAPSHOT).distinct()
-        stored = spark.read.parquet(pairs_root).drop("batch_id").distinct()
+        dated = batch.withColumn("snapshot_day", F.to_date("snapshot_at"))
+        dated.persist()
+        dated.write.mode("append").partitionBy("snapshot_day").parquet(
+            batch_path(folder, "pairs", batch_id))
+        # Only the days this batch touched are read back: a partition filter on a handful of
+        # values, so the work per batch follows the batch, not the whole history.
+        days = [r[0] for r in dated.select("snapshot_day").distinct().collect()]
+        touched = dated.select(*SNAPSHOT).distinct()
+        stored = (spark.read.parquet(pairs_root).where(F.col("snapshot_day").isin(days))
+                  .drop("batch_id", "snapshot_day").distinct())
         pairs = stored.join(touched, SNAPSHOT, "left_semi")
         alerts = LG.alerts_from_pairs(pairs, 3)
         alerts.write.mode("append").parquet(batch_path(folder, "alerts", batch_id))
+        dated.unpersist()
 
     run_available(stream, handle, f"{folder}/checkpoint")
     if not path_exists(spark, alerts_root):
