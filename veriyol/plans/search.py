@@ -138,13 +138,17 @@ def minhash_similarity_estimate(spark: SparkSession, data_dir: str) -> DataFrame
     fam = family("jaccard")
     corpus = SV.bit_corpus(spark, data_dir)
     queries = SV.bit_queries(spark, data_dir)
-    pairs = H.exact_search("jaccard", corpus, queries).select("query_id", "id", "distance")
-    qsig = H.sign_items(fam, queries, "query_id", "bits").withColumnRenamed("signature", "qs")
+    pairs = H.exact_search("jaccard", corpus, queries).select("query_id", "id")
+    qsig = (H.sign_items(fam, queries, "query_id", "bits").withColumnRenamed("signature", "qs")
+            .join(queries.select("query_id", F.col("packed").alias("qp")), "query_id"))
     needed = corpus.join(pairs.select("id").distinct(), "id", "left_semi")
-    isig = H.sign_items(fam, needed, "id", "bits").withColumnRenamed("signature", "is_")
+    isig = (H.sign_items(fam, needed, "id", "bits").withColumnRenamed("signature", "is_")
+            .join(needed.select("id", F.col("packed").alias("ip")), "id"))
     joined = pairs.join(qsig, "query_id").join(isig, "id")
     agree = F.size(F.filter(F.zip_with("qs", "is_", lambda x, y: x == y), lambda t: t))
-    return joined.select("query_id", "id", (F.lit(1.0) - F.col("distance")).alias("jaccard"),
+    inter = F.bit_count(F.col("qp").bitwiseAND(F.col("ip"))).cast("double")
+    union = F.bit_count(F.col("qp").bitwiseOR(F.col("ip"))).cast("double")
+    return joined.select("query_id", "id", (inter / union).alias("jaccard"),
                          (agree / F.lit(fam.n_hashes)).alias("estimate"))
 
 
