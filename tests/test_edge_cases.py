@@ -205,3 +205,29 @@ def test_fingerprint_distinct_equals_plain_distinct(spark, data_root, data):
     plain = reg.distinct()
     assert by_fingerprint.exceptAll(plain).count() == 0
     assert plain.exceptAll(by_fingerprint).count() == 0
+
+
+def test_generated_tables_do_not_depend_on_partitioning(spark):
+    from veriyol.sources.generated import generate_binary_vectors, generate_float_columns
+
+    a = generate_binary_vectors(spark, 200, 48, 4).repartition(7)
+    b = generate_binary_vectors(spark, 200, 48, 4).coalesce(1)
+    assert a.exceptAll(b).count() == 0
+    bits = [x for r in a.collect() for x in r["bits"]]
+    assert set(bits) == {0, 1} and 0.4 < sum(bits) / len(bits) < 0.6
+    f = generate_float_columns(spark, 100, 0).collect()
+    assert all(r["a"] >= 0 and r["a"] == int(r["a"]) for r in f)
+
+
+def test_raw_dump_text_is_parsed_like_delivery_lines(spark, tmp_path):
+    from veriyol.sources.register import read_register_text
+
+    # A made-up two-line dump file: a header and one record.
+    header = "\t".join(REGISTER_COLUMNS)
+    record = "\t".join(["12", "n", "AYSE", "KAYA"] + [""] * 13)
+    path = tmp_path / "dump.tsv"
+    path.write_text(header + "\n" + record + "\n#####\n")
+    records, quarantine = read_register_text(spark, str(path))
+    rows = records.collect()
+    assert [(r["uid"], r["first"], r["misc"]) for r in rows] == [(12, "AYSE", None)]
+    assert [r["line"] for r in quarantine.collect()] == ["#####"]

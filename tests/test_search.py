@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duckdb_frame
 from veriyol.plans import search as plans

@@ -126,3 +126,8 @@ def write_text_per_key(df: DataFrame, key: str, order: list[str], value: str, pa
      .sortWithinPartitions(key, *[c for c in order if c != key])
      .select(key, value)
      .write.mode(mode).partitionBy(key).text(path))
+
+
+def write_lines(df: DataFrame, column: str, path: str, mode: str = "append") -> None:
+    """Write one text line per row from ``column``; ``mode`` 'append' adds to what is there."""
+    df.select(column).write.mode(mode).text(path)

@@ -26,3 +26,21 @@ def compare_rankings(queries: DataFrame, a: DataFrame, b: DataFrame) -> DataFram
         "query_id", na.cast("int").alias("n_a"), nb.cast("int").alias("n_b"),
         F.coalesce("overlap", F.lit(0)).cast("int").alias("overlap"),
         F.coalesce(F.col("first_diff") - 1, F.least(na, nb)).cast("int").alias("common_prefix"))
+
+
+def fetch_neighbor_vectors(results: DataFrame, vectors: DataFrame, vector_col: str
+                           ) -> DataFrame:
+    """(query_id, rank, id, vector) for the items of a search result."""
+    return results.select("query_id", "rank", "id").join(
+        vectors.select("id", F.col(vector_col).alias("vector")), "id").select(
+        "query_id", "rank", "id", "vector")
+
+
+def label_neighborhood(neighbors: DataFrame, queries: DataFrame, query_vector_col: str
+                       ) -> DataFrame:
+    """Each request with its neighbours, tagged 'query' (id null) or 'sim':
+    (query_id, id, role, vector)."""
+    q = queries.select("query_id", F.lit(None).cast("long").alias("id"),
+                       F.lit("query").alias("role"), F.col(query_vector_col).alias("vector"))
+    n = neighbors.select("query_id", "id", F.lit("sim").alias("role"), "vector")
+    return q.unionByName(n)

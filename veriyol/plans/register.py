@@ -8,9 +8,9 @@ were.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from veriyol.operators import register_ops as O
+from veriyol.operators.vectors import add_vectors, vector_total
 from veriyol.session import input_signature, job_folder, run_folder, write_once
 from veriyol.sources import read_register, read_table, table_path
 from veriyol.sources.register import (parse_register_lines, per_file_line_kinds,
@@ -66,10 +66,9 @@ def duplicate_citizens(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_add_and_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element-wise a + b in 32-bit floats, written as (idx, c), and its total in double."""
     pairs = read_table(spark, data_dir, "vector_pairs", ["idx", "a", "b"])
-    added = pairs.select("idx", (F.col("a") + F.col("b")).cast("float").alias("c"))
+    added = add_vectors(pairs)
     added.write.parquet(run_folder(spark, "vector_add_and_sum"))
-    return added.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("c").cast("double"))
-                     .alias("total"))
+    return vector_total(added)
 
 
 def register_line_kinds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from veriyol.operators import lsh as H
 from veriyol.operators.near_duplicates import near_duplicates
 from veriyol.operators.projection import fit_axes, project
-from veriyol.operators.search_eval import compare_rankings
+from veriyol.operators.search_eval import (compare_rankings, fetch_neighbor_vectors,
+                                           label_neighborhood)
 from veriyol.session import input_signature, job_folder, run_folder
 from veriyol.sources import vectors as SV
 from veriyol.sources.tables import table_path
@@ -231,17 +232,12 @@ def neighborhood_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = SV.bit_corpus(spark, data_dir)
     as_double = corpus.select("id", F.col("bits").cast("array<double>").alias("v"))
     axes = fit_axes(as_double, "v", SV.BIT_DIM)
-    axes.to_frame(spark).write.parquet(
-        run_folder(spark, "neighborhood_projection"))
-    queries = SV.bit_queries(spark, data_dir)
-    found = H.lsh_search(family("jaccard"), corpus, queries).select("query_id", "id")
-    sims = found.join(as_double, "id").select("query_id", F.lit("sim").alias("role"),
-                                               F.col("id").cast("long"), "v")
-    qrows = queries.select("query_id", F.lit("query").alias("role"),
-                           F.lit(None).cast("long").alias("id"),
-                           F.col("bits").cast("array<double>").alias("v"))
-    return project(qrows.unionByName(sims), axes, "v").select("query_id", "role", "id", "x",
-                                                               "y")
+    axes.to_frame(spark).write.parquet(run_folder(spark, "neighborhood_projection"))
+    queries = SV.bit_queries(spark, data_dir).withColumn("v", F.col("bits").cast("array<double>"))
+    found = H.lsh_search(family("jaccard"), corpus, queries)
+    neighbors = fetch_neighbor_vectors(found, as_double, "v")
+    labelled = label_neighborhood(neighbors, queries, "v")
+    return project(labelled, axes, "vector").select("query_id", "role", "id", "x", "y")
 
 
 def invalid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,3 +61,24 @@ def per_file_line_kinds(lines: DataFrame) -> DataFrame:
     """(file_name, extracted_at, kind, n): lines of each delivery file per kind."""
     return (_classified(lines).groupBy("file_name", "extracted_at", "_kind")
             .agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("_kind", "kind"))
+
+
+def read_register_text(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """(records, quarantine) from raw tab-separated dump files at ``path``.
+
+    Each text line is classified and typed by the rules above; ``file_name`` is the file the
+    line came from. Text files carry no line numbers, so ``line_no`` is null here.
+    """
+    lines = (spark.read.text(path)
+             .select(F.input_file_name().alias("file_name"),
+                     F.lit(None).cast("long").alias("line_no"),
+                     F.col("value").alias("line")))
+    return parse_register_lines(lines), quarantined_lines(lines)
+
+
+def read_register_tsv(spark, path: str, schema: str | None = None) -> DataFrame:
+    """A tab-separated register file with a header line, read as strings by default."""
+    reader = spark.read.option("sep", "\t").option("header", True)
+    if schema:
+        reader = reader.schema(schema)
+    return reader.csv(path)
