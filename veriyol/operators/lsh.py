@@ -363,32 +363,38 @@ def exact_search(metric: str, corpus: DataFrame, queries: DataFrame) -> DataFram
         corpus = corpus.where(~zero)
         queries = queries.where(~zero)
     items = corpus.select("id", value_col)
-    n_queries = queries.count()
-    n_groups = max(1, -(-n_queries // MAX_BROADCAST_QUERIES))
-    numbered = queries.select("query_id", "k", value_col)
-    numbered = numbered.withColumn(
-        "_group", F.lit(1) if n_groups == 1 else F.ntile(n_groups).over(Window.orderBy("query_id")))
+    requests = queries.select("query_id", "k", value_col)
+    spark = corpus.sparkSession
     schema = "query_id long, id long, distance double"
-    results = None
-    for g in range(1, n_groups + 1):
-        local = numbered.where(F.col("_group") == g).toPandas()
+    # Requests are fetched to the driver in groups of at most MAX_BROADCAST_QUERIES; the first
+    # fetch also tells whether more than one group is needed.
+    head = requests.limit(MAX_BROADCAST_QUERIES + 1).toPandas()
+    if len(head) <= MAX_BROADCAST_QUERIES:
+        groups = [head]
+    else:
+        n_groups = -(-requests.count() // MAX_BROADCAST_QUERIES)
+        numbered = requests.withColumn("_group", F.ntile(n_groups).over(
+            Window.orderBy("query_id")))
+        groups = (numbered.where(F.col("_group") == g).drop("_group").toPandas()
+                  for g in range(1, n_groups + 1))
+    results, top = None, 1
+    for local in groups:
         if local.empty:
             continue
         qids = local["query_id"].to_numpy()
         qks = local["k"].to_numpy().astype(int)
+        top = max(top, int(qks.max()))
         if value_col == "packed":
             qvals = local["packed"].to_numpy().astype(np.int64)
         else:
             qvals = [np.asarray(v, dtype=np.float64) for v in local[value_col]]
         part = items.mapInPandas(_local_top_k(metric, value_col, qids, qvals, qks), schema)
+        part = part.join(F.broadcast(spark.createDataFrame(
+            local[["query_id", "k"]].astype({"query_id": "int64", "k": "int32"}))), "query_id")
         results = part if results is None else results.unionByName(part)
-    spark = corpus.sparkSession
     if results is None:
         return spark.createDataFrame([], "query_id long, rank int, id long, distance double")
-    ks = queries.select("query_id", "k")
-    withk = join_bounded(results, ks, "query_id", "inner", MAX_BROADCAST_QUERIES)
-    top = int(numbered.agg(F.max("k")).first()[0] or 1)
-    return rank_results(withk, top).select("query_id", "rank", "id", "distance")
+    return rank_results(results, top).select("query_id", "rank", "id", "distance")
 
 
 def save_family(spark: SparkSession, family: HashFamily, path: str) -> None:

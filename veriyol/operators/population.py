@@ -245,17 +245,22 @@ def births_per_year(df: DataFrame, min_year: int = 1920) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _in_largest_cities(df: DataFrame, cities: int) -> DataFrame:
-    top = largest_cities(df, cities).select(F.col("city").alias(CITY))
-    return df.join(F.broadcast(top), CITY, "left_semi")
+def _top_values_in_largest_cities(counts: DataFrame, value: str, cities: int, k: int,
+                                  order) -> DataFrame:
+    """Given (city, value, n) counts over all rows (null values included), the top ``k`` values
+    of each of the ``cities`` largest cities. City sizes are the sums of the same counts, so the
+    register is read and de-duplicated once."""
+    totals = counts.groupBy("city").agg(F.sum("n").alias("n"))
+    top = top_k(totals, cities, [F.desc("n"), F.asc("city")]).select("city")
+    chosen = counts.join(F.broadcast(top), "city", "left_semi").where(F.col(value).isNotNull())
+    return top_k_per_group(chosen, ["city"], k, order)
 
 
 def top_birth_months_per_city(df: DataFrame, cities: int = 10, k: int = 2) -> DataFrame:
-    month = R.birth_month()
-    counts = (_in_largest_cities(df, cities).where(month.isNotNull())
-              .groupBy(F.col(CITY).alias("city"), month.alias("birth_month"))
+    counts = (derived(df, CITY).groupBy(F.col(CITY).alias("city"), "birth_month")
               .agg(F.count(F.lit(1)).alias("n")))
-    ranked = top_k_per_group(counts, ["city"], k, [F.desc("n"), F.asc("birth_month")])
+    ranked = _top_values_in_largest_cities(counts, "birth_month", cities, k,
+                                           [F.desc("n"), F.asc("birth_month")])
     return ranked.select("city", F.col("rank").cast("int"), "birth_month", "n")
 
 
@@ -272,9 +277,14 @@ def surname_counts(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def top_surnames_per_city(df: DataFrame, cities: int = 10, k: int = 3) -> DataFrame:
-    local = _in_largest_cities(df, cities).withColumnRenamed(CITY, "city")
-    counts = surname_counts(local, ["city"])
-    ranked = top_k_per_group(counts, ["city"], k, [F.desc("n"), F.asc("last_name")])
+    raw = (df.groupBy(F.col(CITY).alias("city"), "last").agg(F.count(F.lit(1)).alias("n")))
+    totals = raw.groupBy("city").agg(F.sum("n").alias("n"))
+    top = top_k(totals, cities, [F.desc("n"), F.asc("city")]).select("city")
+    chosen = raw.join(F.broadcast(top), "city", "left_semi")
+    present = chosen.where(F.length(R.trim_white_space("last")) > 0)
+    normalized = (present.withColumn("last_name", R.nfc(R.trim_white_space("last")))
+                  .groupBy("city", "last_name").agg(F.sum("n").alias("n")))
+    ranked = top_k_per_group(normalized, ["city"], k, [F.desc("n"), F.asc("last_name")])
     return ranked.select("city", F.col("rank").cast("int"), "last_name", "n")
 
 
