@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veriyol.functions import register as R
+from veriyol.session import materialize
 from veriyol.operators.common import (distinct_rows, global_rank, join_bounded, top_k,
                                      top_k_per_group)
 
@@ -248,8 +249,9 @@ def births_per_year(df: DataFrame, min_year: int = 1920) -> DataFrame:
 def _top_values_in_largest_cities(counts: DataFrame, value: str, cities: int, k: int,
                                   order) -> DataFrame:
     """Given (city, value, n) counts over all rows (null values included), the top ``k`` values
-    of each of the ``cities`` largest cities. City sizes are the sums of the same counts, so the
-    register is read and de-duplicated once."""
+    of each of the ``cities`` largest cities. City sizes are the sums of the same counts, which
+    are stored once, so the register is read and de-duplicated once."""
+    counts = materialize(counts)
     totals = counts.groupBy("city").agg(F.sum("n").alias("n"))
     top = top_k(totals, cities, [F.desc("n"), F.asc("city")]).select("city")
     chosen = counts.join(F.broadcast(top), "city", "left_semi").where(F.col(value).isNotNull())
@@ -277,7 +279,8 @@ def surname_counts(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def top_surnames_per_city(df: DataFrame, cities: int = 10, k: int = 3) -> DataFrame:
-    raw = (df.groupBy(F.col(CITY).alias("city"), "last").agg(F.count(F.lit(1)).alias("n")))
+    raw = materialize(df.groupBy(F.col(CITY).alias("city"), "last")
+                      .agg(F.count(F.lit(1)).alias("n")))
     totals = raw.groupBy("city").agg(F.sum("n").alias("n"))
     top = top_k(totals, cities, [F.desc("n"), F.asc("city")]).select("city")
     chosen = raw.join(F.broadcast(top), "city", "left_semi")

@@ -6,8 +6,6 @@ so the same inputs always give the same split and the same model.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from veriyol.operators import models as M
 from veriyol.operators import population as P
 from veriyol.operators.common import top_k
 from veriyol.plans.inputs import register_rows
-from veriyol.session import checkpoint_dir, run_folder
+from veriyol.session import materialize, run_folder
 
 ROW_SALT = "register-split"
 YEAR_SALT = "year-split"
@@ -32,12 +30,8 @@ def _with_split(df: DataFrame) -> DataFrame:
 
 def _materialized(df: DataFrame) -> DataFrame:
     """Fitting runs several jobs over the same rows; the narrow, split-tagged rows are written
-    once as a table in the session's checkpoint folder, so the register is de-duplicated only
-    once and later jobs read a small columnar table."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/veriyol-tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    once, so the register is de-duplicated only once and later jobs read a small table."""
+    return materialize(df)
 
 
 def _city_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,3 +145,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size on storage of the files under ``path`` (file metadata only, no data read)."""
     fs, root = _fs(spark, path)
     return int(fs.getContentSummary(root).getLength()) if fs.exists(root) else 0
+
+
+def materialize(df):
+    """Write ``df`` once as a Parquet table in the session's checkpoint folder and return it read
+    back: later jobs read the stored rows instead of recomputing them, and the table survives
+    the loss of any executor."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/veriyol-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
