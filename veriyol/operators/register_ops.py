@@ -66,7 +66,7 @@ def duplicate_uids(register: DataFrame) -> DataFrame:
         "uid", F.col("n_rows").cast("long"), F.col("n_versions").cast("long"))
 
 
-def _date_checks() -> list[tuple[str, str, Column]]:
+def _date_conditions() -> list[tuple[str, str, Column]]:
     dob = F.col("date_of_birth")
     parts = F.split(dob, "/", -1)
     third = F.get(parts, 2)
@@ -88,7 +88,7 @@ def quality_report(register: DataFrame) -> DataFrame:
         checks.append((c, "padded", F.col(c) != R.trim_white_space(c)))
     checks.append(("gender", "bad_gender",
                    F.col("gender").isNotNull() & ~F.col("gender").isin("E", "K")))
-    checks.extend(_date_checks())
+    checks.extend(_date_conditions())
     row = register.agg(*[F.count_if(cond).alias(f"c{i}")
                          for i, (_, _, cond) in enumerate(checks)])
     entries = [F.struct(F.lit(f).alias("field"), F.lit(p).alias("problem"),

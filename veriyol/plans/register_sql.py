@@ -66,7 +66,7 @@ _REGISTER_COLUMNS = ["uid", "national_id", "first", "last", "mother_first", "fat
                      "address_neighborhood", "street_address", "door_number", "misc"]
 
 
-def _quality_checks() -> list[tuple[str, str, str]]:
+def _quality_conditions() -> list[tuple[str, str, str]]:
     checks = [(c, "null", f"{c} IS NULL") for c in _REGISTER_COLUMNS]
     strings = _REGISTER_COLUMNS[1:]
     checks += [(c, "padded", f"{c} <> regexp_replace({c}, '^\\s+|\\s+$', '', 'g')")
@@ -87,7 +87,7 @@ def _quality_checks() -> list[tuple[str, str, str]]:
 
 REGISTER_QUALITY_REPORT = "WITH t AS (\n" + "\nUNION ALL\n".join(
     f"SELECT '{f}' AS field, '{p}' AS problem, count(*) FILTER (WHERE {cond}) AS n "
-    f"FROM citizens" for f, p, cond in _quality_checks()) + """
+    f"FROM citizens" for f, p, cond in _quality_conditions()) + """
 UNION ALL
 SELECT '*', 'repeated_row', (SELECT count(*) FROM citizens)
   - (SELECT count(*) FROM (SELECT DISTINCT * FROM citizens))
