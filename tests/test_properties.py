@@ -59,3 +59,46 @@ def test_register_statistics_use_no_python_workers(spark, small_dir, job):
 def test_searches_never_pair_everything(spark, small_dir, job):
     plan = _plan_text(job(spark, small_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_running_total_with_one_host_holding_most_files(spark):
+    import numpy as np
+    import pandas as pd
+
+    from veriyol.operators.common import running_total
+
+    # Made-up file table: host "big" holds 90% of 3,000 files, with repeated paths.
+    rng = np.random.default_rng(5)
+    hosts = np.where(rng.random(3000) < 0.9, "big", rng.choice(["a", "b", "c"], 3000))
+    pdf = pd.DataFrame({"host": hosts, "path": [f"/p{rng.integers(0, 400)}" for _ in range(3000)],
+                        "file_id": np.arange(3000), "n_lines": rng.integers(0, 50, 3000)})
+    df = spark.createDataFrame(pdf).repartition(11)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "9")
+        got = running_total(df, ["host"], ["path", "file_id"], "n_lines", "offset").toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    want = pdf.sort_values(["host", "path", "file_id"]).copy()
+    want["offset"] = want.groupby("host")["n_lines"].cumsum() - want["n_lines"]
+    merged = got.merge(want[["file_id", "offset"]], on="file_id", suffixes=("", "_want"))
+    assert len(merged) == 3000 and (merged.offset == merged.offset_want).all()
+
+
+def test_global_rank_with_ties_broken_and_groups(spark):
+    import numpy as np
+    import pandas as pd
+
+    from veriyol.operators.common import global_rank
+
+    # Made-up counts: two groups of very different size, many equal counts.
+    rng = np.random.default_rng(7)
+    pdf = pd.DataFrame({"g": np.where(rng.random(2000) < 0.8, "x", "y"),
+                        "name": [f"n{i:05d}" for i in range(2000)],
+                        "n": rng.integers(0, 5, 2000)})
+    got = global_rank(spark.createDataFrame(pdf).repartition(7),
+                      [F.desc("n"), F.asc("name")], group=["g"]).toPandas()
+    want = pdf.sort_values(["g", "n", "name"], ascending=[True, False, True]).copy()
+    want["rank"] = want.groupby("g").cumcount() + 1
+    merged = got.merge(want[["name", "rank"]], on="name", suffixes=("", "_want"))
+    assert (merged["rank"] == merged["rank_want"]).all()
