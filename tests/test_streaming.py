@@ -82,3 +82,15 @@ def test_write_once_jobs_return_unchanged_tables(spark, medium_dir):
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     files_first = sorted(first.inputFiles())
     assert files_first == sorted(second.inputFiles())
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, medium_dir, tmp_path):
+    from veriyol.operators import logins as LG
+
+    dest = str(tmp_path / "folder_tables")
+    spark.read.parquet(f"{medium_dir}/logins.parquet").repartition(3).write.parquet(
+        f"{dest}/logins.parquet")
+    got = J.login_alert_stream(spark, dest)
+    want = LG.login_alert(spark.read.parquet(f"{medium_dir}/logins.parquet"))
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert want.exceptAll(got.select(*want.columns)).count() == 0

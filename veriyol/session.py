@@ -155,3 +155,8 @@ def materialize(df):
     path = f"{checkpoint_dir(spark).rstrip('/')}/veriyol-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, root = _fs(spark, path)
+    return bool(fs.exists(root) and fs.getFileStatus(root).isDirectory())

@@ -14,18 +14,28 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veriyol.session import job_folder
+from veriyol.session import is_directory, job_folder
+from veriyol.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` stored under ``data_dir``, oldest first."""
-    pattern = f"{name}.parquet*"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the files of table ``name`` stored under ``data_dir``, oldest first.
+
+    A table stored as a folder is streamed from that folder; a table stored as files named
+    ``<name>.parquet...`` directly in ``data_dir`` is streamed from those files."""
+    folder = table_path(data_dir, name)
+    if is_directory(spark, folder):
+        schema = spark.read.parquet(folder).schema
+        reader, source = spark.readStream.schema(schema), folder
+    else:
+        pattern = f"{name}.parquet*"
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+        source = data_dir
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(source)
 
 
 def stream_folder(spark: SparkSession, job: str, data_dir: str) -> str:
