@@ -124,3 +124,24 @@ def quality_report(register: DataFrame) -> DataFrame:
 
     out = simple.unionByName(duplicates).unionByName(not_nfc)
     return out.where(F.col("n") > 0).select("field", "problem", F.col("n").cast("long"))
+
+
+def change_history(register: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each uid that has delivered changes: its distinct register rows
+    (``file_name`` null) and each delivered record line, numbered from 1 per uid in the order
+    (extracted_at, delivered_at, file_name, line_no, fields), nulls first."""
+    from veriyol.operators.common import global_rank
+
+    changed = changes.select("uid").distinct()
+    base = (register.join(changed, "uid", "left_semi").distinct()
+            .select(*REGISTER_COLUMNS,
+                    *[F.lit(None).cast(t).alias(c) for c, t in
+                      zip(CHANGE_ORDER, ("timestamp", "timestamp", "string", "long"))]))
+    lines = changes.select(*REGISTER_COLUMNS, *CHANGE_ORDER)
+    versions = base.unionByName(lines)
+    order = [F.col(c).asc_nulls_first() for c in CHANGE_ORDER] + \
+        [F.col(c).asc_nulls_first() for c in REGISTER_COLUMNS if c != "uid"]
+    ranked = global_rank(versions, order, "version", group=["uid"])
+    return ranked.select("uid", F.col("version").cast("long"), "extracted_at", "delivered_at",
+                         "file_name", "line_no",
+                         *[c for c in REGISTER_COLUMNS if c != "uid"])

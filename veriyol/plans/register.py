@@ -76,3 +76,12 @@ def register_line_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     time; the kinds of a file add up to its lines."""
     lines = read_table(spark, data_dir, "dump_lines", LINE_COLUMNS)
     return per_file_line_kinds(lines)
+
+
+def register_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each uid that delivered files changed, in extract order: the register
+    rows first, then each delivered record line."""
+    lines = read_table(spark, data_dir, "dump_lines", LINE_COLUMNS)
+    changes = parse_register_lines(lines, ("file_name", "line_no", "extracted_at",
+                                           "delivered_at"))
+    return O.change_history(read_register(spark, data_dir), changes)

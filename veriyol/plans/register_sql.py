@@ -97,3 +97,24 @@ SELECT 'uid', 'conflicting_uid', coalesce(sum(rows) FILTER (WHERE versions >= 2)
     SELECT *, count(*) AS copies FROM citizens GROUP BY ALL) GROUP BY uid))
 SELECT field, problem, n::BIGINT AS n FROM t WHERE n > 0
 """
+
+REGISTER_CHANGE_HISTORY = PARSED_LINES + f""",
+changed AS (SELECT DISTINCT uid FROM typed),
+v AS (
+  SELECT uid, NULL::TIMESTAMP AS extracted_at, NULL::TIMESTAMP AS delivered_at,
+    NULL::VARCHAR AS file_name, NULL::BIGINT AS line_no, {FIELDS}
+  FROM (SELECT DISTINCT * FROM citizens WHERE uid IN (SELECT uid FROM changed))
+  UNION ALL
+  SELECT uid, extracted_at::TIMESTAMP, delivered_at::TIMESTAMP, file_name, line_no, {FIELDS}
+  FROM typed)
+SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY extracted_at NULLS FIRST,
+    delivered_at NULLS FIRST, file_name NULLS FIRST, line_no NULLS FIRST,
+    national_id NULLS FIRST, first NULLS FIRST, last NULLS FIRST, mother_first NULLS FIRST,
+    father_first NULLS FIRST, gender NULLS FIRST, birth_city NULLS FIRST,
+    date_of_birth NULLS FIRST, registration_city NULLS FIRST,
+    registration_district NULLS FIRST, address_city NULLS FIRST, address_district NULLS FIRST,
+    address_neighborhood NULLS FIRST, street_address NULLS FIRST, door_number NULLS FIRST,
+    misc NULLS FIRST) AS version,
+  extracted_at, delivered_at, file_name, line_no, {FIELDS}
+FROM v
+"""
