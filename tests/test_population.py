@@ -12,7 +12,7 @@ JOBS = [
     "place_migrants", "largest_city_residents", "births_per_year", "top_birth_months_per_city",
     "top_surnames_per_city", "surname_ranking_by_gender", "eldest_person", "name_characters",
     "top_name_characters", "most_populous_streets", "top_elderly_share_cities",
-    "sex_ratio_extremes",
+    "sex_ratio_extremes", "city_flows_by_cohort",
 ]
 
 

@@ -107,3 +107,12 @@ def test_custom_family_search_ranks_by_its_distance(spark, medium_dir):
 def test_more_jobs_match_expected_sql(spark, medium_dir, job):
     assert_same_rows(getattr(plans, job)(spark, medium_dir), getattr(sql, job.upper()),
                      medium_dir)
+
+
+def test_band_shape_sweep_is_monotone(spark, small_dir):
+    df = plans.lsh_band_shape_sweep(spark, small_dir).toPandas()
+    for _, grp in df.groupby("metric"):
+        grp = grp.sort_values("rows")
+        assert list(grp.rows) == [3, 5, 8]
+        assert grp.candidate_share.is_monotonic_decreasing
+        assert ((grp.recall >= 0) & (grp.recall <= 1)).all()

@@ -366,3 +366,13 @@ def sex_ratio_extremes(df: DataFrame, k: int = 5) -> DataFrame:
     high = top_k(ratios, k, [F.desc("ratio"), F.asc("city")]).withColumn("side",
                                                                          F.lit("highest"))
     return low.unionByName(high).select("side", F.col("rank").cast("int"), "city", "ratio")
+
+
+def migration_flows_by_cohort(df: DataFrame, width: int = 10) -> DataFrame:
+    """Origin-to-residence city flows per birth cohort of ``width`` years (cohort = first year
+    of the span, null when the birth year cannot be read); rows that did not move are absent."""
+    moved = derived(df, "registration_city", CITY).where(
+        ~F.col("registration_city").eqNullSafe(F.col(CITY)))
+    cohort = (F.floor(F.col("birth_year") / width) * width).cast("int")
+    return moved.groupBy(cohort.alias("cohort"), F.col("registration_city").alias("origin_city"),
+                         F.col(CITY).alias("city")).agg(F.count(F.lit(1)).alias("n"))

@@ -165,3 +165,8 @@ def top_elderly_share_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def sex_ratio_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five lowest and five highest sex ratios."""
     return P.sex_ratio_extremes(_register(spark, data_dir), 5)
+
+
+def city_flows_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin-to-residence city flows per ten-year birth cohort."""
+    return P.migration_flows_by_cohort(_register(spark, data_dir), 10)

@@ -251,3 +251,10 @@ SELECT side, rank::INTEGER AS rank, city, ratio FROM lo WHERE rank <= 5
 UNION ALL
 SELECT side, rank::INTEGER AS rank, city, ratio FROM hi WHERE rank <= 5
 """
+
+CITY_FLOWS_BY_COHORT = REGISTER_PREFIX + """
+SELECT (floor(birth_year / 10) * 10)::INTEGER AS cohort, registration_city AS origin_city,
+  address_city AS city, count(*) AS n
+FROM reg2 WHERE registration_city IS DISTINCT FROM address_city
+GROUP BY ALL
+"""

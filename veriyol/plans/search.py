@@ -19,7 +19,7 @@ from veriyol.operators.near_duplicates import near_duplicates
 from veriyol.operators.projection import fit_axes, project
 from veriyol.operators.search_eval import (compare_rankings, fetch_neighbor_vectors,
                                            label_neighborhood)
-from veriyol.session import input_signature, job_folder, run_folder
+from veriyol.session import input_signature, job_folder, materialize, run_folder
 from veriyol.sources import vectors as SV
 from veriyol.sources.tables import table_path
 
@@ -243,3 +243,52 @@ def neighborhood_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus rows that can never be indexed (null, wrong length, bad values), with the reason."""
     return SV.invalid_vectors(spark, data_dir)
+
+
+BAND_SHAPES = ((40, 3), (24, 5), (15, 8))
+
+
+def lsh_band_shape_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean recall of the exact top-k and mean share of the corpus scored, per distance and
+    band shape, for the same 120 hash values cut into 40x3, 24x5 and 15x8 bands.
+
+    Signatures are computed once per family and stored; each shape only re-cuts them."""
+    rows_out = []
+    for name in ("jaccard", "hamming", "cosine", "euclidean"):
+        fam = family(name)
+        corpus = corpus_for(spark, data_dir, name)
+        queries = H.indexable(fam, queries_for(spark, data_dir, name), sign_column_for(name))
+        isig = materialize(H.sign_items(fam, corpus, "id", sign_column_for(name)))
+        qsig = materialize(H.sign_items(fam, queries, "query_id", sign_column_for(name)))
+        exact = materialize(H.exact_search(name, corpus, queries).select("query_id", "id"))
+        n_exact = exact.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_exact"))
+        corpus_size = isig.count()
+        stats = H.query_stats(queries, H.distance_for(name)[0])
+        value_col, dist = H.distance_for(name)
+        for bands, rows in BAND_SHAPES:
+            index = H.banded(isig, "id", "signature", bands, rows)
+            qb = H.banded(qsig, "query_id", "signature", bands, rows)
+            cands = H.candidates(index, qb, stats.broadcastable(bands))
+            scored = H.score_candidates(cands, corpus, queries, value_col, dist,
+                                        stats.broadcastable())
+            found = H.rank_results(scored, stats.max_k).select("query_id", "id")
+            hits = (found.join(exact, ["query_id", "id"]).groupBy("query_id")
+                    .agg(F.count(F.lit(1)).alias("hits")))
+            n_cands = cands.groupBy("query_id").agg(F.count(F.lit(1)).alias("candidates"))
+            per_query = (queries.select("query_id").join(n_exact, "query_id", "left")
+                         .join(hits, "query_id", "left").join(n_cands, "query_id", "left"))
+            summary = per_query.agg(
+                F.count(F.lit(1)).alias("queries"),
+                F.avg(F.when(F.coalesce("n_exact", F.lit(0)) == 0, F.lit(1.0))
+                      .otherwise(F.coalesce("hits", F.lit(0)) / F.col("n_exact")))
+                .alias("recall"),
+                F.avg(F.coalesce("candidates", F.lit(0)) / F.lit(max(corpus_size, 1)))
+                .alias("candidate_share"))
+            rows_out.append(summary.select(
+                F.lit(name).alias("metric"), F.lit(bands).alias("bands"),
+                F.lit(rows).alias("rows"), F.col("queries").cast("long"), "recall",
+                "candidate_share"))
+    out = rows_out[0]
+    for r in rows_out[1:]:
+        out = out.unionByName(r)
+    return out
