@@ -231,3 +231,30 @@ def test_raw_dump_text_is_parsed_like_delivery_lines(spark, tmp_path):
     rows = records.collect()
     assert [(r["uid"], r["first"], r["misc"]) for r in rows] == [(12, "AYSE", None)]
     assert [r["line"] for r in quarantine.collect()] == ["#####"]
+
+
+def test_write_lines_appends_and_round_trips(spark, tmp_path):
+    files = spark.createDataFrame([(1, "a\nb\n")], "file_id long, content string")
+    numbered = L.number_lines(files)
+    out = str(tmp_path / "lines")
+    L.write_lines(numbered, "numbered", out, mode="append")
+    L.write_lines(numbered, "numbered", out, mode="append")
+    back = sorted(r["value"] for r in spark.read.text(out).collect())
+    assert back == sorted(["     1\ta", "     2\tb"] * 2)
+
+
+def test_register_tsv_with_header_reads_strings(spark, tmp_path):
+    from veriyol.sources.register import read_register_tsv
+
+    # A made-up TSV register file with a header line.
+    path = tmp_path / "register.tsv"
+    path.write_text("uid\tfirst\tgender\n7\tAYSE\tK\n8\t\tE\n")
+    rows = read_register_tsv(spark, str(path)).orderBy("uid").collect()
+    assert [(r["uid"], r["first"], r["gender"]) for r in rows] == [("7", "AYSE", "K"),
+                                                                   ("8", None, "E")]
+
+
+def test_build_session_reuses_the_active_session(spark):
+    from veriyol.session import build_session
+
+    assert build_session() is spark
