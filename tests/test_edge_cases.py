@@ -258,3 +258,16 @@ def test_build_session_reuses_the_active_session(spark):
     from veriyol.session import build_session
 
     assert build_session() is spark
+
+
+def test_catalogue_lists_every_job_and_the_runner_writes_results(spark, small_dir, tmp_path):
+    from veriyol.__main__ import main
+    from veriyol.jobs import catalogue
+
+    names = catalogue()
+    assert {"aging_cities", "cosine_lsh_search", "login_alert_stream",
+            "register_delta_upsert"} <= set(names)
+    assert len(names) >= 75
+    out = str(tmp_path / "aging")
+    assert main(["aging_cities", small_dir, out]) == 0
+    assert spark.read.parquet(out).count() > 0
