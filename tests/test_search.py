@@ -116,3 +116,11 @@ def test_band_shape_sweep_is_monotone(spark, small_dir):
         assert list(grp.rows) == [3, 5, 8]
         assert grp.candidate_share.is_monotonic_decreasing
         assert ((grp.recall >= 0) & (grp.recall <= 1)).all()
+
+
+def test_searches_reuse_a_stored_index_with_the_same_results(spark, medium_dir):
+    fresh = plans.cosine_lsh_search(spark, medium_dir)
+    plans.lsh_index_build(spark, medium_dir)
+    assert plans.stored_index(spark, medium_dir, "cosine") is not None
+    reused = plans.cosine_lsh_search(spark, medium_dir)
+    assert fresh.exceptAll(reused).count() == 0 and reused.exceptAll(fresh).count() == 0

@@ -19,7 +19,8 @@ from veriyol.operators.near_duplicates import near_duplicates
 from veriyol.operators.projection import fit_axes, project
 from veriyol.operators.search_eval import (compare_rankings, fetch_neighbor_vectors,
                                            label_neighborhood)
-from veriyol.session import input_signature, job_folder, materialize, run_folder
+from veriyol.session import (completed_attempt, input_signature, job_folder, materialize,
+                             run_folder)
 from veriyol.sources import vectors as SV
 from veriyol.sources.tables import table_path
 
@@ -46,10 +47,25 @@ def sign_column_for(name: str) -> str:
     return "bits" if name in BIT_FAMILIES else "vector"
 
 
+def stored_index(spark: SparkSession, data_dir: str, name: str):
+    """(family, index) stored by ``lsh_index_build`` for the current content of the corpora,
+    or None when no completed build exists."""
+    from veriyol.operators.lsh_store import index_path, load_family_or_none
+
+    done = completed_attempt(spark, _index_root(spark, data_dir))
+    if done is None:
+        return None
+    fam = load_family_or_none(spark, done, name)
+    return None if fam is None else (fam, spark.read.parquet(index_path(done, name)))
+
+
 def _search(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    fam = family(name)
+    """A hashed search; a stored index of the same corpora is reused with its stored hash
+    parameters, otherwise the index is built on the fly from the seeded family."""
+    stored = stored_index(spark, data_dir, name)
+    fam, index = stored if stored else (family(name), None)
     return H.lsh_search(fam, corpus_for(spark, data_dir, name),
-                        queries_for(spark, data_dir, name)).select(
+                        queries_for(spark, data_dir, name), index=index).select(
         "query_id", "rank", "id", "distance")
 
 
