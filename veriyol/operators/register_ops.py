@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veriyol.functions import register as R
-from veriyol.operators.common import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, measure
+from veriyol.operators.common import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS,
+                                     global_rank, measure)
 from veriyol.sources.tables import REGISTER_COLUMNS
 
 STRING_COLUMNS = [c for c in REGISTER_COLUMNS if c != "uid"]
@@ -130,8 +131,6 @@ def change_history(register: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each uid that has delivered changes: its distinct register rows
     (``file_name`` null) and each delivered record line, numbered from 1 per uid in the order
     (extracted_at, delivered_at, file_name, line_no, fields), nulls first."""
-    from veriyol.operators.common import global_rank
-
     changed = changes.select("uid").distinct()
     base = (register.join(changed, "uid", "left_semi").distinct()
             .select(*REGISTER_COLUMNS,

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veriyol.operators import lsh as H
+from veriyol.operators.lsh_store import (append_in_batches, build_and_store, index_path,
+                                         load_family_or_none, read_index)
 from veriyol.operators.near_duplicates import near_duplicates
 from veriyol.operators.projection import fit_axes, project
 from veriyol.operators.search_eval import (compare_rankings, fetch_neighbor_vectors,
@@ -50,8 +52,6 @@ def sign_column_for(name: str) -> str:
 def stored_index(spark: SparkSession, data_dir: str, name: str):
     """(family, index) stored by ``lsh_index_build`` for the current content of the corpora,
     or None when no completed build exists."""
-    from veriyol.operators.lsh_store import index_path, load_family_or_none
-
     done = completed_attempt(spark, _index_root(spark, data_dir))
     if done is None:
         return None
@@ -177,10 +177,6 @@ def _index_root(spark: SparkSession, data_dir: str) -> str:
 
 def lsh_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the four indexes with their parameters; return the index rows."""
-    from veriyol.operators.lsh_store import build_and_store
-
-    from veriyol.operators.lsh_store import read_index
-
     names = ("jaccard", "hamming", "cosine", "euclidean")
     root = build_and_store(spark, _index_root(spark, data_dir),
                            {n: (family(n), corpus_for(spark, data_dir, n), sign_column_for(n))
@@ -191,8 +187,6 @@ def lsh_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add corpus rows in arrival order, batch by batch, to stored indexes."""
-    from veriyol.operators.lsh_store import append_in_batches
-
     root = f"{job_folder(spark, 'lsh_index_append')}/" + \
         hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return append_in_batches(spark, root,
