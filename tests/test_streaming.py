@@ -94,3 +94,23 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, medium_dir, tmp_path):
     want = LG.login_alert(spark.read.parquet(f"{medium_dir}/logins.parquet"))
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(*want.columns)).count() == 0
+
+
+def test_a_delivery_with_an_old_timestamp_is_not_skipped(spark, medium_dir, tmp_path):
+    import glob
+    import os
+
+    from veriyol.sources.register import parse_register_lines
+
+    dest = str(tmp_path / "old_files")
+    os.makedirs(dest)
+    _deliver(spark, medium_dir, "dump_lines", dest, 0)
+    J.register_stream_ingest(spark, dest)
+    _deliver(spark, medium_dir, "dump_lines", dest, 1)
+    _deliver(spark, medium_dir, "dump_lines", dest, 2)
+    for f in glob.glob(f"{dest}/dump_lines.parquet.1*"):
+        os.utime(f, (0, 0))  # made to look delivered long ago
+    got = J.register_stream_ingest(spark, dest)
+    want = parse_register_lines(spark.read.parquet(f"{medium_dir}/dump_lines.parquet"))
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert want.exceptAll(got.select(*want.columns)).count() == 0

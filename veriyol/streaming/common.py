@@ -18,6 +18,10 @@ from veriyol.session import is_directory, job_folder
 from veriyol.sources.tables import table_path
 
 
+# Files up to this much older than the newest file seen are still read.
+LATE_FILE_AGE = "36500d"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` stored under ``data_dir``, oldest first.
@@ -33,6 +37,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
         schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
         reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
         source = data_dir
+    # A late delivery can carry an old modification time; the source must not skip it as too
+    # old (the default is 7 days older than the newest file seen).
+    reader = reader.option("maxFileAge", LATE_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
