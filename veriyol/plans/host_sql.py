@@ -65,8 +65,8 @@ WHERE NOT is_dir AND regexp_matches(regexp_extract(path, '([^/]*)$', 1), '.txt')
 """
 
 RECENT_FILES = LISTING + """
-SELECT host, path, is_dir, modified_at::TIMESTAMP AS modified_at FROM e
-WHERE modified_at > listed_at - INTERVAL 10 DAY
+SELECT host, path, is_dir, timezone('UTC', modified_at) AS modified_at FROM e
+WHERE timezone('UTC', modified_at) > timezone('UTC', listed_at) - INTERVAL 10 DAY
 """
 
 SIZE_BY_PREFIX = LISTING + """,
@@ -100,7 +100,7 @@ WITH d AS (SELECT DISTINCT host, snapshot_at, user_name, terminal FROM logins),
 g AS (SELECT host, snapshot_at, count(DISTINCT user_name) AS n_users,
         list_sort(list_distinct(list(user_name || chr(9) || terminal))) AS s
       FROM d GROUP BY host, snapshot_at)
-SELECT host, snapshot_at::TIMESTAMP AS snapshot_at, n_users, n_users > 3 AS alert,
+SELECT host, timezone('UTC', snapshot_at) AS snapshot_at, n_users, n_users > 3 AS alert,
   CASE WHEN n_users > 3 THEN NULL ELSE s END AS sessions
 FROM g
 """

@@ -36,7 +36,7 @@ base AS (SELECT * FROM citizens WHERE uid NOT IN (SELECT uid FROM typed)
            address_city DESC NULLS LAST, address_district DESC NULLS LAST,
            address_neighborhood DESC NULLS LAST, street_address DESC NULLS LAST,
            door_number DESC NULLS LAST, misc DESC NULLS LAST) = 1)
-SELECT uid, {FIELDS}, extracted_at::TIMESTAMP AS extracted_at FROM latest
+SELECT uid, {FIELDS}, timezone('UTC', extracted_at) AS extracted_at FROM latest
 UNION ALL
 SELECT uid, {FIELDS}, NULL::TIMESTAMP AS extracted_at FROM base
 """
@@ -54,7 +54,7 @@ SELECT count(*) AS n, sum(((a + b)::FLOAT)::DOUBLE) AS total FROM vector_pairs
 REGISTER_LINE_KINDS = """
 WITH c AS (SELECT file_name, extracted_at,
              string_split(regexp_replace(line, '\\r$', ''), chr(9))[1] AS f0 FROM dump_lines)
-SELECT file_name, extracted_at::TIMESTAMP AS extracted_at,
+SELECT file_name, timezone('UTC', extracted_at) AS extracted_at,
   CASE WHEN f0 = 'uid' THEN 'header' WHEN regexp_full_match(f0, '[0-9]{1,18}') THEN 'record'
        ELSE 'quarantine' END AS kind, count(*) AS n
 FROM c GROUP BY ALL
@@ -105,7 +105,8 @@ v AS (
     NULL::VARCHAR AS file_name, NULL::BIGINT AS line_no, {FIELDS}
   FROM (SELECT DISTINCT * FROM citizens WHERE uid IN (SELECT uid FROM changed))
   UNION ALL
-  SELECT uid, extracted_at::TIMESTAMP, delivered_at::TIMESTAMP, file_name, line_no, {FIELDS}
+  SELECT uid, timezone('UTC', extracted_at), timezone('UTC', delivered_at), file_name, line_no,
+    {FIELDS}
   FROM typed)
 SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY extracted_at NULLS FIRST,
     delivered_at NULLS FIRST, file_name NULLS FIRST, line_no NULLS FIRST,
