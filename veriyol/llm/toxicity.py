@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veriyol.llm.text import WORD_PATTERN, text_function, words
+from veriyol.session import materialize
 
 # English, French, German and Spanish words for each symbol.
 INSULTS = """idiot moron stupid loser scum trash pathetic worthless disgusting clown imbecile
@@ -36,7 +37,8 @@ REPORT = "said says wrote called claims quoted dit disait écrit sagte schrieb n
 SYMBOLS = {w: s for s, listed in [("person", PERSON), ("will", WILL), ("harm", HARM),
                                   ("not", NEGATION), ("said", REPORT)] for w in listed}
 READINGS = ["plain", "aimed", "denied", "quoted", "threat"]
-PRIOR_WEIGHTS = np.array([-4.0, 6.0, 8.0, 2.0, 2.0, 8.0])
+# Of a constant, the readings, and the share of matched words in the text.
+PRIOR_WEIGHTS = np.array([-4.0, 6.0, 8.0, 2.0, 2.0, 8.0, 1.0])
 WORD = re.compile(WORD_PATTERN)
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
 STEM_LENGTHS = range(4, 9)
@@ -87,10 +89,11 @@ class Grammar:
             word[:n] in self.stems for n in STEM_LENGTHS if n < len(word))
 
     def readings(self, text: str | None) -> np.ndarray:
-        """1 and, for every reading, how strongly the matched clauses show it (0 to 1)."""
+        """1, how strongly the matched clauses show every reading (0 to 1), and how dense they are."""
         counts = dict.fromkeys(READINGS, 0)
         lowered = (text or "").lower()
-        found = set(WORD.findall(lowered))
+        tokens = WORD.findall(lowered)
+        found = set(tokens)
         symbols = {w: "plain" for w in found if self.is_insult(w)}
         if symbols or not found.isdisjoint(HARM):
             symbols = {w: SYMBOLS[w] for w in found if w in SYMBOLS} | symbols
@@ -100,7 +103,8 @@ class Grammar:
                     for symbol in read_clause(tape):
                         if symbol in counts:
                             counts[symbol] += 1
-        return np.array([1.0, *[1 - 0.25 ** counts[r] for r in READINGS]])
+        dense = 1 - np.exp(-50 * sum(counts.values()) / max(1, len(tokens)))
+        return np.array([1.0, *[1 - 0.25 ** counts[r] for r in READINGS], dense])
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-self.readings(text) @ self.weights)))
@@ -125,22 +129,25 @@ def learned_insults(sample: DataFrame, most: int = 20_000) -> tuple[set[str], se
     """Words and stems that toxic documents single out, at most ``most`` of them.
 
     A word counts once per word before it, not once per occurrence, so a phrase that was copied
-    into many documents is one piece of evidence. A stem must be continued in three or more ways.
+    into many documents is one piece of evidence. A stem must be continued in three or more ways, none
+    of which accounts for half of the evidence.
     """
     tokens = words(F.col("text"))
     pairs = F.arrays_zip(tokens.alias("word"), F.concat(F.array(F.lit("")), tokens).alias("before"))
-    seen = (sample.select("label", F.explode(pairs).alias("p"))
-            .select("label", F.col("p").getField("word").alias("word"),
-                    F.col("p").getField("before").alias("before"))
-            .where("word is not null").distinct()
-            .groupBy("word").agg(F.expr("count_if(label = 1)").alias("toxic"),
-                                 F.expr("count_if(label = 0)").alias("clean")))
+    seen = materialize(
+        sample.select("label", F.explode(pairs).alias("p"))
+        .select("label", F.col("p").getField("word").alias("word"),
+                F.col("p").getField("before").alias("before"))
+        .where("word is not null").distinct()
+        .groupBy("word").agg(F.expr("count_if(label = 1)").alias("toxic"),
+                             F.expr("count_if(label = 0)").alias("clean")))
     stems = seen.select(
         F.explode(F.expr(f"transform(sequence({STEM_LENGTHS[0]}, {STEM_LENGTHS[-1]}), "
                          "n -> if(n < length(word), left(word, n), null))")).alias("word"),
         "toxic", "clean").where("word is not null").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
-        F.expr("count_if(toxic > 0)").alias("ways")).where("ways >= 3")
+        F.expr("count_if(toxic > 0)").alias("ways"), F.max("toxic").alias("most")).where(
+        "ways >= 3 and 2 * most < toxic").drop("ways", "most")
     totals = seen.agg(F.sum("toxic"), F.sum("clean")).first()
     toxic, clean = float(totals[0] or 0), float(totals[1] or 0)
     if not toxic or not clean:
