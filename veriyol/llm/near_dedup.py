@@ -59,37 +59,38 @@ def fingerprints(documents: DataFrame, shingle: int = 3, key: str = "doc_id",
                             sign(text).alias("fingerprint"))
 
 
-def ball(radius: int) -> list[tuple[int, int]]:
-    """All (64-bit mask as a signed integer, number of set bits) with up to ``radius`` set bits."""
-    masks = [(sum(1 << b for b in bits), n)
-             for n in range(radius + 1) for bits in combinations(range(64), n)]
-    return [(m - (1 << 64) if m >> 63 else m, n) for m, n in masks]
+def ball(radius: int) -> list[int]:
+    """All 64-bit masks, as signed integers, with up to ``radius`` set bits."""
+    masks = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(64), n)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
 def linked_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly the fingerprints connected by pairs differing in at
     most ``max_bits`` bits.
 
-    At each shared value, one centre is linked with every other fingerprint there, instead of all
-    pairs. The centre lies within ``max_bits // 2`` of the value and the others within the rest of
-    the radius, so each such pair is near, which the bit count verifies; and every near pair meets
-    at some value where one of the two could be the centre.
+    At each shared value, the smallest fingerprint within ``max_bits // 2`` of it becomes the centre
+    and is linked with every fingerprint within the rest of the radius, instead of all pairs. These
+    are looked up as the values around the shared one, so the variants are shuffled once. Each such
+    pair is near, which the bit count verifies, and every near pair meets at some value where one of
+    the two could be the centre.
     """
     near, far = max_bits // 2, max_bits - max_bits // 2
-    masks = F.array(*[F.struct(F.lit(m).cast("long").alias("mask"), F.lit(n).alias("flips"))
-                      for m, n in ball(far)])
-    variants = distinct.select("fingerprint", F.explode(masks).alias("v")).select(
-        F.col("fingerprint").bitwiseXOR(F.col("v.mask")).alias("variant"), "fingerprint",
-        F.when(F.col("v.flips") <= near, F.col("fingerprint")).alias("centre"))
-    met = variants.groupBy("variant").agg(
-        F.min("centre").alias("a"), F.min("fingerprint").alias("low"),
-        F.max("fingerprint").alias("high"), F.count(F.lit(1)).alias("members"))
-    shared = met.where("members > 1 and a is not null")
-    pairs = shared.where("members = 2").select(
-        "a", F.when(F.col("a") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("b"))
-    crowded = shared.where("members > 2").select("variant", "a")
-    stars = variants.join(crowded, "variant").select("a", F.col("fingerprint").alias("b"))
-    return (pairs.unionByName(stars).where("a != b")
+
+    def around(rows: DataFrame, kept: str, value: str, radius: int, name: str) -> DataFrame:
+        masks = F.array(*[F.lit(m).cast("long") for m in ball(radius)])
+        return rows.select(kept, value, F.explode(masks).alias("mask")).select(
+            F.col(kept), F.col(value).bitwiseXOR(F.col("mask")).alias(name))
+
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
+    centres = (around(spread.withColumn("own", F.col("fingerprint")), "own", "fingerprint", near, "variant")
+               .groupBy("variant").agg(F.min("own").alias("a"), F.max("own").alias("z")))
+    if near == far:
+        centres = centres.where("a != z")
+    members = around(centres, "a", "variant", far, "fingerprint")
+    return (members.join(distinct, "fingerprint").select("a", F.col("fingerprint").alias("b"))
+            .where("a != b")
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct())
 
 
