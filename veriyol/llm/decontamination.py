@@ -2,7 +2,7 @@
 
 The index lists where each word of the benchmark stands in the documents. A window of benchmark
 words is looked up from its rarest word: each posting of it gives a place where the window would
-start. The next rarest word thins these places out by its own, offset-adjusted postings, and only
+start. The next rarest words thin these places out by their own, offset-adjusted postings, and only
 then are the postings of the other, commoner words looked at, in the documents that are left.
 Everything is a DataFrame operation.
 """
@@ -16,6 +16,10 @@ from veriyol.llm.text import words
 from veriyol.session import materialize
 
 PLACE = ["doc_id", "window", "start"]
+# Words of a window, from the rarest, whose postings are intersected before the others are looked at.
+LEAD_WORDS = 2
+# Numbers that document ids are hashed to when the index is cut down to the documents with places.
+ID_BUCKETS = 1 << 20
 
 
 def benchmark_windows(benchmark: DataFrame, length: int = 10) -> DataFrame:
@@ -49,6 +53,17 @@ def _words_found(places: DataFrame, sought: DataFrame, index: DataFrame, slack:
             .groupBy(PLACE).agg(F.count(F.lit(1)).alias("found")))
 
 
+def _postings_near(index: DataFrame, places: DataFrame) -> DataFrame:
+    """The postings of all documents in ``places``, and a few others whose ids hash alike.
+
+    The hash numbers are broadcast: there are at most ``ID_BUCKETS`` of them, however many documents
+    there are. This only saves shuffling postings that no place needs.
+    """
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS)).alias("bucket")
+    wanted = F.broadcast(places.select(bucket).distinct())
+    return index.select("*", bucket).join(wanted, "bucket", "left_semi").drop("bucket")
+
+
 def find_windows(documents: DataFrame, windows: DataFrame, slack: int = 0,
                  least_share: float = 1.0) -> DataFrame:
     """``doc_id``, ``window``, ``start`` (word position), ``size`` and ``found`` (words found) for
@@ -56,7 +71,7 @@ def find_windows(documents: DataFrame, windows: DataFrame, slack: int = 0,
 
     By default these are exact phrases. With ``slack``, words may stand up to so many positions off
     their places, and with ``least_share`` below 1 that share of the words is enough: proximity
-    matches, in which the window's two rarest words must be present. Null texts have no words, and
+    matches, in which the window's ``LEAD_WORDS`` rarest words must be present. Null texts have no words, and
     documents with a null id are not searched; repeated rows give each match once.
     """
     placed = (windows.select("window", "size", "terms").distinct()
@@ -71,20 +86,23 @@ def find_windows(documents: DataFrame, windows: DataFrame, slack: int = 0,
         .where(F.col("present") >= F.col("size") * least_share)
         .select("window", "size", "term", "offset", "turn"))
 
-    places = (sought.where("turn = 1").join(index, "term")
+    lead = materialize(sought.where(F.col("turn") <= LEAD_WORDS))
+    places = (lead.where("turn = 1").join(index, "term")
               .select("doc_id", "window", (F.col("position") - F.col("offset")).alias("start"))
               .where(F.col("start") >= -slack).distinct())
-    second = sought.where("turn = 2")
-    thinned = _words_found(places, second, index.join(
-        second.select("term").distinct(), "term", "left_semi"), slack).drop("found")
-    single = places.join(sought.where("size = 1").select("window"), "window", "left_semi")
-    places = materialize(thinned.unionByName(single.select(PLACE)))
-
-    rest = _words_found(places, sought.where("turn > 2"), index.join(
-        places.select("doc_id").distinct(), "doc_id", "left_semi"), slack)
+    for turn in range(2, LEAD_WORDS + 1):
+        wanted = lead.where(F.col("turn") == turn)
+        thinned = _words_found(places, wanted, index.join(
+            wanted.select("term").distinct(), "term", "left_semi"), slack)
+        complete = places.join(lead.where((F.col("turn") == 1) & (F.col("size") < turn))
+                               .select("window"), "window", "left_semi")
+        places = materialize(thinned.select(PLACE).unionByName(complete.select(PLACE)))
+
+    rest = _words_found(places, sought.where(F.col("turn") > LEAD_WORDS),
+                        _postings_near(index, places), slack)
     return (places.join(rest, PLACE, "left")
             .join(windows.select("window", "size").distinct(), "window")
-            .withColumn("found", F.coalesce("found", F.lit(0)) + F.least("size", F.lit(2)))
+            .withColumn("found", F.coalesce("found", F.lit(0)) + F.least("size", F.lit(LEAD_WORDS)))
             .where(F.col("found") >= F.col("size") * least_share)
             .select(*PLACE, "size", "found"))
 
