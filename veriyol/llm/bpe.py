@@ -21,7 +21,7 @@ from veriyol.llm.text import text_function
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # Distinct words whose ids a task remembers between batches.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 300_000
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:

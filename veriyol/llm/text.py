@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # A word is a run of ASCII digits, lower-case ASCII letters and anything beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ASCII_SPACE = " \t\n\x0b\f\r"
+TEXTS_AT_ONCE = 500
 
 
 def ascii_lower(text: Column) -> Column:
@@ -33,11 +34,14 @@ def text_function(prepare: Callable[[], Callable], returns: str, kind: pa.DataTy
     """A function of a text column that runs in Arrow batches where the rows lie.
 
     ``prepare`` is called once per task and gives the function of one text (or None); its results
-    have the Arrow type ``kind``, which is ``returns`` in Spark's terms.
+    have the Arrow type ``kind``, which is ``returns`` in Spark's terms. Only ``TEXTS_AT_ONCE`` texts
+    and results of a batch are Python objects at a time.
     """
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = prepare()
         for batch in batches:
-            yield pa.array([apply(t) for t in batch.to_pylist()], kind)
+            parts = [pa.array([apply(t) for t in batch.slice(at, TEXTS_AT_ONCE).to_pylist()], kind)
+                     for at in range(0, len(batch), TEXTS_AT_ONCE)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return F.arrow_udf(run, returns)

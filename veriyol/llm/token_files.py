@@ -14,7 +14,9 @@ leaves nothing behind.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END_ID = 1
-# Ids per block, unless one document has more, and documents encoded at once.
+# Ids per block, unless one document has more; documents and distinct words encoded at once.
 BLOCK_IDS = 1 << 19
-ENCODED_AT_ONCE = 256
+ENCODED_AT_ONCE = 500
+WORDS_AT_ONCE = 5_000
+# Distinct words whose ids a task remembers.
+WORDS_KEPT = 300_000
 MIX = [np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)]
 
 BLOCK_FIELDS = {"part": pa.int32(), "block": pa.int32(), "ids_before": pa.int64(),
@@ -36,6 +41,33 @@ BLOCK_SCHEMA = ("part int, block int, ids_before long, keys binary, levels binar
 ENTRY = np.dtype([("fingerprint", "<u4"), ("offset", "<u8"), ("length", "<u8")])
 
 
+# Signs that end a word; after a letter or digit they are a piece of their own to the tokenizer.
+WORD_END = re.compile(r"(?<=[^\W_])([.,!?;:%$&*#|]+)(?=[ \n]|$)")
+
+
+class WordEncoder:
+    """Encodes texts by their distinct words, for tokenizers that drop white space between words."""
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        self.known: dict[str, list[int]] = {}
+
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text (null counts as empty), without special tokens."""
+        split = [WORD_END.sub(r" \1", t or "").replace("\n", " ").split(" ") for t in texts]
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        new = list({w for words in split for w in words}.difference(self.known))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            words = new[start:start + WORDS_AT_ONCE]
+            for word, found in zip(words, self.tokenizer.encode_batch_fast(
+                    words, add_special_tokens=False), strict=True):
+                self.known[word] = found.ids
+        for words in split:
+            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32)
+
+
 def mix(keys: np.ndarray, level: int) -> np.ndarray:
     """A 64-bit hash of each key, different for every level."""
     h = keys.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15 * (level + 1) & (1 << 64) - 1)
@@ -111,26 +143,24 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, key:
                       text: str = "text") -> None:
     """Encode every whole text, end it with ``END_ID``, and write blocks in ascending key order.
 
-    ``key`` is an integer column; null keys come first. A null text counts as empty, so it has the
+    ``tokenizer_json`` describes a tokenizer that drops white space. ``key`` is an integer column; null keys come first. A null text counts as empty, so it has the
     end id alone. An empty table gives an empty set of files. ``path`` must not exist yet.
     Texts are sorted by range, then encoded and packed by the task that has them, once.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokenizers.Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
+        encoder = WordEncoder(shared.value)
         keys, ids, held, before, block, part = [], [], 0, 0, 0, 0
         schema = pa.schema(list(BLOCK_FIELDS.items()))
         for batch in batches:
             part = batch.column(2)[0].as_py() if len(batch) else part
             for start in range(0, len(batch), ENCODED_AT_ONCE):
                 rows = batch.slice(start, ENCODED_AT_ONCE)
-                texts = [t or "" for t in rows.column(1).to_pylist()]
-                encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-                for k, e in zip(rows.column(0).to_pylist(), encoded, strict=True):
+                encoded = encoder.encode(rows.column(1).to_pylist())
+                for k, found in zip(rows.column(0).to_pylist(), encoded, strict=True):
                     keys.append(k)
-                    ids.append(np.array([*e.ids, END_ID], np.uint32))
+                    ids.append(np.append(found, np.uint32(END_ID)))
                     held += len(ids[-1])
                 if held >= BLOCK_IDS:
                     yield pa.RecordBatch.from_pylist([pack_block(part, block, before, keys, ids)], schema)
@@ -141,7 +171,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, key:
     (documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
      .repartitionByRange("key").sortWithinPartitions("key")
      .withColumn("part", F.spark_partition_id())
-     .mapInArrow(pack, BLOCK_SCHEMA).write.parquet(path))
+     .mapInArrow(pack, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
