@@ -196,15 +196,57 @@ def test_top_k_accuracy_ranks_ties_to_the_rarer_class(spark):
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_fingerprint_distinct_equals_plain_distinct(spark, data_root, data):
-    from veriyol.operators.common import distinct_rows
+def test_stored_register_is_the_distinct_register(spark, data_root, data):
+    from veriyol.plans.inputs import register_rows
     from veriyol.sources import read_register
 
-    reg = read_register(spark, f"{data_root}/{data}")
-    by_fingerprint = distinct_rows(reg, "uid", input_bytes=1, min_bytes=0)
-    plain = reg.distinct()
-    assert by_fingerprint.exceptAll(plain).count() == 0
-    assert plain.exceptAll(by_fingerprint).count() == 0
+    stored = register_rows(spark, f"{data_root}/{data}")
+    plain = read_register(spark, f"{data_root}/{data}").distinct()
+    assert stored.exceptAll(plain).count() == 0
+    assert plain.exceptAll(stored).count() == 0
+    assert register_rows(spark, f"{data_root}/{data}").inputFiles() == stored.inputFiles()
+
+
+def test_a_statistic_reads_only_its_columns(spark, small_dir):
+    from veriyol.plans import population
+
+    plan = population.gender_counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<gender:string>" in plan
+    assert "hashpartitioning" not in plan
+
+
+def test_only_the_very_end_of_a_line_is_its_end(spark):
+    from veriyol.functions import register as R
+    from veriyol.operators import lines as L
+    from veriyol.sources.register import parse_register_lines, quarantined_lines
+
+    # Lines made up for the test: only one trailing carriage return is removed.
+    lines = spark.createDataFrame([("f", 1, "12\tx\r\r"), ("f", 2, "12\r\r"), ("f", 3, "13\r")],
+                                  "file_name string, line_no long, line string")
+    assert {(r.uid, r.national_id) for r in parse_register_lines(lines).collect()} == {
+        (12, "x\r"), (13, None)}
+    assert [r.line_no for r in quarantined_lines(lines).collect()] == [2]
+    dates = spark.createDataFrame([("5/3/1990\r",), ("5/3/1990",)], "date_of_birth string")
+    assert [r[0] for r in dates.select(R.birth_year()).collect()] == [None, 1990]
+    files = spark.createDataFrame([(1, "head\na b \r\na \r")], "file_id long, content string")
+    assert [r.projected for r in L.project_fields(files).orderBy("line_no").collect()] == [
+        "a\tb", "a\t\r"]
+
+
+def test_text_jobs_append_files_that_read_back(spark, small_dir):
+    from veriyol.plans import host
+    from veriyol.session import input_folder
+
+    rows = host.number_lines(spark, small_dir)
+    folder = input_folder(spark, "number_lines", small_dir)
+    first = spark.read.text(folder).count()
+    assert first % rows.count() == 0
+    host.number_lines(spark, small_dir)
+    assert spark.read.text(folder).count() == first + rows.count()
+    one = rows.first().file_id
+    written = [r.value for r in spark.read.text(f"{folder}/file_id={one}").collect()]
+    expected = [r.numbered for r in rows.where(f"file_id = {one}").orderBy("line_no").collect()]
+    assert written[:len(expected)] == expected
 
 
 def test_generated_tables_do_not_depend_on_partitioning(spark):

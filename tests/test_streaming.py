@@ -114,3 +114,14 @@ def test_a_delivery_with_an_old_timestamp_is_not_skipped(spark, medium_dir, tmp_
     want = parse_register_lines(spark.read.parquet(f"{medium_dir}/dump_lines.parquet"))
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(*want.columns)).count() == 0
+
+
+def test_a_replayed_batch_is_stored_once(spark, tmp_path):
+    from veriyol.streaming.common import store_batch, stored_batches
+
+    rows = spark.range(5)
+    for _ in range(2):  # the second time stands for a batch whose commit was lost
+        store_batch(rows, str(tmp_path), "numbers", 0)
+    rows.write.parquet(f"{tmp_path}/numbers/batch-1/attempt-broken")  # written, never completed
+    stored = stored_batches(spark, str(tmp_path), "numbers")
+    assert sorted((r.id, r.batch_id) for r in stored.collect()) == [(i, 0) for i in range(5)]

@@ -33,7 +33,7 @@ def _date_parts(col: str | Column) -> Column:
 
 def _bounded_number(part: Column, low: int, high: int) -> Column:
     """A part read as a whole number within [low, high]; null when empty, not digits or outside."""
-    value = F.when(part.rlike("^[0-9]+$"), part.try_cast("int"))
+    value = F.when(part.rlike(r"\A[0-9]+\z"), part.try_cast("int"))
     return F.when(value.between(low, high), value)
 
 

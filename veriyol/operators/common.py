@@ -16,7 +16,6 @@ Design rules the helpers enforce:
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -141,42 +140,3 @@ def running_total(df: DataFrame, group: Sequence[str], order: Sequence[str | Col
     joined = local.join(renamed, cond)
     return (joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_part", "_local", "_offset", *[f"_k{i}" for i in range(len(keys))]))
-
-
-# Inputs at least this large (bytes on storage) are de-duplicated through row fingerprints.
-FINGERPRINT_MIN_BYTES = 1 << 30
-
-
-def distinct_rows(df: DataFrame, key: str, input_bytes: int | None = None,
-                  min_bytes: int = FINGERPRINT_MIN_BYTES) -> DataFrame:
-    """``df`` with exact repeated rows kept once.
-
-    Small inputs use ``distinct``. For large inputs a plain ``distinct`` shuffles every column
-    of every row, so instead:
-
-    1. the rows' ``key`` and a 96-bit fingerprint of the whole row are counted (a narrow
-       shuffle with map-side partial counts) and the (key, fingerprint) pairs seen more than
-       once are written as a small table in the checkpoint folder;
-    2. if that table passes the broadcast size check, rows whose pair is not in it are unique
-       and pass through without any shuffle, and only the rows whose pair repeats - true copies,
-       plus any fingerprint collision - are de-duplicated on their full contents, so the result
-       stays exact. Otherwise the plain ``distinct`` is used.
-    """
-    if input_bytes is None or input_bytes < min_bytes:
-        return df.distinct()
-    spark = df.sparkSession
-    cols = [F.col(c) for c in df.columns]
-    marked = df.withColumn("_fp1", F.xxhash64(*cols)).withColumn("_fp2", F.hash(*cols))
-    keys = [key, "_fp1", "_fp2"]
-    repeated = (marked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select(*keys))
-    path = f"{checkpoint_dir(spark).rstrip('/')}/veriyol-tables/{uuid.uuid4().hex}"
-    repeated.write.parquet(path)
-    stored = spark.read.parquet(path)
-    rows, size = measure(stored)
-    if rows > DEFAULT_BROADCAST_ROWS or size > DEFAULT_BROADCAST_BYTES:
-        return df.distinct()
-    small = F.broadcast(stored)
-    unique = marked.join(small, keys, "left_anti")
-    copies = marked.join(small, keys, "left_semi").distinct()
-    return unique.unionByName(copies).drop("_fp1", "_fp2")

@@ -86,7 +86,7 @@ def project_fields(files: DataFrame, fields=(1, 2), skip: int = 1) -> DataFrame:
     (runs of spaces and tabs, ends ignored) joined by tabs; a missing field is empty."""
     exploded = files.select("file_id", F.posexplode(line_array()).alias("pos", "line")).where(
         F.col("pos") >= skip)
-    cut = F.split(F.regexp_replace("line", r"^[ \t]+|[ \t]+$", ""), r"[ \t]+", -1)
+    cut = F.split(F.regexp_replace("line", r"\A[ \t]+|[ \t]+\z", ""), r"[ \t]+", -1)
     picked = [F.coalesce(F.get(cut, f - 1), F.lit("")) for f in fields]
     return exploded.select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"),
                            F.concat_ws("\t", *picked).alias("projected"))
@@ -119,12 +119,17 @@ def append_lines(files: DataFrame) -> DataFrame:
 
 
 def write_text_per_key(df: DataFrame, key: str, order: list[str], value: str, path: str,
-                       mode: str = "append") -> None:
-    """Write ``value`` as text lines, one folder per ``key``, in ``order`` inside each folder."""
-    (df.select(key, *[c for c in order if c != key], value)
-     .repartition(key)
-     .sortWithinPartitions(key, *[c for c in order if c != key])
-     .select(key, value)
+                       mode: str = "append", together: bool = False) -> None:
+    """Write ``value`` as text lines, one folder per ``key``, in ``order`` inside each folder.
+
+    The rows are split by ranges of ``key`` and ``order``, so a large key is written by many tasks,
+    and its files follow each other by name. ``together`` says that the rows of a key already lie
+    in one task, in which case nothing is shuffled.
+    """
+    rest = [c for c in order if c != key]
+    rows = df.select(key, *rest, value)
+    rows = rows if together else rows.repartitionByRange(key, *rest)
+    (rows.sortWithinPartitions(key, *rest).select(key, value)
      .write.mode(mode).partitionBy(key).text(path))
 
 

@@ -4,7 +4,7 @@ Every function takes a register DataFrame (the dumped columns) and returns a Dat
 them collects data to the driver, and each computes its counts in one aggregation: conditional
 counts (``count_if``/``sum(when)``) share one scan and one shuffle instead of one job per figure.
 
-``distinct_register`` applies the register's counting rule, "exact repeated rows count once".
+They expect a register in which exact repeated rows occur once.
 It is an aggregation on every column, so Spark removes copies inside each map task before the
 shuffle; a copy group that holds a large share of all rows therefore sends one row per task, not
 all its rows, to a single reducer.
@@ -17,19 +17,13 @@ from pyspark.sql import functions as F
 
 from veriyol.functions import register as R
 from veriyol.session import materialize
-from veriyol.operators.common import (distinct_rows, global_rank, join_bounded, top_k,
+from veriyol.operators.common import (global_rank, join_bounded, top_k,
                                      top_k_per_group)
 
 CITY = "address_city"
 AGE_BIN_UPPER_BOUNDS = (18, 28, 38, 48, 59)
 
 
-def distinct_register(df: DataFrame, input_bytes: int | None = None) -> DataFrame:
-    """The register with exact repeated rows kept once; large registers (by ``input_bytes`` on
-    storage) go through row fingerprints so that unique rows are never shuffled."""
-    return distinct_rows(df, "uid", input_bytes)
-
-
 def derived(df: DataFrame, *keep: str) -> DataFrame:
     """``keep`` columns plus the gender code ``g``, ``birth_month``, ``birth_year`` and ``age``,
     each computed once per row so that aggregates referring to them several times do not

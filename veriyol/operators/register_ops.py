@@ -71,9 +71,9 @@ def _date_conditions() -> list[tuple[str, str, Column]]:
     dob = F.col("date_of_birth")
     parts = F.split(dob, "/", -1)
     third = F.get(parts, 2)
-    year = F.when((F.size(parts) == 3) & third.rlike("^[0-9]+$"), third.try_cast("long"))
+    year = F.when((F.size(parts) == 3) & third.rlike(r"\A[0-9]+\z"), third.try_cast("long"))
     return [
-        ("date_of_birth", "bad_date", dob.isNotNull() & ~dob.rlike("^[^/]*/[^/]*/[0-9]{4}$")),
+        ("date_of_birth", "bad_date", dob.isNotNull() & ~dob.rlike(r"\A[^/]*/[^/]*/[0-9]{4}\z")),
         ("date_of_birth", "no_month", dob.isNotNull() & (F.size(parts) >= 2)
          & (F.get(parts, 1) == F.lit(""))),
         ("date_of_birth", "age_150_plus", F.coalesce(year.between(1, 1859), F.lit(False))),

@@ -1,18 +1,19 @@
 """Jobs over host data: text files, file listings and login snapshots.
 
 Jobs whose purpose is to produce files (numbered listings, combined documents, lower-cased
-copies) write them below the session's output root, in a folder of their own for each run, and
-return the same rows as a DataFrame.
+copies) append to a folder of their own for each input below the session's output root, and return
+the same rows as a DataFrame.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from veriyol.operators import lines as L
 from veriyol.operators import listings as FL
 from veriyol.operators import logins as LG
-from veriyol.session import run_folder
+from veriyol.session import input_folder
 from veriyol.sources import read_table
 
 TEXT_COLUMNS = ["file_id", "host", "path", "content"]
@@ -31,7 +32,7 @@ def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered listing of every text file, also written as text, one folder per file."""
     numbered = L.number_lines(_text_files(spark, data_dir))
     L.write_text_per_key(numbered, "file_id", ["line_no"], "numbered",
-                         run_folder(spark, "number_lines"), mode="append")
+                         input_folder(spark, "number_lines", data_dir), together=True)
     return numbered
 
 
@@ -39,7 +40,7 @@ def append_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's files appended into one document, also written as text per host."""
     combined = L.append_lines(_text_files(spark, data_dir))
     L.write_text_per_key(combined, "host", ["position"], "line",
-                         run_folder(spark, "append_lines"), mode="append")
+                         input_folder(spark, "append_lines", data_dir))
     return combined
 
 
@@ -59,9 +60,11 @@ def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ASCII-lower-cased copy of every text file, written to an output folder."""
+    """ASCII-lower-cased copy of every text file, also written as text, one folder per file."""
     lowered = L.lowercase_ascii(_text_files(spark, data_dir))
-    lowered.write.parquet(run_folder(spark, "lowercase_text"))
+    one_file = F.regexp_replace("content", r"\n\z", "").alias("content")
+    lowered.select("file_id", one_file).write.mode("append").partitionBy("file_id").text(
+        input_folder(spark, "lowercase_text", data_dir))
     return lowered
 
 

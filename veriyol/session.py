@@ -16,6 +16,10 @@ from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "veriyol.output.dir"
 
+# Part of the key of stored results. Raise it when a rule behind them changes, so that results
+# stored by earlier versions are not used again.
+RULES_VERSION = 2
+
 
 def build_session(app_name: str = "veriyol", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -79,6 +83,12 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}"
 
 
+def input_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The stable folder of ``job`` for the tables under ``data_dir``."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{job_folder(spark, job)}/{tag}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that holds it (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
@@ -94,9 +104,10 @@ def _fs(spark: SparkSession, path: str):
 
 
 def input_signature(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the files under ``paths`` (names, sizes, modification times): equal
-    inputs give equal digests, and any changed, added or removed file gives a new one."""
-    entries = []
+    """A short digest of the files under ``paths`` (names, sizes, modification times) and of
+    ``RULES_VERSION``: equal inputs give equal digests, and any changed, added or removed file,
+    like any changed rule, gives a new one."""
+    entries = [f"rules:{RULES_VERSION}"]
     for path in paths:
         fs, root = _fs(spark, path)
         if not fs.exists(root):
@@ -109,6 +120,13 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly in ``folder``; none when it does not exist."""
+    fs, root = _fs(spark, folder)
+    return [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()] \
+        if fs.exists(root) else []
+
+
 def completed_attempt(spark: SparkSession, folder: str) -> str | None:
     """The earliest attempt folder below ``folder`` that finished (it holds ``_complete``)."""
     fs, root = _fs(spark, folder)
@@ -141,12 +159,6 @@ def write_once(spark: SparkSession, folder: str, write) -> str:
     return target
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size on storage of the files under ``path`` (file metadata only, no data read)."""
-    fs, root = _fs(spark, path)
-    return int(fs.getContentSummary(root).getLength()) if fs.exists(root) else 0
-
-
 def materialize(df):
     """Write ``df`` once as a Parquet table in the session's checkpoint folder and return it read
     back: later jobs read the stored rows instead of recomputing them, and the table survives

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from veriyol.sources.tables import REGISTER_COLUMNS
 
 HEADER_TOKEN = "uid"
-UID_PATTERN = "^[0-9]{1,18}$"
+# \z is the very end; $ would also match before a final line terminator.
+UID_PATTERN = r"\A[0-9]{1,18}\z"
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    clean = F.regexp_replace("line", "\r$", "")
+    clean = F.regexp_replace("line", r"\r\z", "")
     return (lines.withColumn("_fields", F.split(clean, "\t", -1))
             .withColumn("_kind",
                         F.when(F.get("_fields", 0) == F.lit(HEADER_TOKEN), F.lit("header"))

@@ -1,20 +1,18 @@
 """Shared pieces of the streaming jobs.
 
-Every streaming job writes through ``foreachBatch``, appending into folders named by batch id.
-A batch is committed in the checkpoint only after its writes finish, so a batch that completed
-is never run again; a batch interrupted by a failure is re-run from the same offsets and the
-same state, produces the same rows, and appends them again into the same folder. Readers take
-distinct rows (batch id included), which gives exactly-once results without ever deleting
-output.
+Every streaming job writes through ``foreachBatch``, into folders named by batch id. A batch is
+committed in the checkpoint only after its writes finish. One that was interrupted is run again
+from the same offsets: what it had completed is found and kept, anything half-written is left out
+by ``stored_batches``, and the rest is written. So every row is stored exactly once, without ever
+deleting output.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from veriyol.session import is_directory, job_folder
+from veriyol.session import completed_attempt, input_folder, is_directory, subfolders, write_once
 from veriyol.sources.tables import table_path
 
 
@@ -47,12 +45,24 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 
 def stream_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable folder of one streaming job over one input set: checkpoint and outputs."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{job_folder(spark, job)}/{tag}"
+    return input_folder(spark, job, data_dir)
+
+
+def store_batch(df: DataFrame, folder: str, table: str, batch_id: int) -> None:
+    """Store the rows of one batch, unless an earlier run of the batch completed them."""
+    write_once(df.sparkSession, f"{folder}/{table}/batch-{batch_id}",
+               lambda target: df.write.parquet(target))
 
 
-def batch_path(folder: str, table: str, batch_id: int) -> str:
-    return f"{folder}/{table}/batch_id={batch_id}"
+def stored_batches(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
+    """The completed batches of ``table``, with their ``batch_id``; None when there are none."""
+    done = {int(name.removeprefix("batch-")): completed_attempt(spark, f"{folder}/{table}/{name}")
+            for name in subfolders(spark, f"{folder}/{table}")}
+    parts = [path for path in done.values() if path]
+    if not parts:
+        return None
+    number = F.regexp_extract(F.input_file_name(), r"/batch-([0-9]+)/", 1).cast("long")
+    return spark.read.parquet(*parts).withColumn("batch_id", number)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:

@@ -15,10 +15,9 @@ from veriyol.operators import logins as LG
 from veriyol.operators import lsh as H
 from veriyol.operators.lsh_store import build_and_store, index_path, load_family_or_none
 from veriyol.plans.search import corpus_for, family, sign_column_for
-from veriyol.session import path_exists
 from veriyol.sources import vectors as SV
 from veriyol.sources.register import parse_register_lines, quarantined_lines
-from veriyol.streaming.common import (batch_path, run_available, stream_folder,
+from veriyol.streaming.common import (run_available, store_batch, stored_batches, stream_folder,
                                       stream_table)
 
 SNAPSHOT = ["host", "snapshot_at"]
@@ -38,7 +37,6 @@ def login_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     is the latest row of each snapshot.
     """
     folder = stream_folder(spark, "login_alert_stream", data_dir)
-    pairs_root, alerts_root = f"{folder}/pairs", f"{folder}/alerts"
     stream = (stream_table(spark, data_dir, "logins")
               .select(*SNAPSHOT, "user_name", "terminal")
               .dropDuplicates([*SNAPSHOT, "user_name", "terminal"]))
@@ -46,25 +44,24 @@ def login_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("snapshot_day", F.to_date("snapshot_at"))
         dated.persist()
-        dated.write.mode("append").partitionBy("snapshot_day").parquet(
-            batch_path(folder, "pairs", batch_id))
-        # Only the days this batch touched are read back: a partition filter on a handful of
-        # values, so the work per batch follows the batch, not the whole history.
+        store_batch(dated, folder, "pairs", batch_id)
+        # Only the days this batch touched are read back: the filter on a handful of values skips
+        # the stored files of other days by their statistics.
         days = [r[0] for r in dated.select("snapshot_day").distinct().collect()]
         touched = dated.select(*SNAPSHOT).distinct()
-        stored = (spark.read.parquet(pairs_root).where(F.col("snapshot_day").isin(days))
+        stored = (stored_batches(spark, folder, "pairs").where(F.col("snapshot_day").isin(days))
                   .drop("batch_id", "snapshot_day").distinct())
         pairs = stored.join(touched, SNAPSHOT, "left_semi")
         alerts = LG.alerts_from_pairs(pairs, 3)
-        alerts.write.mode("append").parquet(batch_path(folder, "alerts", batch_id))
+        store_batch(alerts, folder, "alerts", batch_id)
         dated.unpersist()
 
     run_available(stream, handle, f"{folder}/checkpoint")
-    if not path_exists(spark, alerts_root):
+    log = stored_batches(spark, folder, "alerts")
+    if log is None:
         return spark.createDataFrame(
             [], "host string, snapshot_at timestamp, n_users bigint, alert boolean, "
                 "sessions array<string>")
-    log = spark.read.parquet(alerts_root).distinct()
     return latest_per_key(log, SNAPSHOT).select(*SNAPSHOT, "n_users", "alert", "sessions")
 
 
@@ -75,17 +72,16 @@ def register_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        parse_register_lines(batch).write.mode("append").parquet(
-            batch_path(folder, "register", batch_id))
-        quarantined_lines(batch).write.mode("append").parquet(
-            batch_path(folder, "quarantine", batch_id))
+        store_batch(parse_register_lines(batch), folder, "register", batch_id)
+        store_batch(quarantined_lines(batch), folder, "quarantine", batch_id)
         batch.unpersist()
 
     run_available(stream, handle, f"{folder}/checkpoint")
-    if not path_exists(spark, f"{folder}/register"):
+    register = stored_batches(spark, folder, "register")
+    if register is None:
         return parse_register_lines(spark.read.parquet(f"{data_dir}/dump_lines.parquet")
                                     .limit(0))
-    return spark.read.parquet(f"{folder}/register").distinct().drop("batch_id")
+    return register.drop("batch_id")
 
 
 SEARCH_SPACES = (("bits", "jaccard"), ("features", "cosine"))
@@ -118,12 +114,12 @@ def streaming_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame
                                index=index)
             parts.append(res.select(F.lit(space).alias("space"), "query_id", "rank", "id",
                                     "distance"))
-        parts[0].unionByName(parts[1]).write.mode("append").parquet(
-            batch_path(folder, "answers", batch_id))
+        store_batch(parts[0].unionByName(parts[1]), folder, "answers", batch_id)
         batch.unpersist()
 
     run_available(stream, handle, f"{folder}/checkpoint")
-    if not path_exists(spark, f"{folder}/answers"):
+    answers = stored_batches(spark, folder, "answers")
+    if answers is None:
         return spark.createDataFrame(
             [], "space string, query_id long, rank int, id long, distance double")
-    return spark.read.parquet(f"{folder}/answers").distinct().drop("batch_id")
+    return answers.drop("batch_id")
