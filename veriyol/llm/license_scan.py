@@ -49,11 +49,11 @@ NAMES = [
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("python", "python software", r"python software foundation licen[sc]e"),
     ("cc0", "cc0", r"cc0(?: universal)?"),
-    ("cc-by-nc-nd", "nc", r"cc[ -]by[ -]nc[ -]nd"),
-    ("cc-by-nc-sa", "nc", r"cc[ -]by[ -]nc[ -]sa"),
-    ("cc-by-nc", "nc", r"cc[ -]by[ -]nc"),
-    ("cc-by-nd", "nd", r"cc[ -]by[ -]nd"),
-    ("cc-by-sa", "sa", r"cc[ -]by[ -]sa"),
+    ("cc-by-nc-nd", "cc", r"cc[ -]by[ -]nc[ -]nd"),
+    ("cc-by-nc-sa", "cc", r"cc[ -]by[ -]nc[ -]sa"),
+    ("cc-by-nc", "cc", r"cc[ -]by[ -]nc"),
+    ("cc-by-nd", "cc", r"cc[ -]by[ -]nd"),
+    ("cc-by-sa", "cc", r"cc[ -]by[ -]sa"),
     ("cc-by", "cc", r"cc[ -]by"),
     ("cc-by-nc", "noncommercial", r"creative commons attribution[ -]noncommercial(?: licen[sc]e)?"),
     ("cc-by-sa", "sharealike", r"creative commons attribution[ -]sharealike(?: licen[sc]e)?"),
