@@ -17,7 +17,8 @@ from veriyol.llm import (bpe, components, decontamination, exact_dedup, jobs, la
 
 # Odd texts made up for the tests: null, empty, blank, repeated, accented, long.
 TEXTS = [None, "", " \t\n", "one", "one ", "o ne", "The MIT License, the mit license.", "ça été où ß Σ",
-         "a b c d e f g h i j k l", "A B C D E F G H I J K L", "it's 12 + 3!! 中文 😀", "word " * 20_000]
+         "a b c d e f g h i j k l", "A B C D E F G H I J K L", "it's 12 + 3!! 中文 😀", "word " * 20_000,
+         "End. end.. 'tis! 7%, x_. ?! İ. 'İ. a.b. e\u0301. <|endoftext|>. it's. Don't!"]
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +81,7 @@ def test_token_files_round_trip(documents, empty, spark, tmp_path):
 
 def test_index_rejects_unknown_keys():
     keys = list(range(0, 4000, 2))
-    block = token_files.pack_block(0, 0, 0, keys, [np.array([k], np.uint32) for k in keys])
+    block = token_files.pack_block(0, 0, 0, keys, [np.uint32(k).tobytes() for k in keys])
     offset, length = token_files.look_up(block, np.array(keys))
     assert offset.tolist() == list(range(2000)) and set(length.tolist()) == {1}
     assert (token_files.look_up(block, np.arange(1, 4000, 2))[0] >= 0).sum() <= 1

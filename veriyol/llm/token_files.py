@@ -14,9 +14,8 @@ leaves nothing behind.
 
 from __future__ import annotations
 
-import re
+import struct
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,7 @@ ENTRY = np.dtype([("fingerprint", "<u4"), ("offset", "<u8"), ("length", "<u8")])
 
 
 # Signs that end a word; after a letter or digit they are a piece of their own to the tokenizer.
-WORD_END = re.compile(r"(?<=[^\W_])([.,!?;:%$&*#|]+)(?=[ \n]|$)")
+END_SIGNS = ".,!?;:%$&*#|"
 
 
 class WordEncoder:
@@ -51,21 +50,32 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text (null counts as empty), without special tokens."""
-        split = [WORD_END.sub(r" \1", t or "").replace("\n", " ").split(" ") for t in texts]
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        new = list({w for words in split for w in words}.difference(self.known))
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            words = new[start:start + WORDS_AT_ONCE]
+        self._learn({w for words in split for w in words}.difference(self.known))
+        for words in split:
+            yield b"".join(map(self.known.__getitem__, words))
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode ``new`` words; the signs at the end of a word are encoded apart from it."""
+        ended = {}
+        for word in new:
+            stem = word.rstrip(END_SIGNS)
+            if len(stem) < len(word) and stem[-1:].lower()[-1:].isalnum():
+                ended[word] = stem, word[len(stem):]
+        whole = list(new.difference(ended).union(*ended.values()).difference(self.known))
+        for start in range(0, len(whole), WORDS_AT_ONCE):
+            words = whole[start:start + WORDS_AT_ONCE]
             for word, found in zip(words, self.tokenizer.encode_batch_fast(
                     words, add_special_tokens=False), strict=True):
-                self.known[word] = found.ids
-        for words in split:
-            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32)
+                self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        for word, (stem, signs) in ended.items():
+            self.known[word] = self.known[stem] + self.known[signs]
 
 
 def mix(keys: np.ndarray, level: int) -> np.ndarray:
@@ -105,9 +115,10 @@ def fingerprint(keys: np.ndarray) -> np.ndarray:
     return (mix(keys, 1 << 20) >> np.uint64(32)).astype(np.uint32)
 
 
-def pack_block(part: int, block: int, before: int, keys: list[int | None], ids: list[np.ndarray]) -> dict:
-    """One block row. Of repeated keys, the first is indexed; null keys are stored, not indexed."""
-    length = np.array([len(i) for i in ids], np.int64)
+def pack_block(part: int, block: int, before: int, keys: list[int | None],
+               ids: list[bytes]) -> dict:
+    """One block row of the ids of each key. Of repeated keys, the first is indexed; null keys are stored, not indexed."""
+    length = np.array([len(i) // 4 for i in ids], np.int64)
     offset = np.cumsum(length) - length
     known = np.array([n for n, k in enumerate(keys) if k is not None], np.int64)
     distinct, first = np.unique(np.array([keys[n] for n in known], np.int64), return_index=True)
@@ -122,7 +133,7 @@ def pack_block(part: int, block: int, before: int, keys: list[int | None], ids:
             "keys": np.array([keys[n] for n in known], "<i8").tobytes(),
             "levels": np.packbits(bits).tobytes(), "level_sizes": sizes,
             "entries": entries.tobytes(),
-            "payload": np.concatenate(ids).astype("<u4").tobytes()}
+            "payload": b"".join(ids)}
 
 
 def look_up(block: dict, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,8 +154,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, key:
                       text: str = "text") -> None:
     """Encode every whole text, end it with ``END_ID``, and write blocks in ascending key order.
 
-    ``tokenizer_json`` describes a tokenizer that drops white space. ``key`` is an integer column; null keys come first. A null text counts as empty, so it has the
-    end id alone. An empty table gives an empty set of files. ``path`` must not exist yet.
+    ``tokenizer_json`` describes a tokenizer that drops white space. ``key`` is an integer column;
+    null keys come first. A null text counts as empty, so it has the end id alone. An empty table
+    gives an empty set of files. ``path`` must not exist yet.
     Texts are sorted by range, then encoded and packed by the task that has them, once.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -152,7 +164,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, key:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(shared.value)
         keys, ids, held, before, block, part = [], [], 0, 0, 0, 0
-        schema = pa.schema(list(BLOCK_FIELDS.items()))
+        schema, end = pa.schema(list(BLOCK_FIELDS.items())), struct.pack("<I", END_ID)
         for batch in batches:
             part = batch.column(2)[0].as_py() if len(batch) else part
             for start in range(0, len(batch), ENCODED_AT_ONCE):
@@ -160,8 +172,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, key:
                 encoded = encoder.encode(rows.column(1).to_pylist())
                 for k, found in zip(rows.column(0).to_pylist(), encoded, strict=True):
                     keys.append(k)
-                    ids.append(np.append(found, np.uint32(END_ID)))
-                    held += len(ids[-1])
+                    ids.append(found + end)
+                    held += len(ids[-1]) // 4
                 if held >= BLOCK_IDS:
                     yield pa.RecordBatch.from_pylist([pack_block(part, block, before, keys, ids)], schema)
                     keys, ids, held, before, block = [], [], 0, before + held, block + 1
