@@ -87,8 +87,11 @@ TEXTS = [
      r"free and unencumbered software released into the public domain", 0.95),
     ("public-domain", "public domain", r"(?:dedicated to|placed in|in) the public domain", 0.7),
 ]
+# Keywords such as "mit" also stand inside other words. Most rules need this stem as well: all that
+# name it outside an optional group.
+STEM = "licen"
+OPTIONAL = re.compile(r"\(\?:[^()]*\)\?")
 WORD = re.compile(WORD_PATTERN)
-LOWER = str.maketrans({c: c + 32 for c in range(65, 91)})
 
 
 @dataclass(frozen=True)
@@ -96,6 +99,7 @@ class Rule:
     priority: int
     label: str
     keyword: str
+    needs_stem: bool
     pattern: re.Pattern
     confidence: float
 
@@ -105,22 +109,23 @@ def ordered_rules() -> tuple[Rule, ...]:
     listed = [(label, keyword, text, sure) for label, keyword, text, sure in TEXTS]
     listed += [(label, keyword, statement.format(name=name, version=VERSION), sure)
                for statement, sure in STATEMENTS for label, keyword, name in NAMES]
-    return tuple(Rule(i, label, keyword, re.compile(
+    return tuple(Rule(i, label, keyword, STEM in OPTIONAL.sub("", pattern), re.compile(
         r"(?<!\w)" + pattern.replace(" ", r"\s+") + r"(?!\w)"), sure)
         for i, (label, keyword, pattern, sure) in enumerate(listed))
 
 
 RULES = ordered_rules()
 KEYWORDS = sorted({r.keyword for r in RULES})
-ANY_KEYWORD = re.compile("|".join(map(re.escape, KEYWORDS)))
 
 
 def detect(lowered: str) -> list[tuple[int, int, str, float]]:
     """Accepted detections (start, end, label, confidence) in a lower-cased text."""
-    if not ANY_KEYWORD.search(lowered):
-        return []
     present = {k for k in KEYWORDS if k in lowered}
-    found = [(r.priority, m.start(), m.end(), r) for r in RULES if r.keyword in present
+    if not present:
+        return []
+    licensed = STEM in lowered
+    found = [(r.priority, m.start(), m.end(), r) for r in RULES
+             if r.keyword in present and (licensed or not r.needs_stem)
              for m in r.pattern.finditer(lowered)]
     accepted: list[tuple[int, int, str, float]] = []
     for _, start, end, rule in sorted(found, key=lambda f: (f[0], f[1] - f[2], f[1])):
@@ -144,7 +149,8 @@ def phrase_places(words: list[str]) -> list[tuple[int, str]]:
 
 def scan_text(text: str | None) -> dict:
     """Word count, base phrases and detections of one text."""
-    lowered = (text or "").translate(LOWER)
+    # Lower-casing bytes changes A-Z alone.
+    lowered = (text or "").encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
     words = WORD.findall(lowered)
     places = phrase_places(words)
     found = detect(lowered)
