@@ -14,6 +14,7 @@ leaves nothing behind.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
 
@@ -25,11 +26,11 @@ from pyspark.sql import functions as F
 
 END_ID = 1
 # Ids per block, unless one document has more; documents and distinct words encoded at once.
-BLOCK_IDS = 1 << 19
-ENCODED_AT_ONCE = 500
-WORDS_AT_ONCE = 5_000
+BLOCK_IDS = 1 << 18
+ENCODED_AT_ONCE = 250
+WORDS_AT_ONCE = 1_000
 # Distinct words whose ids a task remembers.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 200_000
 MIX = [np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)]
 
 BLOCK_FIELDS = {"part": pa.int32(), "block": pa.int32(), "ids_before": pa.int64(),
@@ -48,8 +49,13 @@ class WordEncoder:
     """Encodes texts by their distinct words, for tokenizers that drop white space between words."""
 
     def __init__(self, tokenizer_json: str):
+        # A task has one core, so the library's own threads would only get in each other's way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
@@ -68,15 +74,32 @@ class WordEncoder:
             stem = word.rstrip(END_SIGNS)
             if len(stem) < len(word) and stem[-1:].lower()[-1:].isalnum():
                 ended[word] = stem, word[len(stem):]
-        whole = list(new.difference(ended).union(*ended.values()).difference(self.known))
-        for start in range(0, len(whole), WORDS_AT_ONCE):
-            words = whole[start:start + WORDS_AT_ONCE]
-            for word, found in zip(words, self.tokenizer.encode_batch_fast(
-                    words, add_special_tokens=False), strict=True):
-                self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        whole = new.difference(ended).union(*ended.values()).difference(self.known)
+        letters = [w for w in whole if w.isalpha()]
+        for start in range(0, len(letters), WORDS_AT_ONCE):
+            self._learn_letters(letters[start:start + WORDS_AT_ONCE])
+        for word in whole.difference(self.known):
+            self.known[word] = self._ids(word).tobytes()
         for word, (stem, signs) in ended.items():
             self.known[word] = self.known[stem] + self.known[signs]
 
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters as one text, and cut its ids after those that end a word.
+
+        Every word has at least one such id. If there are more, because a letter in lower case is
+        not a letter alone, nothing is learnt here.
+        """
+        ids = self._ids(" ".join(words))
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) == len(words):
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(words, ends.tolist(), strict=True):
+                self.known[word] = packed[start:end]
+                start = end
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
 
 def mix(keys: np.ndarray, level: int) -> np.ndarray:
     """A 64-bit hash of each key, different for every level."""
@@ -200,7 +223,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.to_pylist():
+            for row in range(len(batch)):
+                block = batch.slice(row, 1).to_pylist()[0]
                 keys = np.frombuffer(block["keys"], "<i8")
                 offset, length = look_up(block, keys)
                 ids = [block["payload"][4 * a:4 * (a + n)] for a, n in zip(offset, length, strict=True)]
