@@ -124,3 +124,15 @@ def test_searches_reuse_a_stored_index_with_the_same_results(spark, medium_dir):
     assert plans.stored_index(spark, medium_dir, "cosine") is not None
     reused = plans.cosine_lsh_search(spark, medium_dir)
     assert fresh.exceptAll(reused).count() == 0 and reused.exceptAll(fresh).count() == 0
+
+
+def test_search_takes_the_band_shape_per_distance(spark, small_dir):
+    got = plans.lsh_search_with_shape(spark, small_dir, {"cosine": 24})
+    shapes = {(r.metric, r.bands, r.band_size) for r in
+              got.select("metric", "bands", "band_size").distinct().collect()}
+    assert shapes == {("jaccard", 40, 3), ("hamming", 15, 8), ("cosine", 24, 5), ("euclidean", 40, 3)}
+    same = got.where("metric = 'cosine'").select("query_id", "rank", "id", "distance")
+    plain = plans.cosine_lsh_search(spark, small_dir)
+    assert same.exceptAll(plain).count() == 0 and plain.exceptAll(same).count() == 0
+    with pytest.raises(ValueError):
+        plans.lsh_search_with_shape(spark, small_dir, {"jaccard": 7})

@@ -9,6 +9,7 @@ exactly the same hash draw.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -256,6 +257,27 @@ def invalid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BAND_SHAPES = ((40, 3), (24, 5), (15, 8))
+# Number of bands per distance: more where 24 bands miss neighbours, fewer where they score most of
+# the corpus.
+CHOSEN_BANDS = {"jaccard": 40, "hamming": 15, "cosine": 15, "euclidean": 40}
+
+
+def lsh_search_with_shape(spark: SparkSession, data_dir: str,
+                          bands: dict[str, int] | None = None) -> DataFrame:
+    """Hashed search under each distance, with 120 hash values cut into ``bands[distance]`` bands.
+
+    Distances that ``bands`` leaves out use ``CHOSEN_BANDS``. A number of bands that does not divide
+    the hash values evenly is refused with a ``ValueError``.
+    """
+    parts = []
+    for name, count in (CHOSEN_BANDS | (bands or {})).items():
+        dim = SV.BIT_DIM if name in BIT_FAMILIES else SV.FEATURE_DIM
+        fam = H.make_family(name, dim, bands=count)
+        found = H.lsh_search(fam, corpus_for(spark, data_dir, name),
+                             queries_for(spark, data_dir, name))
+        parts.append(found.select(F.lit(name).alias("metric"), "query_id", "rank", "id", "distance",
+                                  F.lit(fam.bands).alias("bands"), F.lit(fam.rows).alias("band_size")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def lsh_band_shape_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
