@@ -313,3 +313,11 @@ def test_catalogue_lists_every_job_and_the_runner_writes_results(spark, small_di
     out = str(tmp_path / "aging")
     assert main(["aging_cities", small_dir, out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_runner_passes_job_parameters(spark, small_dir, tmp_path):
+    from veriyol.__main__ import main
+
+    out = str(tmp_path / "migrants")
+    assert main(["place_migrants", small_dir, out, "--params", '{"city": "NO SUCH CITY"}']) == 0
+    assert spark.read.parquet(out).count() == 0

@@ -105,11 +105,12 @@ def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.cohort_filter(_register(spark, data_dir), gender="E", min_age=18, age_below=60)
 
 
-def place_migrants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrivals to and departures from the central district of the largest city."""
+def place_migrants(spark: SparkSession, data_dir: str, city: str | None = None,
+                   district: str = "MERKEZ") -> DataFrame:
+    """Arrivals to and departures from one district, by default the central one of ``city``, which
+    is the largest city unless given."""
     reg = _register(spark, data_dir)
-    city = P.most_populous_city(reg)
-    return P.place_migrants(reg, city, "MERKEZ")
+    return P.place_migrants(reg, city or P.most_populous_city(reg), district)
 
 
 def largest_city_residents(spark: SparkSession, data_dir: str) -> DataFrame:
