@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
@@ -26,7 +27,8 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, datetime.date):
+        v = pd.Timestamp(v)
         return v.tz_localize(None) if v.tzinfo else v
     try:
         if pd.isna(v):

@@ -5,7 +5,10 @@ import pytest
 import numpy as np
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from oracle import duckdb_frame
+from veriyol.operators.association import associations, chi_square_tail
 from veriyol.plans import models as plans
 
 DISTINCT_REGISTER = "SELECT DISTINCT * FROM citizens"
@@ -117,3 +120,50 @@ def test_matches_expected_sql(spark, medium_dir, job):
 
     assert_same_rows(getattr(plans, job)(spark, medium_dir), getattr(models_sql, job.upper()),
                      medium_dir, rel=1e-7)
+
+
+def test_gender_completion_matches_closed_form(spark, small_dir):
+    """Names that the register lacks, and null, leave the prior alone to decide."""
+    got = plans.gender_completion(spark, small_dir).toPandas()
+    reg = duckdb_frame("SELECT upper(trim(gender)) AS gender, first FROM (" + DISTINCT_REGISTER +
+                       ") WHERE upper(trim(gender)) IN ('E', 'K')", small_dir)
+    rows = reg.astype(object).where(reg.notna(), None)
+    rows["split"] = "train"
+    known = _naive_bayes(rows, "gender", ["first"]).drop_duplicates("first").set_index("first")
+    share = (rows.gender.value_counts() + 1) / (len(rows) + 2)
+    for r in got.itertuples():
+        if isinstance(r.first, str) and r.first in known.index:
+            want = known.pred[r.first], known.prob[r.first]
+        else:
+            want = share.idxmax(), share.max()
+        assert r.predicted_gender == want[0] and math.isclose(r.probability, want[1], rel_tol=1e-7)
+        assert r.completed_gender == (r.gender if isinstance(r.gender, str) else r.predicted_gender)
+
+
+def test_feature_label_association_matches_a_full_table(spark, small_dir):
+    got = plans.feature_label_association(spark, small_dir).toPandas().set_index(["label", "feature"])
+    assert len(got) == 18
+    reg = duckdb_frame(DISTINCT_REGISTER, small_dir)
+    for feature in ("first", "birth_city"):
+        observed = pd.crosstab(reg[feature], reg["address_city"]).to_numpy()
+        expected = np.outer(observed.sum(1), observed.sum(0)) / observed.sum()
+        row = got.loc[("address_city", feature)]
+        assert math.isclose(row.statistic, ((observed - expected) ** 2 / expected).sum(), rel_tol=1e-9)
+        assert row.dof == (observed.shape[0] - 1) * (observed.shape[1] - 1)
+
+
+def test_chi_square_tail_has_the_known_values():
+    assert math.isclose(chi_square_tail(3.841458820694124, 1), 0.05, rel_tol=1e-9)
+    assert math.isclose(chi_square_tail(18.307038053275146, 10), 0.05, rel_tol=1e-9)
+    for x in (0.5, 3.0, 40.0):
+        assert math.isclose(chi_square_tail(x, 2), math.exp(-x / 2), rel_tol=1e-9)
+    # Far from few degrees of freedom the variable is nearly normal.
+    assert abs(chi_square_tail(1e8, 100_000_000) - 0.5) < 1e-4
+    assert chi_square_tail(0.0, 0) is None and chi_square_tail(0.0, 3) == 1.0
+
+
+def test_association_with_a_constant_or_missing_feature(spark):
+    rows = spark.createDataFrame([("a", "x", None), ("b", "x", None)], "y string, same string, none string")
+    got = {r.feature: r for r in associations(rows, {"y": F.col("y")}, ["same", "none"]).collect()}
+    assert (got["same"].n, got["same"].feature_values, got["same"].dof, got["same"].statistic) == (2, 1, 0, 0)
+    assert got["none"].n == 0 and got["none"].p_value is None and got["none"].cramers_v is None

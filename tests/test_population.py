@@ -13,6 +13,7 @@ JOBS = [
     "top_surnames_per_city", "surname_ranking_by_gender", "eldest_person", "name_characters",
     "top_name_characters", "most_populous_streets", "top_elderly_share_cities",
     "sex_ratio_extremes", "city_flows_by_cohort",
+    "migration_by_place",
 ]
 
 
@@ -20,3 +21,9 @@ JOBS = [
 def test_matches_expected_sql(spark, medium_dir, job):
     assert_same_rows(getattr(plans, job)(spark, medium_dir), getattr(sql, job.upper()),
                      medium_dir)
+
+
+def test_migration_of_one_place_is_its_row_among_all(spark, small_dir):
+    every = plans.migration_by_place(spark, small_dir)
+    place = every.orderBy("residents", ascending=False).first()
+    assert plans.migration_by_place(spark, small_dir, place.city, place.district).collect() == [place]

@@ -1,6 +1,9 @@
+import numpy as np
+import pandas as pd
 import pytest
 
 from oracle import assert_same_rows, duckdb_frame
+from veriyol.operators.near_duplicates import near_duplicates
 from veriyol.plans import search as plans
 from veriyol.plans import search_sql as sql
 from veriyol.plans.search_sql import VECTOR_INPUTS
@@ -57,16 +60,37 @@ def test_append_in_batches_equals_single_build(spark, medium_dir):
     assert again.count() == appended.count()
 
 
-def test_recall_laws(spark, medium_dir):
+def test_recall_is_that_of_the_search_against_brute_force(spark, medium_dir):
     df = plans.lsh_recall_evaluation(spark, medium_dir).toPandas()
-    assert ((df.recall >= 0) & (df.recall <= 1)).all()
-    assert (df.candidates <= df.corpus_size).all()
     assert set(df.metric) == {"jaccard", "hamming", "cosine", "euclidean"}
+    assert (df.candidates <= df.corpus_size).all()
+    exact = duckdb_frame(VECTOR_INPUTS + "SELECT metric, query_id, id FROM r WHERE rank <= k", medium_dir)
+    for metric, rows in df.groupby("metric"):
+        found = getattr(plans, f"{metric}_lsh_search")(spark, medium_dir).toPandas()
+        nearest = exact[exact.metric == metric]
+        hits = nearest.merge(found, on=["query_id", "id"]).groupby("query_id").size()
+        want = hits.reindex(rows.query_id, fill_value=0) / nearest.groupby("query_id").size().reindex(
+            rows.query_id)
+        assert np.allclose(rows.recall, want.fillna(1.0))
+
+
+@pytest.mark.parametrize("metric", ["hamming", "cosine"])
+def test_exact_search_does_not_depend_on_blocks(spark, small_dir, metric):
+    corpus = plans.corpus_for(spark, small_dir, metric)
+    queries = plans.queries_for(spark, small_dir, metric)
+    whole = plans.H.exact_search(metric, corpus.coalesce(1), queries.coalesce(1)).toPandas()
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+        blocks = plans.H.exact_search(metric, corpus.repartition(3), queries.repartition(2)).toPandas()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    order = ["query_id", "rank"]
+    pd.testing.assert_frame_equal(whole.sort_values(order).reset_index(drop=True),
+                                  blocks.sort_values(order).reset_index(drop=True))
 
 
 def test_neighborhood_projection_uses_principal_axes(spark, medium_dir):
-    import numpy as np
-
     got = plans.neighborhood_projection(spark, medium_dir).toPandas()
     bits = duckdb_frame(VECTOR_INPUTS + "SELECT id, bits FROM bc", medium_dir)
     x = np.stack(bits.bits.to_numpy()).astype(float)
@@ -95,9 +119,32 @@ def test_near_duplicates_are_within_threshold(spark, medium_dir):
     assert set(copies.id) <= set(got.image_id)
 
 
+@pytest.mark.parametrize("partitions, block_rows", [(3, 10_000), (8, 300)])
+def test_near_duplicates_in_a_dense_cluster(spark, partitions, block_rows):
+    """2,000 made-up images around one vector, a third of them copies: each has its nearest."""
+    rng = np.random.default_rng(3)
+    x = 1 + 0.001 * rng.standard_normal((2000, 8))
+    x[::3] = x[0]
+    corpus = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)],
+                                   "id long, vector array<double>").repartition(partitions)
+    family = plans.H.make_family("cosine", 8, n_hashes=12, bands=12)
+    got = near_duplicates(corpus, family, 0.001, block_rows).toPandas().sort_values("image_id")
+    assert list(got.image_id) == list(range(2000))
+    norms = np.sqrt((x * x).sum(axis=1))
+    distance = 1 - x @ x.T / np.outer(norms, norms)
+    np.fill_diagonal(distance, np.inf)
+    assert np.allclose(got.distance, distance.min(axis=1), atol=1e-12)
+    assert np.allclose(distance[got.image_id, got.nearest_id], distance.min(axis=1), atol=1e-12)
+    assert set(got.nearest_id[got.image_id % 3 == 0]) == {0, 3}
+
+
 def test_custom_family_search_ranks_by_its_distance(spark, medium_dir):
     got = plans.custom_family_search(spark, medium_dir).toPandas()
-    assert len(got) > 0
+    vectors = duckdb_frame(VECTOR_INPUTS + "SELECT id, vec AS item FROM fc", medium_dir)
+    asked = duckdb_frame(VECTOR_INPUTS + "SELECT query_id, vec AS request FROM fq", medium_dir)
+    pairs = got.merge(vectors, on="id").merge(asked, on="query_id")
+    assert len(got) > 0 and len(pairs) == len(got)
+    assert np.allclose(pairs.distance, [np.abs(a - b).sum() for a, b in zip(pairs.item, pairs.request)])
     for _, grp in got.groupby("query_id"):
         grp = grp.sort_values("rank")
         assert list(grp.sort_values(["distance", "id"]).id) == list(grp.id)

@@ -12,16 +12,13 @@ values of at least one band agree. Families:
 
 Plan shape. Hash parameters are a few kilobytes, drawn on the driver from the seed and shipped
 inside the signing function. Signing runs over Arrow batches with NumPy (one small matrix
-product per batch). The index is a narrow table (family, id, band, bucket). A search joins the
-query bands to the index on (band, bucket): the query side is broadcast after its size is
-checked, so the index is scanned in place and never shuffled; above the bound the join stays a
-shuffle join and adaptive execution splits the partition of a hot bucket. Candidates are
-de-duplicated per (query, item) before any vector is fetched, so each pair is scored once, and
-only the ``k`` best per query survive a window group limit that trims each task's rows before the
-final exchange.
-
-Exact search scans the corpus once with the queries broadcast, keeps each query's ``k`` best
-inside every task, and merges those partial lists; it never materialises all pairs.
+product per batch). An index keeps value and signature of an item in one row. A search joins the
+requests' bands to those of the items; small requests are broadcast, so the index is scanned in
+place. A pair is scored once, at the first band that it shares, in the same stage, and only the ``k``
+best per query survive a window group limit that trims each task's rows before the only exchange.
+
+Exact search compares blocks of requests with blocks of the corpus, keeps each query's ``k`` best of
+every block, and merges those partial lists; it never materialises all pairs.
 """
 
 from __future__ import annotations
@@ -32,18 +29,16 @@ from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veriyol.functions import vectors as V
-from veriyol.operators.common import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS,
-                                     join_bounded, top_k_per_group)
+from veriyol.operators.common import top_k_per_group
+from veriyol.session import materialize
 
 FAMILIES = ("jaccard", "hamming", "cosine", "euclidean")
 DEFAULT_SEED = 20240101
-# Largest number of requests broadcast at once to the tasks of an exact search.
-MAX_BROADCAST_QUERIES = 20_000
 
 
 @dataclass(frozen=True)
@@ -141,7 +136,8 @@ def signature_column(col: str | Column, sign: Callable[[np.ndarray], np.ndarray]
         x = np.stack([np.asarray(v, dtype=dtype) for v in values])
         return pd.Series(list(sign(x)))
 
-    return _sig(F.col(col) if isinstance(col, str) else col)
+    # Marked nondeterministic so that filters on the signature never make Spark compute it twice.
+    return _sig.asNondeterministic()(F.col(col) if isinstance(col, str) else col)
 
 
 def band_column(sig: str | Column, bands: int, rows: int) -> Column:
@@ -163,12 +159,18 @@ def indexable(family: HashFamily, df: DataFrame, value_col: str) -> DataFrame:
     return df
 
 
-def sign_items(family: HashFamily, df: DataFrame, key: str, value_col: str,
-               sign: Callable | None = None) -> DataFrame:
+def _signed(family: HashFamily, df: DataFrame, keep: list[str], sign_col: str,
+            sign: Callable | None) -> DataFrame:
+    """The columns ``keep`` and the ``signature`` of every row that the family can hash."""
     dtype = np.int64 if family.name in ("jaccard", "hamming") else np.float64
     fn = sign or signer(family)
-    return indexable(family, df, value_col).select(
-        key, signature_column(value_col, fn, dtype).alias("signature"))
+    return indexable(family, df, sign_col).select(
+        *keep, signature_column(sign_col, fn, dtype).alias("signature"))
+
+
+def sign_items(family: HashFamily, df: DataFrame, key: str, value_col: str,
+               sign: Callable | None = None) -> DataFrame:
+    return _signed(family, df, [key], value_col, sign)
 
 
 def build_index(family: HashFamily, corpus: DataFrame, value_col: str, key: str = "id",
@@ -179,44 +181,21 @@ def build_index(family: HashFamily, corpus: DataFrame, value_col: str, key: str
         F.lit(family.name).alias("family"), F.col(key).alias("id"), "band", "bucket")
 
 
-def query_bands(family: HashFamily, queries: DataFrame, value_col: str,
-                sign: Callable | None = None) -> DataFrame:
-    signed = sign_items(family, queries, "query_id", value_col, sign)
-    return banded(signed, "query_id", "signature", family.bands, family.rows)
-
-
-def candidates(index: DataFrame, qbands: DataFrame, broadcast: bool | None = None) -> DataFrame:
-    """Distinct (query_id, id) pairs sharing at least one whole band, with the bands hit.
-
-    ``broadcast`` says whether the query bands are small enough to broadcast; when it is not
-    given, they are measured first."""
-    items = index.select("id", "band", "bucket")
-    if broadcast is None:
-        hits = join_bounded(items, qbands, ["band", "bucket"], "inner")
-    elif broadcast:
-        hits = items.join(F.broadcast(qbands), ["band", "bucket"])
-    else:
-        hits = items.join(qbands, ["band", "bucket"])
-    return hits.groupBy("query_id", "id").agg(F.count(F.lit(1)).alias("band_hits"))
+def item_table(family: HashFamily, corpus: DataFrame, value_col: str, sign_col: str,
+               sign: Callable | None = None) -> DataFrame:
+    """(id, value, signature) for every indexable corpus row: the stored form of an index."""
+    return _signed(family, corpus.withColumn("value", F.col(value_col)), ["id", "value"], sign_col, sign)
 
 
-@dataclass(frozen=True)
-class QueryStats:
-    rows: int
-    bytes: int
-    max_k: int
+def index_rows(family: HashFamily, items: DataFrame) -> DataFrame:
+    """(family, id, band, bucket), one row for every band of every item of an ``item_table``."""
+    return banded(items, "id", "signature", family.bands, family.rows).select(
+        F.lit(family.name).alias("family"), "id", "band", "bucket")
 
-    def broadcastable(self, bands: int = 1) -> bool:
-        return (self.rows * bands <= DEFAULT_BROADCAST_ROWS
-                and self.bytes * bands <= DEFAULT_BROADCAST_BYTES)
 
-
-def query_stats(queries: DataFrame, value_col: str) -> QueryStats:
-    """Rows, approximate bytes of the value column, and the largest k, in one small job."""
-    row = queries.agg(F.count(F.lit(1)).alias("n"),
-                      F.sum(F.length(F.to_json(F.struct(F.col(value_col))))).alias("b"),
-                      F.max("k").alias("k")).first()
-    return QueryStats(int(row["n"]), int(row["b"] or 0), int(row["k"] or 0))
+def _band_keys(rows: int, bands: int) -> Column:
+    """One hash for every band of ``signature``, different for equal values in different bands."""
+    return F.transform(band_column("signature", bands, rows), lambda bucket, band: F.xxhash64(band, bucket))
 
 
 def rank_results(scored: DataFrame, max_k: int) -> DataFrame:
@@ -248,40 +227,46 @@ def distance_for(family_name: str) -> tuple[str, DistanceFn]:
     raise ValueError(family_name)
 
 
-def score_candidates(cands: DataFrame, corpus: DataFrame, queries: DataFrame, value_col: str,
-                     distance: DistanceFn, broadcast: bool | None = None) -> DataFrame:
-    """Exact distance of every candidate pair. Corpus values are fetched once per distinct pair;
-    query values come from a size-checked broadcast.
+def scored_candidates(items: DataFrame, requests: DataFrame, bands: int, rows: int,
+                      distance: DistanceFn) -> DataFrame:
+    """(query_id, k, id, distance, band_hits) for every item that shares a whole band with a request.
 
-    For the cosine distance each vector's norm is computed once per row instead of once per
-    pair; the distance is the same expression, 1 − x·y / (|x||y|), on the same numbers."""
+    ``items`` is an ``item_table``; ``requests`` has the same columns with ``query_id`` and ``k`` in
+    place of ``id``. A pair that shares several bands is kept at the first of them only, so no shuffle
+    is needed to remove repeats, and the distance is computed where the item lies. The requests are
+    stored first, so that Spark knows their size and broadcasts them if they are small.
+    """
+    keys = _band_keys(rows, bands)
     cosine = distance is V.cosine_distance
-    item_cols = [F.col(value_col).alias("_item")]
-    query_cols = [F.col(value_col).alias("_query")]
-    if cosine:
-        item_cols.append(V.norm(value_col).alias("_item_norm"))
-        query_cols.append(V.norm(value_col).alias("_query_norm"))
-    items = cands.join(corpus.select("id", *item_cols), "id")
-    q = queries.select("query_id", "k", *query_cols)
-    if broadcast is None:
-        both = join_bounded(items, q, "query_id", "inner", MAX_BROADCAST_QUERIES)
-    elif broadcast:
-        both = items.join(F.broadcast(q), "query_id")
-    else:
-        both = items.join(q, "query_id")
-    if cosine:
-        d = V.cosine_distance_from_norms("_query", "_item", "_query_norm", "_item_norm")
-    else:
-        d = distance(F.col("_query"), F.col("_item"))
-    return both.select("query_id", "id", "k", "band_hits", d.alias("distance"))
+    norm = V.norm("value") if cosine else F.lit(None)
+    asked = materialize(requests.select("query_id", "k", F.col("value").alias("q_value"),
+                                        norm.alias("q_norm"), keys.alias("q_keys")))
+    asked = asked.withColumn("band_key", F.explode("q_keys"))
+    placed = (items.select("id", "value", norm.alias("norm"), keys.alias("keys"))
+              .withColumn("band_key", F.explode("keys")))
+    pairs = (placed.join(asked, "band_key")
+             .withColumn("shared", F.array_intersect("keys", "q_keys"))
+             .where(F.col("shared")[0] == F.col("band_key")))
+    d = (V.cosine_distance_from_norms("q_value", "value", "q_norm", "norm") if cosine
+         else distance(F.col("q_value"), F.col("value")))
+    return pairs.select("query_id", "k", "id", d.alias("distance"),
+                        F.size("shared").cast("long").alias("band_hits"))
+
+
+def request_table(family: HashFamily, queries: DataFrame, value_col: str, sign_col: str,
+                  sign: Callable | None = None) -> DataFrame:
+    """(query_id, k, value, signature) for every request that the family can hash."""
+    return _signed(family, queries.withColumn("value", F.col(value_col)), ["query_id", "k", "value"],
+                   sign_col, sign)
 
 
 def lsh_search(family: HashFamily, corpus: DataFrame, queries: DataFrame,
-               index: DataFrame | None = None, sign: Callable | None = None,
+               items: DataFrame | None = None, sign: Callable | None = None,
                distance: DistanceFn | None = None, value_col: str | None = None,
                sign_col: str | None = None) -> DataFrame:
     """(query_id, rank, id, distance, band_hits): each query's ``k`` nearest candidates.
 
+    ``items`` is a stored ``item_table`` of the corpus; without it the corpus is signed here.
     ``sign_col`` is the column the family hashes (the 0/1 array for binary families) and
     ``value_col`` the one the distance reads (the packed mask for binary families).
     """
@@ -289,20 +274,20 @@ def lsh_search(family: HashFamily, corpus: DataFrame, queries: DataFrame,
                                        else (value_col, distance))
     value_col = value_col or default_value
     distance = distance or default_distance
-    sign_col = sign_col or ("bits" if family.name in ("jaccard", "hamming") else value_col)
-    if index is None:
-        index = build_index(family, corpus, sign_col, sign=sign)
-    else:
-        index = index.where(F.col("family") == family.name)
-    stats = query_stats(queries, value_col)
-    qb = query_bands(family, queries, sign_col, sign)
-    cands = candidates(index, qb, stats.broadcastable(family.bands))
-    scored = score_candidates(cands, corpus, queries, value_col, distance,
-                              stats.broadcastable())
-    return rank_results(scored, stats.max_k).select(
+    sign_col = sign_col or sign_column(family.name, value_col)
+    if items is None:
+        items = item_table(family, corpus, value_col, sign_col, sign)
+    requests = request_table(family, queries, value_col, sign_col, sign)
+    scored = scored_candidates(items, requests, family.bands, family.rows, distance)
+    return rank_results(scored, max_k(queries)).select(
         "query_id", "rank", "id", "distance", "band_hits")
 
 
+def sign_column(family_name: str, value_col: str = "vector") -> str:
+    """The column that a family hashes."""
+    return "bits" if family_name in ("jaccard", "hamming") else value_col
+
+
 # Exact search -------------------------------------------------------------------------------
 
 def _np_distances(metric: str, items: np.ndarray, q) -> np.ndarray:
@@ -323,78 +308,63 @@ def _np_distances(metric: str, items: np.ndarray, q) -> np.ndarray:
     raise ValueError(metric)
 
 
-def _local_top_k(metric: str, value_col: str, qids, qvals, qks):
-    schema_cols = ["query_id", "id", "distance"]
+def _pack(key: str, value_col: str, extra: list[str]):
+    """Turns every Arrow batch of rows into one row of whole columns."""
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                value = (pdf[value_col].to_numpy(np.int64) if value_col == "packed" else
+                         np.stack(pdf[value_col].to_numpy()).astype(np.float64))
+                yield pd.DataFrame({key: [pdf[key].to_numpy(np.int64).tobytes()],
+                                    **{c: [pdf[c].to_numpy(np.int64).tobytes()] for c in extra},
+                                    f"{key}_value": [value.tobytes()]})
+    return run
+
+
+def _nearest_of_blocks(metric: str, value_col: str):
+    """The ``k`` nearest items of a block to each request of a block."""
+    def values(raw: bytes, n: int) -> np.ndarray:
+        return (np.frombuffer(raw, np.int64) if value_col == "packed"
+                else np.frombuffer(raw, np.float64).reshape(n, -1))
 
     def run(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            ids = pdf["id"].to_numpy()
-            if value_col == "packed":
-                items = pdf["packed"].to_numpy().astype(np.int64)
-            else:
-                items = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[value_col]])
-            out = []
-            for qid, qv, k in zip(qids, qvals, qks):
-                d = _np_distances(metric, items, qv)
-                if len(d) > k:
-                    kth = np.partition(d, k - 1)[k - 1]
-                    sel = np.nonzero(d <= kth)[0]
-                else:
-                    sel = np.arange(len(d))
-                order = sel[np.lexsort((ids[sel], d[sel]))][:k]
-                out.append(pd.DataFrame({"query_id": qid, "id": ids[order],
-                                         "distance": d[order]}))
-            if out:
-                yield pd.concat(out, ignore_index=True)[schema_cols]
+            for row in pdf.itertuples(index=False):
+                ids, requests = np.frombuffer(row.id, np.int64), np.frombuffer(row.query_id, np.int64)
+                items = values(row.id_value, len(ids))
+                found = []
+                for q, k, value in zip(requests, np.frombuffer(row.k, np.int64),
+                                       values(row.query_id_value, len(requests))):
+                    d = _np_distances(metric, items, value)
+                    near = (np.flatnonzero(d <= np.partition(d, k - 1)[k - 1]) if 0 < k < len(d)
+                            else np.arange(len(d)))
+                    near = near[np.lexsort((ids[near], d[near]))][:k]
+                    found.append((np.full(len(near), q), np.full(len(near), k), ids[near], d[near]))
+                yield pd.DataFrame(dict(zip(("query_id", "k", "id", "distance"),
+                                            map(np.concatenate, zip(*found)))))
     return run
 
 
 def exact_search(metric: str, corpus: DataFrame, queries: DataFrame) -> DataFrame:
     """(query_id, rank, id, distance): each query's ``k`` nearest corpus items by ``metric``.
 
-    Queries are broadcast in groups of at most ``MAX_BROADCAST_QUERIES``; every group scans the
-    corpus once and keeps, inside each task, only each query's ``k`` best rows.
+    Requests and items are packed into blocks, one row for each Arrow batch, and every block of items
+    meets every block of requests. Each meeting yields the ``k`` best items of a request, and the
+    ranking trims these in their tasks before it shuffles them. The packed requests are stored, so
+    that Spark knows their size and broadcasts them if they are small.
     """
     value_col, _ = distance_for(metric)
     if metric in ("jaccard", "cosine"):
         zero = (F.col("packed") == 0) if value_col == "packed" else V.is_zero_vector("vector")
         corpus = corpus.where(~zero)
         queries = queries.where(~zero)
-    items = corpus.select("id", value_col)
-    requests = queries.select("query_id", "k", value_col)
-    spark = corpus.sparkSession
-    schema = "query_id long, id long, distance double"
-    # Requests are fetched to the driver in groups of at most MAX_BROADCAST_QUERIES; the first
-    # fetch also tells whether more than one group is needed.
-    head = requests.limit(MAX_BROADCAST_QUERIES + 1).toPandas()
-    if len(head) <= MAX_BROADCAST_QUERIES:
-        groups = [head]
-    else:
-        n_groups = -(-requests.count() // MAX_BROADCAST_QUERIES)
-        numbered = requests.withColumn("_group", F.ntile(n_groups).over(
-            Window.orderBy("query_id")))
-        groups = (numbered.where(F.col("_group") == g).drop("_group").toPandas()
-                  for g in range(1, n_groups + 1))
-    results, top = None, 1
-    for local in groups:
-        if local.empty:
-            continue
-        qids = local["query_id"].to_numpy()
-        qks = local["k"].to_numpy().astype(int)
-        top = max(top, int(qks.max()))
-        if value_col == "packed":
-            qvals = local["packed"].to_numpy().astype(np.int64)
-        else:
-            qvals = [np.asarray(v, dtype=np.float64) for v in local[value_col]]
-        part = items.mapInPandas(_local_top_k(metric, value_col, qids, qvals, qks), schema)
-        part = part.join(F.broadcast(spark.createDataFrame(
-            local[["query_id", "k"]].astype({"query_id": "int64", "k": "int32"}))), "query_id")
-        results = part if results is None else results.unionByName(part)
-    if results is None:
-        return spark.createDataFrame([], "query_id long, rank int, id long, distance double")
-    return rank_results(results, top).select("query_id", "rank", "id", "distance")
+    items = corpus.select("id", value_col).mapInPandas(
+        _pack("id", value_col, []), "id binary, id_value binary")
+    requests = materialize(queries.select("query_id", "k", value_col).mapInPandas(
+        _pack("query_id", value_col, ["k"]), "query_id binary, k binary, query_id_value binary"))
+    found = items.crossJoin(requests).mapInPandas(
+        _nearest_of_blocks(metric, value_col), "query_id long, k long, id long, distance double")
+    return rank_results(found, max_k(queries)).select("query_id", "rank", "id", "distance")
 
 
 def save_family(spark: SparkSession, family: HashFamily, path: str) -> None:

@@ -24,10 +24,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from veriyol.operators.common import global_rank, join_bounded
+from veriyol.operators.common import global_rank
 
 SPLITS = (("train", 0.7), ("validation", 0.1), ("test", 0.2))
 # Class tables larger than this are not collected to the driver.
@@ -66,15 +66,13 @@ def hash_split(key: Column, salt: str, splits=SPLITS) -> Column:
 
 @dataclass
 class NaiveBayesModel:
-    label_col: str
     features: list[str]
     classes: list[str]              # class text by class index (most frequent first)
     log_prior: list[float]
     log_denominator: list[float]    # log(m_c + D) per class
-    last_category: dict             # feature -> its last category (sets no indicator)
-    evidence: dict                  # feature -> DataFrame(value, ev array<double>)
+    evidence: dict                  # feature -> DataFrame(value, ev array<double>), without the
+                                    # feature's last category, which sets no indicator
     categories: DataFrame           # (value, n, feature): category counts of every feature
-    n_indicators: int
 
 
 def _indicator(feature: str, last) -> Column:
@@ -124,23 +122,23 @@ def fit_naive_bayes(rows: DataFrame, label_col: str, features: list[str],
     class_idx = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
     evidence = {}
     for f in features:
-        pairs = (train.where(_indicator(f, last_category[f]))
-                 .groupBy(f, label_col).agg(F.count(F.lit(1)).alias("n_cj"))
+        pairs = (rows.where(_indicator(f, last_category[f])).groupBy(f, label_col)
+                 .agg(F.count_if(F.col(split_col) == "train").alias("n_cj"))
                  .withColumn("ci", class_idx[F.col(label_col)]))
         per_value = pairs.groupBy(f).agg(F.map_from_entries(
-            F.collect_list(F.struct("ci", "n_cj"))).alias("m"))
+            F.filter(F.collect_list(F.struct("ci", "n_cj")), lambda e: e.ci.isNotNull())).alias("m"))
         evidence[f] = per_value.select(
             F.col(f).alias("value"),
             F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)),
                         lambda i: F.log1p(F.coalesce(F.col("m")[i], F.lit(0)).cast("double")))
             .alias("ev"))
-    return NaiveBayesModel(label_col, features, classes, log_prior, log_den, last_category,
-                           evidence, categories, n_indicators)
+    return NaiveBayesModel(features, classes, log_prior, log_den, evidence, categories)
 
 
 def score_combinations(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
     """Per distinct feature combination: rounded class scores, the predicted class index (ties
-    to the more frequent class) and its posterior probability."""
+    to the more frequent class) and its posterior probability. A value that the model does not know
+    sets no indicator."""
     combos = rows.select(*model.features).distinct()
     n = len(model.classes)
     scored = combos
@@ -152,9 +150,8 @@ def score_combinations(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
 
     def score(i):
         s = prior[i]
-        for j, f in enumerate(model.features):
-            term = F.coalesce(F.col(f"_ev{j}")[i], F.lit(0.0)) - den[i]
-            s = s + F.when(_indicator(f, model.last_category[f]), term).otherwise(F.lit(0.0))
+        for j in range(len(model.features)):
+            s = s + F.coalesce(F.col(f"_ev{j}")[i] - den[i], F.lit(0.0))
         return F.round(s, SCORE_DECIMALS)
 
     scored = scored.withColumn("scores", F.transform(F.sequence(F.lit(0), F.lit(n - 1)), score))
@@ -172,7 +169,7 @@ def _combo_join(rows: DataFrame, combos: DataFrame, features: list[str]) -> Data
     renamed = combos.select(*[F.col(f).alias(f"_k{i}") for i, f in enumerate(features)],
                             *[c for c in combos.columns if c not in features])
     cond = [F.col(f).eqNullSafe(F.col(f"_k{i}")) for i, f in enumerate(features)]
-    joined = join_bounded(rows, renamed, cond, "inner")
+    joined = rows.join(renamed, cond)
     return joined.drop(*[f"_k{i}" for i in range(len(features))])
 
 
@@ -229,8 +226,27 @@ def save_model(model: NaiveBayesModel, path: str) -> None:
     evidence.write.parquet(f"{path}/evidence")
 
 
+def load_model(spark: SparkSession, path: str, features: list[str]) -> NaiveBayesModel:
+    """The model over ``features`` that ``save_model`` stored at ``path``, ready to score other rows."""
+    classes = spark.read.parquet(f"{path}/classes").orderBy("index").collect()
+    evidence = spark.read.parquet(f"{path}/evidence")
+    return NaiveBayesModel(
+        features, [r["class"] for r in classes], [r["log_prior"] for r in classes],
+        [r["log_denominator"] for r in classes],
+        {f: evidence.where(F.col("feature") == f).select("value", "ev") for f in features},
+        spark.read.parquet(f"{path}/categories"))
+
+
 # Trend lines ------------------------------------------------------------------------------
 
+def penalised_slope(c: Column, sx: Column, sy: Column, reg: float = 0.3,
+                    mix: float = 0.8) -> Column:
+    """Slope of the elastic-net line, from the covariance and both standard deviations."""
+    shrunk = F.greatest(F.abs(c) / sx - F.lit(reg * mix), F.lit(0.0))
+    return F.when((sx == 0) | (sy == 0), F.lit(0.0)).otherwise(
+        F.signum(c) * shrunk / (sx * (F.lit(1.0) + F.lit(reg * (1 - mix)) / sy)))
+
+
 def penalised_line(x: Column, y: Column, train: Column, reg: float = 0.3,
                    mix: float = 0.8) -> tuple[Column, Column]:
     """(intercept, slope) of the elastic-net line of ``y`` on ``x`` over the rows where ``train``
@@ -241,9 +257,7 @@ def penalised_line(x: Column, y: Column, train: Column, reg: float = 0.3,
     sx = F.stddev_pop(tx).over(whole)
     sy = F.stddev_pop(ty).over(whole)
     mx, my = F.avg(tx).over(whole), F.avg(ty).over(whole)
-    shrunk = F.greatest(F.abs(c) / sx - F.lit(reg * mix), F.lit(0.0))
-    slope = F.when((sx == 0) | (sy == 0), F.lit(0.0)).otherwise(
-        F.signum(c) * shrunk / (sx * (F.lit(1.0) + F.lit(reg * (1 - mix)) / sy)))
+    slope = penalised_slope(c, sx, sy, reg, mix)
     return my - slope * mx, slope
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from veriyol.functions import register as R
 from veriyol.session import materialize
 from veriyol.operators.common import global_rank, join_bounded, top_k, top_k_per_group
+from veriyol.operators.models import penalised_slope
 
 CITY = "address_city"
 AGE_BIN_UPPER_BOUNDS = (18, 28, 38, 48, 59)
@@ -366,3 +367,38 @@ def migration_flows_by_cohort(df: DataFrame, width: int = 10) -> DataFrame:
     cohort = (F.floor(F.col("birth_year") / width) * width).cast("int")
     return moved.groupBy(cohort.alias("cohort"), F.col("registration_city").alias("origin_city"),
                          F.col(CITY).alias("city")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def migration_by_place(df: DataFrame, city: str | None = None,
+                       district: str | None = None) -> DataFrame:
+    """Residents, arrivals, departures, net gain and trend of movers for every (city, district).
+
+    ``trend`` is the slope of the penalised line of arrivals plus departures on birth year, from 1920
+    on; it is null with fewer than two years. ``city`` and ``district`` keep the places of that name.
+    """
+    origin = F.struct(F.col("registration_city").alias("city"),
+                      F.col("registration_district").alias("district"))
+    home = F.struct(F.col(CITY).alias("city"), F.col("address_district").alias("district"))
+    moved = ~origin.eqNullSafe(home)
+    events = df.select(R.birth_year().alias("year"), F.explode(F.array(
+        F.struct(home.alias("place"), F.lit(1).alias("lives"), moved.cast("int").alias("arrives"),
+                 F.lit(0).alias("leaves")),
+        F.struct(origin.alias("place"), F.lit(0).alias("lives"), F.lit(0).alias("arrives"),
+                 moved.cast("int").alias("leaves")))).alias("e")).select("year", "e.*")
+    events = events.select("*", "place.*").where("city IS NOT NULL AND district IS NOT NULL")
+    for name, wanted in (("city", city), ("district", district)):
+        if wanted is not None:
+            events = events.where(F.col(name) == wanted)
+    yearly = events.groupBy("city", "district", "year").agg(
+        F.sum("lives").alias("lives"), F.sum("arrives").alias("arrives"), F.sum("leaves").alias("leaves"))
+    movers = F.col("arrives") + F.col("leaves")
+    counted = (F.col("year") >= 1920) & (movers > 0)
+    x, y = F.when(counted, F.col("year")).cast("double"), F.when(counted, movers).cast("double")
+    places = yearly.groupBy("city", "district").agg(
+        F.sum("lives").alias("residents"), F.sum("arrives").alias("arrivals"),
+        F.sum("leaves").alias("departures"), F.count(x).alias("years"), F.covar_pop(x, y).alias("c"),
+        F.stddev_pop(x).alias("sx"), F.stddev_pop(y).alias("sy"))
+    return places.select("city", "district", "residents", "arrivals", "departures",
+                         (F.col("arrivals") - F.col("departures")).alias("net"),
+                         F.when(F.col("years") >= 2, penalised_slope(F.col("c"), F.col("sx"), F.col("sy")))
+                         .alias("trend"))

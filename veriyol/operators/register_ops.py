@@ -10,7 +10,7 @@ quality report need no grouping at all: one aggregation over the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veriyol.functions import register as R
@@ -144,3 +144,43 @@ def change_history(register: DataFrame, changes: DataFrame) -> DataFrame:
     return ranked.select("uid", F.col("version").cast("long"), "extracted_at", "delivered_at",
                          "file_name", "line_no",
                          *[c for c in REGISTER_COLUMNS if c != "uid"])
+
+
+def population_accounts(register: DataFrame, changes: DataFrame) -> DataFrame:
+    """(month, city, opening, added, arrivals, departures, closing) for every city and month from the
+    first to the last extract in ``changes``.
+
+    A person starts in the smallest ``address_city`` of their register rows, and each change that names
+    a city puts them there, in ``CHANGE_ORDER``, whatever the order of delivery.
+    """
+    start = register.groupBy("uid").agg(F.min("address_city").alias("city"))
+    named = changes.where("address_city IS NOT NULL")
+    steps = start.select("uid", "city", *[F.lit(None).cast(changes.schema[c].dataType).alias(c)
+                                          for c in CHANGE_ORDER]).unionByName(
+        named.select("uid", F.col("address_city").alias("city"), *CHANGE_ORDER))
+    in_order = Window.partitionBy("uid").orderBy(*[F.col(c).asc_nulls_first() for c in CHANGE_ORDER])
+    month = F.trunc(F.col("extracted_at").cast("date"), "month")
+    moves = (steps.withColumn("before", F.lag("city").over(in_order))
+             .where("before IS NULL OR before != city").withColumn("month", month))
+    entry = (F.when(F.col("month").isNull(), "initial").when(F.col("before").isNull(), "added")
+             .otherwise("arrivals"))
+    flows = (moves.select("month", F.explode(F.array(
+        F.struct("city", entry.alias("kind")),
+        F.struct(F.col("before").alias("city"), F.lit("departures").alias("kind")))).alias("e"))
+        .select("month", "e.*").where("city IS NOT NULL").groupBy("month", "city")
+        .agg(*[F.count_if(F.col("kind") == k).alias(k)
+               for k in ("initial", "added", "arrivals", "departures")]))
+
+    months = changes.agg(F.explode(F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH")))
+                         .alias("month"))
+    cities = (register.select(F.col("address_city").alias("city"))
+              .union(named.select("address_city")).distinct())
+    initial = flows.where("month IS NULL").select("city", "initial")
+    monthly = (cities.crossJoin(months).join(initial, "city", "left")
+               .join(flows.drop("initial"), ["month", "city"], "left")
+               .fillna(0, ["initial", "added", "arrivals", "departures"]))
+    so_far = Window.partitionBy("city").orderBy("month")
+    change = F.col("added") + F.col("arrivals") - F.col("departures")
+    closing = F.col("initial") + F.sum(change).over(so_far)
+    return (monthly.withColumn("closing", closing).withColumn("opening", F.col("closing") - change)
+            .select("month", "city", "opening", "added", "arrivals", "departures", "closing"))

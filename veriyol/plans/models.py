@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from veriyol.functions import register as R
 from veriyol.operators import models as M
+from veriyol.operators.association import associations
 from veriyol.operators import population as P
 from veriyol.operators.common import top_k
 from veriyol.plans.inputs import register_rows
-from veriyol.session import materialize, run_folder
+from veriyol.session import input_signature, job_folder, materialize, run_folder, write_once
+from veriyol.sources import read_table, table_path
+from veriyol.sources.register import parse_register_lines
 
 ROW_SALT = "register-split"
 YEAR_SALT = "year-split"
@@ -95,6 +98,39 @@ def gender_classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFram
                       (F.col("hits") / F.col("total")).alias("accuracy"))
 
 
+def gender_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered records with a missing or invalid gender filled in from the given name.
+
+    The model is fitted on the whole register once and stored; every later run reads it back.
+    """
+    def fit(target: str) -> None:
+        rows = _gender_rows(spark, data_dir).withColumn("split", F.lit("train"))
+        M.save_model(_gender_model(rows), target)
+
+    key = input_signature(spark, [table_path(data_dir, "citizens")])
+    stored = write_once(spark, f"{job_folder(spark, 'gender_model')}/{key}", fit)
+    code = R.gender_code()
+    lines = parse_register_lines(read_table(spark, data_dir, "dump_lines", ["file_name", "line_no", "line"]))
+    scored = M.predict(M.load_model(spark, stored, ["first"]), lines.select(
+        "file_name", "line_no", "uid", "first",
+        F.when(code.isin(R.MALE, R.FEMALE), code).alias("gender")))
+    return scored.select("file_name", "line_no", "uid", "first", "gender",
+                         F.col("predicted").alias("predicted_gender"), "probability",
+                         F.coalesce("gender", "predicted").alias("completed_gender"))
+
+
+CLASSIFIER_FEATURES = ["first", "last", "mother_first", "father_first", "birth_city",
+                       "registration_city", "registration_district", "address_district",
+                       "address_neighborhood"]
+
+
+def feature_label_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each register field depends on gender and on the city of residence."""
+    code = R.gender_code()
+    labels = {"gender": F.when(code.isin(R.MALE, R.FEMALE), code), "address_city": F.col("address_city")}
+    return associations(_register(spark, data_dir), labels, CLASSIFIER_FEATURES)
+
+
 def surname_baseline_accuracy(spark: SparkSession, data_dir: str, max_k: int = 5) -> DataFrame:
     """Top-k accuracy of guessing the k commonest training surnames for every test row."""
     rows = _with_split(_register(spark, data_dir).select("uid", "last"))

@@ -171,3 +171,10 @@ def sex_ratio_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_flows_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin-to-residence city flows per ten-year birth cohort."""
     return P.migration_flows_by_cohort(_register(spark, data_dir), 10)
+
+
+def migration_by_place(spark: SparkSession, data_dir: str, city: str | None = None,
+                       district: str | None = None) -> DataFrame:
+    """Residents, arrivals, departures and the trend of movers by birth year, for every place or for
+    those that ``city`` and ``district`` name."""
+    return P.migration_by_place(_register(spark, data_dir), city, district)

@@ -258,3 +258,24 @@ SELECT (floor(birth_year / 10) * 10)::INTEGER AS cohort, registration_city AS or
 FROM reg2 WHERE registration_city IS DISTINCT FROM address_city
 GROUP BY ALL
 """
+
+MIGRATION_BY_PLACE = REGISTER_PREFIX + """,
+f AS (SELECT birth_year AS year, address_city AS ac, address_district AS ad,
+        registration_city AS oc, registration_district AS od,
+        coalesce(address_city = registration_city AND address_district = registration_district,
+                 false) AS stayed FROM reg2),
+e AS (SELECT ac AS city, ad AS district, year, 1 AS lives, (NOT stayed)::INT AS arrives, 0 AS leaves
+      FROM f WHERE ac IS NOT NULL AND ad IS NOT NULL
+      UNION ALL
+      SELECT oc, od, year, 0, 0, (NOT stayed)::INT FROM f WHERE oc IS NOT NULL AND od IS NOT NULL),
+y AS (SELECT city, district, year, sum(arrives + leaves) AS n FROM e WHERE year >= 1920
+      GROUP BY ALL HAVING sum(arrives + leaves) > 0),
+m AS (SELECT city, district, count(*) AS years, covar_pop(n, year) AS c, stddev_pop(year) AS sx,
+        stddev_pop(n) AS sy, min(n) = max(n) AS flat FROM y GROUP BY ALL),
+places AS (SELECT city, district, sum(lives)::BIGINT AS residents, sum(arrives)::BIGINT AS arrivals,
+        sum(leaves)::BIGINT AS departures FROM e GROUP BY ALL)
+SELECT places.*, arrivals - departures AS net,
+  CASE WHEN years >= 2 THEN CASE WHEN flat THEN 0.0 ELSE
+    sign(c) * greatest(abs(c) / sx - 0.24, 0) / (sx * (1 + 0.06 / sy)) END END AS trend
+FROM places LEFT JOIN m USING (city, district)
+"""

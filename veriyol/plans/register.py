@@ -85,3 +85,10 @@ def register_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = parse_register_lines(lines, ("file_name", "line_no", "extracted_at",
                                            "delivered_at"))
     return O.change_history(read_register(spark, data_dir), changes)
+
+
+def city_population_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly opening count, additions, arrivals, departures and closing count of every city."""
+    lines = read_table(spark, data_dir, "dump_lines", LINE_COLUMNS)
+    return O.population_accounts(read_register(spark, data_dir),
+                                 parse_register_lines(lines, O.CHANGE_ORDER))

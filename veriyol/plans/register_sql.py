@@ -119,3 +119,30 @@ SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY extracted_at NULLS FIRS
   extracted_at, delivered_at, file_name, line_no, {FIELDS}
 FROM v
 """
+
+CITY_POPULATION_ACCOUNTS = PARSED_LINES + """,
+steps AS (SELECT uid, min(address_city) AS city, NULL AS extracted, NULL AS d, NULL AS f, NULL AS n
+          FROM citizens GROUP BY uid
+          UNION ALL
+          SELECT uid, address_city, timezone('UTC', extracted_at), timezone('UTC', delivered_at),
+            file_name, line_no FROM typed WHERE address_city IS NOT NULL),
+moves AS (SELECT date_trunc('month', extracted)::DATE AS month, city,
+            lag(city) OVER (PARTITION BY uid ORDER BY extracted NULLS FIRST, d, f, n) AS before FROM steps),
+cities AS (SELECT address_city AS city FROM citizens UNION
+           SELECT address_city FROM typed WHERE address_city IS NOT NULL),
+span AS (SELECT date_trunc('month', min(timezone('UTC', extracted_at))) AS a,
+           date_trunc('month', max(timezone('UTC', extracted_at))) AS b FROM typed),
+months AS (SELECT unnest(generate_series(a, b, INTERVAL 1 MONTH))::DATE AS month FROM span),
+start AS (SELECT city, count(*) AS n FROM moves WHERE month IS NULL GROUP BY city),
+grid AS (SELECT month, city,
+    (SELECT count(*) FROM moves m WHERE m.city = c.city AND m.month = t.month AND before IS NULL) AS added,
+    (SELECT count(*) FROM moves m WHERE m.city = c.city AND m.month = t.month AND before <> m.city)
+      AS arrivals,
+    (SELECT count(*) FROM moves m WHERE m.before = c.city AND m.month = t.month AND before <> m.city)
+      AS departures
+  FROM cities c, months t),
+run AS (SELECT grid.*, coalesce(start.n, 0) + sum(added + arrivals - departures)
+          OVER (PARTITION BY city ORDER BY month) AS closing FROM grid LEFT JOIN start USING (city))
+SELECT month, city, (closing - added - arrivals + departures)::BIGINT AS opening, added, arrivals,
+  departures, closing::BIGINT AS closing FROM run
+"""

@@ -51,7 +51,7 @@ def sign_column_for(name: str) -> str:
 
 
 def stored_index(spark: SparkSession, data_dir: str, name: str):
-    """(family, index) stored by ``lsh_index_build`` for the current content of the corpora,
+    """(family, items) stored by ``lsh_index_build`` for the current content of the corpora,
     or None when no completed build exists."""
     done = completed_attempt(spark, _index_root(spark, data_dir))
     if done is None:
@@ -64,9 +64,9 @@ def _search(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A hashed search; a stored index of the same corpora is reused with its stored hash
     parameters, otherwise the index is built on the fly from the seeded family."""
     stored = stored_index(spark, data_dir, name)
-    fam, index = stored if stored else (family(name), None)
+    fam, items = stored if stored else (family(name), None)
     return H.lsh_search(fam, corpus_for(spark, data_dir, name),
-                        queries_for(spark, data_dir, name), index=index).select(
+                        queries_for(spark, data_dir, name), items=items).select(
         "query_id", "rank", "id", "distance")
 
 
@@ -113,15 +113,15 @@ def lsh_recall_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         corpus = corpus_for(spark, data_dir, name)
         queries = queries_for(spark, data_dir, name)
         indexed = H.indexable(fam, corpus, sign_column_for(name))
-        index = H.build_index(fam, corpus, sign_column_for(name))
-        qb = H.query_bands(fam, queries, sign_column_for(name))
-        cands = H.candidates(index, qb)
         value_col, dist = H.distance_for(name)
-        scored = H.score_candidates(cands, corpus, queries, value_col, dist)
+        scored = H.scored_candidates(
+            H.item_table(fam, corpus, value_col, sign_column_for(name)),
+            H.request_table(fam, queries, value_col, sign_column_for(name)),
+            fam.bands, fam.rows, dist)
         found = H.rank_results(scored, H.max_k(queries)).select("query_id", "id")
         exact = H.exact_search(name, corpus, queries).select("query_id", "id")
         answered = H.indexable(fam, queries, sign_column_for(name)).select("query_id")
-        n_cands = cands.groupBy("query_id").agg(F.count(F.lit(1)).alias("candidates"))
+        n_cands = scored.groupBy("query_id").agg(F.count(F.lit(1)).alias("candidates"))
         n_exact = exact.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_exact"))
         hits = (found.join(exact, ["query_id", "id"])
                 .groupBy("query_id").agg(F.count(F.lit(1)).alias("hits")))
@@ -234,8 +234,11 @@ def custom_family_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each image's nearest other image when it is within cosine distance 0.001."""
-    return near_duplicates(SV.feature_corpus(spark, data_dir), family("cosine"), 0.001)
+    """Each image's nearest other image when it is within cosine distance 0.001.
+
+    Eight bands of 15 hash values have small buckets, and miss a pair at that distance once in 500,000."""
+    wide = H.make_family("cosine", SV.FEATURE_DIM, n_hashes=120, bands=8)
+    return near_duplicates(SV.feature_corpus(spark, data_dir), wide, 0.001)
 
 
 def neighborhood_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,23 +293,18 @@ def lsh_band_shape_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         fam = family(name)
         corpus = corpus_for(spark, data_dir, name)
         queries = H.indexable(fam, queries_for(spark, data_dir, name), sign_column_for(name))
-        isig = materialize(H.sign_items(fam, corpus, "id", sign_column_for(name)))
-        qsig = materialize(H.sign_items(fam, queries, "query_id", sign_column_for(name)))
+        value_col, dist = H.distance_for(name)
+        items = materialize(H.item_table(fam, corpus, value_col, sign_column_for(name)))
+        requests = materialize(H.request_table(fam, queries, value_col, sign_column_for(name)))
         exact = materialize(H.exact_search(name, corpus, queries).select("query_id", "id"))
         n_exact = exact.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_exact"))
-        corpus_size = isig.count()
-        stats = H.query_stats(queries, H.distance_for(name)[0])
-        value_col, dist = H.distance_for(name)
+        corpus_size, top = items.count(), H.max_k(requests)
         for bands, rows in BAND_SHAPES:
-            index = H.banded(isig, "id", "signature", bands, rows)
-            qb = H.banded(qsig, "query_id", "signature", bands, rows)
-            cands = H.candidates(index, qb, stats.broadcastable(bands))
-            scored = H.score_candidates(cands, corpus, queries, value_col, dist,
-                                        stats.broadcastable())
-            found = H.rank_results(scored, stats.max_k).select("query_id", "id")
+            scored = H.scored_candidates(items, requests, bands, rows, dist)
+            found = H.rank_results(scored, top).select("query_id", "id")
             hits = (found.join(exact, ["query_id", "id"]).groupBy("query_id")
                     .agg(F.count(F.lit(1)).alias("hits")))
-            n_cands = cands.groupBy("query_id").agg(F.count(F.lit(1)).alias("candidates"))
+            n_cands = scored.groupBy("query_id").agg(F.count(F.lit(1)).alias("candidates"))
             per_query = (queries.select("query_id").join(n_exact, "query_id", "left")
                          .join(hits, "query_id", "left").join(n_cands, "query_id", "left"))
             summary = per_query.agg(

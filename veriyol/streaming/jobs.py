@@ -109,9 +109,8 @@ def streaming_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame
         for space, name in SEARCH_SPACES:
             queries = (SV.bits_requests(batch) if space == "bits"
                        else SV.feature_requests(batch))
-            index = spark.read.parquet(index_path(index_root, name))
-            res = H.lsh_search(families[name], corpus_for(spark, data_dir, name), queries,
-                               index=index)
+            res = H.lsh_search(families[name], None, queries,
+                               items=spark.read.parquet(index_path(index_root, name)))
             parts.append(res.select(F.lit(space).alias("space"), "query_id", "rank", "id",
                                     "distance"))
         store_batch(parts[0].unionByName(parts[1]), folder, "answers", batch_id)
