@@ -27,8 +27,8 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, datetime.date):
-        v = pd.Timestamp(v)
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
         return v.tz_localize(None) if v.tzinfo else v
     try:
         if pd.isna(v):

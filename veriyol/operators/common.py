@@ -1,4 +1,4 @@
-"""Building blocks shared by the jobs: ranking, top-k, size-checked broadcast and unpivot.
+"""Building blocks shared by the jobs: ranking, top-k and running totals.
 
 Design rules the helpers enforce:
 
@@ -10,8 +10,8 @@ Design rules the helpers enforce:
 * A full ranking of a large table never goes through a window without a partition (which
   would put every row in one task): ``global_rank`` sorts with a range shuffle, checkpoints the
   sorted table, and numbers rows with per-partition offsets.
-* A join side is broadcast only after counting it against an explicit bound; beyond the bound
-  the join stays a shuffle join, and adaptive execution splits skewed partitions.
+* Joins carry no broadcast hints unless a side has a fixed bound: Spark broadcasts a side when its
+  measured size is small, and adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 
 from veriyol.session import checkpoint_dir
 
-# Largest table broadcast to every executor by ``join_bounded``: rows and approximate bytes.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
 
 def order_columns(spec: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in spec]
@@ -50,31 +46,6 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], k: int,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def measure(df: DataFrame) -> tuple[int, int]:
-    """(rows, approximate bytes) of ``df`` in one aggregation; bytes are the length of each
-    row written as JSON, a close stand-in for its size in memory."""
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in df.columns]))))
-                 .alias("b")).first()
-    return int(row["n"]), int(row["b"] or 0)
-
-
-def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = DEFAULT_BROADCAST_ROWS,
-                 max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it is within both bounds;
-    otherwise the join stays a shuffle join (adaptive execution may still broadcast it at run
-    time from measured sizes, and splits skewed partitions).
-
-    Measuring ``small`` runs a job, so callers pass aggregated or limited tables here, never a
-    raw fact table.
-    """
-    rows, size = measure(small)
-    if rows <= max_rows and size <= max_bytes:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "rank",
                 group: Sequence[str] = ()) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` across the whole table, or inside each ``group``.

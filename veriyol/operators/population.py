@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from veriyol.functions import register as R
 from veriyol.session import materialize
-from veriyol.operators.common import global_rank, join_bounded, top_k, top_k_per_group
+from veriyol.operators.common import global_rank, top_k, top_k_per_group
 from veriyol.operators.models import penalised_slope
 
 CITY = "address_city"
@@ -171,7 +171,7 @@ def city_profile(df: DataFrame, areas: DataFrame) -> DataFrame:
     """Population, sexes, mean age, elderly shares, ageing flag and density of every city."""
     s = _aging(_city_stats(df))
     a = areas.select(F.col("city"), F.col("area_km2").cast("int").alias("area"))
-    joined = join_bounded(s, a, "city", "left")
+    joined = s.join(a, "city", "left")
     return joined.select(
         "city", "population", "male", "female",
         _ratio(F.col("male"), F.col("female")).alias("ratio"),
@@ -181,7 +181,7 @@ def city_profile(df: DataFrame, areas: DataFrame) -> DataFrame:
 
 def population_density(df: DataFrame, areas: DataFrame) -> DataFrame:
     a = areas.select("city", F.col("area_km2").cast("int").alias("area"))
-    joined = join_bounded(city_population(df), a, "city", "inner")
+    joined = city_population(df).join(a, "city")
     return joined.select("city", F.col("n").alias("population"), "area",
                          _ratio(F.col("n"), F.col("area")).alias("density"))
 

@@ -2,9 +2,7 @@
 
 Copies and conflicting versions can only occur among rows whose uid appears more than once.
 Those rows are found with a narrow count per uid (map-side partial counts), and only they are
-grouped on every column ("content groups": distinct rows with their number of copies). When
-the set of repeated uids passes the broadcast size check, rows of the other uids are never
-shuffled; otherwise the rows are joined to it with a shuffle join. Per-field counts of the
+grouped on every column ("content groups": distinct rows with their number of copies). Per-field counts of the
 quality report need no grouping at all: one aggregation over the rows.
 """
 
@@ -14,8 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veriyol.functions import register as R
-from veriyol.operators.common import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS,
-                                     global_rank, measure)
 from veriyol.sources.tables import REGISTER_COLUMNS
 
 STRING_COLUMNS = [c for c in REGISTER_COLUMNS if c != "uid"]
@@ -31,9 +27,6 @@ def rows_of_repeated_uids(register: DataFrame) -> DataFrame:
     """The rows whose uid occurs at least twice."""
     repeated = (register.groupBy("uid").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") >= 2).select("uid"))
-    rows, size = measure(repeated)
-    if rows <= DEFAULT_BROADCAST_ROWS and size <= DEFAULT_BROADCAST_BYTES:
-        return register.join(F.broadcast(repeated), "uid", "left_semi")
     return register.join(repeated, "uid", "left_semi")
 
 
@@ -140,7 +133,8 @@ def change_history(register: DataFrame, changes: DataFrame) -> DataFrame:
     versions = base.unionByName(lines)
     order = [F.col(c).asc_nulls_first() for c in CHANGE_ORDER] + \
         [F.col(c).asc_nulls_first() for c in REGISTER_COLUMNS if c != "uid"]
-    ranked = global_rank(versions, order, "version", group=["uid"])
+    ranked = versions.withColumn("version", F.row_number().over(
+        Window.partitionBy("uid").orderBy(*order)))
     return ranked.select("uid", F.col("version").cast("long"), "extracted_at", "delivered_at",
                          "file_name", "line_no",
                          *[c for c in REGISTER_COLUMNS if c != "uid"])
