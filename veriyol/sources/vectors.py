@@ -24,9 +24,13 @@ DEFAULT_K = 50
 
 
 def bit_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(id, bits, packed, added_at) for valid binary vectors."""
+    """(id, bits, packed, added_at) for valid binary vectors.
+
+    The rows are so compact that one file split holds a great many. Comparing them with requests costs
+    far more than moving them once, so they are spread evenly over the tasks."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     raw = read_table(spark, data_dir, "bit_vectors", ["vector_id", "bits", "added_at"])
-    return (raw.where(V.is_binary_vector("bits", BIT_DIM))
+    return (raw.where(V.is_binary_vector("bits", BIT_DIM)).repartition(tasks, "vector_id")
             .select(F.col("vector_id").alias("id"), "bits",
                     V.pack_bits("bits").alias("packed"), "added_at"))
 
@@ -35,9 +39,12 @@ def feature_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, vector array<double>, added_at) for valid float vectors, once per image."""
     raw = read_table(spark, data_dir, "image_features", ["image_id", "features", "added_at"])
     # Rows sharing an image_id are whole copies, so a distinct over the read columns keeps one
-    # row per image; unlike a de-duplication on the id alone it runs as a hash aggregate.
+    # row per image; unlike a de-duplication on the id alone it runs as a hash aggregate. Its only
+    # shuffle is the one by id: with a given number of partitions, adaptive execution does not merge
+    # them, and the costly comparisons that follow keep all cores busy.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (raw.where(V.is_float_vector("features", FEATURE_DIM))
-            .distinct()
+            .repartition(tasks, "image_id").distinct()
             .select(F.col("image_id").alias("id"),
                     V.to_double_array("features").alias("vector"), "added_at"))
 
