@@ -144,6 +144,21 @@ def test_licenses():
     assert len(license_scan.RULES) > 200
 
 
+@pytest.mark.parametrize(("text", "label"), [
+    ("Creative Commons Attribution License", "cc-by"), ("all rights reserved", "all-rights-reserved"),
+    ("General Public License", "gpl"), ("Free Documentation License", "gfdl"),
+    ("placed in the public domain", "public-domain"),
+    ("Python Software Foundation License", "python"), ("European Union Public License", "eupl"),
+    ("Common Development and Distribution License", "cddl"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose", "isc"),
+    ("Redistribution and use in source and binary forms, with or without modification", "bsd"),
+    ("free and unencumbered software released into the public domain", "unlicense")])
+def test_licenses_are_found_across_line_breaks(text, label):
+    for gap in (" ", "\n", "  ", "\r\n\t"):
+        assert license_scan.scan_text(text.replace(" ", gap))["labels"] == label
+
+
 def test_grammar_reads_clauses():
     # Clauses made up for the test.
     assert toxicity.read_clause(["person", "", "plain"]).count("aimed") == 1

@@ -20,15 +20,16 @@ from veriyol.llm.text import WORD_PATTERN, text_function
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by",
                 "mit license": "mit"}
 
-# Label, keyword, and the pattern of the name (in lower case), from the most specific name down.
+# Label, keyword, and the pattern of the name (in lower case), from the most specific name down. A
+# keyword is one word, since the words of a name may stand on different lines.
 NAMES = [
     ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e"),
     ("agpl", "agpl", r"agpl"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e"),
     ("lgpl", "library", r"gnu library general public licen[sc]e"),
     ("lgpl", "lgpl", r"lgpl"),
-    ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e"),
-    ("gpl", "general public", r"(?:gnu )?general public licen[sc]e"),
+    ("gfdl", "documentation", r"(?:gnu )?free documentation licen[sc]e"),
+    ("gpl", "general", r"(?:gnu )?general public licen[sc]e"),
     ("gpl", "gpl", r"(?:gnu )?gpl"),
     ("apache", "apache", r"apache(?: software)? licen[sc]e"),
     ("apache", "apache", r"apache-2\.0"),
@@ -40,14 +41,14 @@ NAMES = [
     ("isc", "isc", r"isc licen[sc]e"),
     ("mpl", "mozilla", r"mozilla public licen[sc]e"),
     ("epl", "eclipse", r"eclipse public licen[sc]e"),
-    ("cddl", "common development", r"common development and distribution licen[sc]e"),
-    ("eupl", "european union", r"european union public licen[sc]e"),
+    ("cddl", "distribution", r"common development and distribution licen[sc]e"),
+    ("eupl", "european", r"european union public licen[sc]e"),
     ("artistic", "artistic", r"artistic licen[sc]e"),
     ("boost", "boost", r"boost software licen[sc]e"),
     ("zlib", "zlib", r"zlib(?:/libpng)? licen[sc]e"),
     ("unlicense", "unlicense", r"the unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("python", "python software", r"python software foundation licen[sc]e"),
+    ("python", "python", r"python software foundation licen[sc]e"),
     ("cc0", "cc0", r"cc0(?: universal)?"),
     ("cc-by-nc-nd", "cc", r"cc[ -]by[ -]nc[ -]nd"),
     ("cc-by-nc-sa", "cc", r"cc[ -]by[ -]nc[ -]sa"),
@@ -58,9 +59,9 @@ NAMES = [
     ("cc-by-nc", "noncommercial", r"creative commons attribution[ -]noncommercial(?: licen[sc]e)?"),
     ("cc-by-sa", "sharealike", r"creative commons attribution[ -]sharealike(?: licen[sc]e)?"),
     ("cc-by-nd", "noderiv", r"creative commons attribution[ -]noderiv(?:ative)?s(?: licen[sc]e)?"),
-    ("cc-by", "creative commons", r"creative commons attribution(?: licen[sc]e)?"),
+    ("cc-by", "commons", r"creative commons attribution(?: licen[sc]e)?"),
     ("proprietary", "proprietary", r"proprietary and confidential"),
-    ("all-rights-reserved", "all rights", r"all rights reserved"),
+    ("all-rights-reserved", "reserved", r"all rights reserved"),
 ]
 # Ways to state a license around its name, with the confidence each gives.
 STATEMENTS = [
@@ -77,15 +78,15 @@ STATEMENTS = [
 VERSION = r"(?:,? (?:v|version |v\.)?\d[\d.]*(?: or (?:any )?later(?: version)?)?)?"
 # Grants that name no license but are the text of one.
 TEXTS = [
-    ("mit", "permission is hereby granted",
+    ("mit", "hereby",
      r"permission is hereby granted, free of charge, to any person obtaining a copy", 0.95),
-    ("isc", "permission to use, copy",
+    ("isc", "distribute",
      r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose", 0.9),
-    ("bsd", "redistribution and use",
+    ("bsd", "redistribution",
      r"redistribution and use in source and binary forms, with or without modification", 0.95),
-    ("unlicense", "public domain",
+    ("unlicense", "unencumbered",
      r"free and unencumbered software released into the public domain", 0.95),
-    ("public-domain", "public domain", r"(?:dedicated to|placed in|in) the public domain", 0.7),
+    ("public-domain", "domain", r"(?:dedicated to|placed in|in) the public domain", 0.7),
 ]
 # Keywords such as "mit" also stand inside other words. Most rules need this stem as well: all that
 # name it outside an optional group.
