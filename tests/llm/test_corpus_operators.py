@@ -159,6 +159,24 @@ def test_licenses_are_found_across_line_breaks(text, label):
         assert license_scan.scan_text(text.replace(" ", gap))["labels"] == label
 
 
+def test_every_license_signature_is_found():
+    for rule in license_scan.RULES:
+        for gap in (" ", "\n", "\r\n * "):
+            text = rule.signature.replace(" ", gap)
+            stated = f"spdx-license-identifier: {text}" if rule.kind == "short" else text
+            assert [label for *_, label, _ in license_scan.detect(stated)] == [rule.label], stated
+
+
+@pytest.mark.parametrize(("text", "labels"), [
+    ("SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: ISC", "isc"),
+    ("SPDX-License-Identifier: (MIT OR Zlib) AND MPL-2.0", "mit,mpl,zlib"), ("EPL-2.0", "epl"),
+    ("SPDX-License-Identifier: Unlicense", "unlicense"), ("Licensed under MIT", "mit"),
+    ('"license": "BSD"', "bsd"), ("Released under the terms of the Apache Licence, v2", "apache"),
+    ("He teaches at MIT. Ein Haus mit Garten. xmit license", "")])
+def test_licenses_by_id_and_short_name(text, labels):
+    assert license_scan.scan_text(text)["labels"] == labels
+
+
 def test_grammar_reads_clauses():
     # Clauses made up for the test.
     assert toxicity.read_clause(["person", "", "plain"]).count("aimed") == 1

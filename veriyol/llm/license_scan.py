@@ -1,9 +1,8 @@
-"""License detection by ordered signature rules.
+"""License detection by hand-written signatures.
 
-A rule is a regular expression with a label, a priority and a keyword. Only rules whose keyword
-occurs in a text are tried. Detections are accepted by priority, then by length, and one that lies
-inside an accepted detection is suppressed, so "GNU Lesser General Public License" is not also
-reported as the shorter name inside it.
+A signature is only tried in a text that has all its words. One that is found inside a longer one is
+suppressed, so "GNU Lesser General Public License" is not also reported as the shorter name inside
+it. How sure a detection is depends on the signature and on how the text around it states a license.
 """
 
 from __future__ import annotations
@@ -14,125 +13,96 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column
 
+from veriyol.llm.license_signatures import NAMES, SENTENCES, SHORT_NAMES
 from veriyol.llm.text import WORD_PATTERN, text_function
 
 # Phrases that always count, word by word, and their labels.
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by",
                 "mit license": "mit"}
 
-# Label, keyword, and the pattern of the name (in lower case), from the most specific name down. A
-# keyword is one word, since the words of a name may stand on different lines.
-NAMES = [
-    ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e"),
-    ("agpl", "agpl", r"agpl"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e"),
-    ("lgpl", "library", r"gnu library general public licen[sc]e"),
-    ("lgpl", "lgpl", r"lgpl"),
-    ("gfdl", "documentation", r"(?:gnu )?free documentation licen[sc]e"),
-    ("gpl", "general", r"(?:gnu )?general public licen[sc]e"),
-    ("gpl", "gpl", r"(?:gnu )?gpl"),
-    ("apache", "apache", r"apache(?: software)? licen[sc]e"),
-    ("apache", "apache", r"apache-2\.0"),
-    ("mit", "mit", r"mit(?:/x11)? licen[sc]e"),
-    ("mit", "expat", r"expat licen[sc]e"),
-    ("bsd", "bsd", r"(?:new |modified |simplified |revised )?bsd licen[sc]e"),
-    ("bsd", "bsd", r"(?:[0234]|two|three|four)-clause bsd(?: licen[sc]e)?"),
-    ("bsd", "bsd", r"bsd-[0234]-clause"),
-    ("isc", "isc", r"isc licen[sc]e"),
-    ("mpl", "mozilla", r"mozilla public licen[sc]e"),
-    ("epl", "eclipse", r"eclipse public licen[sc]e"),
-    ("cddl", "distribution", r"common development and distribution licen[sc]e"),
-    ("eupl", "european", r"european union public licen[sc]e"),
-    ("artistic", "artistic", r"artistic licen[sc]e"),
-    ("boost", "boost", r"boost software licen[sc]e"),
-    ("zlib", "zlib", r"zlib(?:/libpng)? licen[sc]e"),
-    ("unlicense", "unlicense", r"the unlicense"),
-    ("wtfpl", "wtfpl", r"wtfpl"),
-    ("python", "python", r"python software foundation licen[sc]e"),
-    ("cc0", "cc0", r"cc0(?: universal)?"),
-    ("cc-by-nc-nd", "cc", r"cc[ -]by[ -]nc[ -]nd"),
-    ("cc-by-nc-sa", "cc", r"cc[ -]by[ -]nc[ -]sa"),
-    ("cc-by-nc", "cc", r"cc[ -]by[ -]nc"),
-    ("cc-by-nd", "cc", r"cc[ -]by[ -]nd"),
-    ("cc-by-sa", "cc", r"cc[ -]by[ -]sa"),
-    ("cc-by", "cc", r"cc[ -]by"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution[ -]noncommercial(?: licen[sc]e)?"),
-    ("cc-by-sa", "sharealike", r"creative commons attribution[ -]sharealike(?: licen[sc]e)?"),
-    ("cc-by-nd", "noderiv", r"creative commons attribution[ -]noderiv(?:ative)?s(?: licen[sc]e)?"),
-    ("cc-by", "commons", r"creative commons attribution(?: licen[sc]e)?"),
-    ("proprietary", "proprietary", r"proprietary and confidential"),
-    ("all-rights-reserved", "reserved", r"all rights reserved"),
-]
-# Ways to state a license around its name, with the confidence each gives.
-STATEMENTS = [
-    (r"spdx-license-identifier: {name}(?:[- ]v?\d[\d.]*)?(?:-only|-or-later)?", 0.99),
-    (r"(?:re)?licen[sc]ed under (?:the |an? )?(?:terms of the )?{name}{version}", 0.97),
+# What may stand between two words of a signature, such as the start of a comment line.
+GAP = r"[\s,\"'“”*#/()-]+"
+# Statements that end where the name of a license begins, and the confidence each gives. Those of at
+# least SURE_STATEMENT also make a license of a short name.
+STATEMENTS = [(re.compile(rf"(?<!\w)(?:{words})\Z".replace(" ", GAP)), sure) for words, sure in [
+    (r"spdx-license-identifier:[\s(]*(?:[\w.+-]+\)?\s+(?:and|or|with)\s+\(?)*", 0.99),
+    (r"(?:re|dual |dual-)?licen[sc]ed under (?:the |an? )?(?:terms of (?:the )?)?"
+     r"(?:[\w.+-]+ (?:and|or) (?:the )?)?", 0.97),
     (r"(?:re)?(?:released|distributed|published|available|provided|shared) under (?:the |an? )?"
-     r"(?:terms of the )?{name}{version}", 0.95),
-    (r"under the terms of the {name}{version}", 0.93),
-    (r"subject to the (?:terms of the )?{name}{version}", 0.9),
-    (r"(?:see|read|accept|governed by) the {name}{version}", 0.8),
-    (r"{name},? v(?:ersion |\.)?\d[\d.]*(?: or (?:any )?later(?: version)?)?", 0.85),
-    (r"{name}", 0.6),
-]
-VERSION = r"(?:,? (?:v|version |v\.)?\d[\d.]*(?: or (?:any )?later(?: version)?)?)?"
-# Grants that name no license but are the text of one.
-TEXTS = [
-    ("mit", "hereby",
-     r"permission is hereby granted, free of charge, to any person obtaining a copy", 0.95),
-    ("isc", "distribute",
-     r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose", 0.9),
-    ("bsd", "redistribution",
-     r"redistribution and use in source and binary forms, with or without modification", 0.95),
-    ("unlicense", "unencumbered",
-     r"free and unencumbered software released into the public domain", 0.95),
-    ("public-domain", "domain", r"(?:dedicated to|placed in|in) the public domain", 0.7),
-]
-# Keywords such as "mit" also stand inside other words. Most rules need this stem as well: all that
-# name it outside an optional group.
-STEM = "licen"
-OPTIONAL = re.compile(r"\(\?:[^()]*\)\?")
+     r"(?:terms of (?:the )?)?", 0.95),
+    (r"licen[sc]es?[\"']?\s*[:=][\s\"'(\[]*", 0.95),
+    (r"under the terms of (?:the )?", 0.93),
+    (r"subject to (?:the )?(?:terms of (?:the )?)?", 0.9),
+    (r"(?:see|read|accept|governed by) the ", 0.8)]]
+SURE_STATEMENT = 0.95
+STATEMENT_LENGTH = 200
+VERSION = re.compile((r"(?: )?(?:v|version |v\.)?\d\d?(?:\.\d+)*(?:\+| or (?:any )?later(?: version)?| only)?"
+                      r"(?!\w)").replace(" ", GAP))
+SURE_NAME, SURE_VERSION, SURE_SENTENCE = 0.6, 0.85, 0.95
+# Sentences that others also use, so they say less.
+UNSURE = {"public-domain": 0.7, "all-rights-reserved": 0.6, "proprietary": 0.6}
+PLAIN_WORD = re.compile("[a-z0-9]+")
 WORD = re.compile(WORD_PATTERN)
 
 
 @dataclass(frozen=True)
 class Rule:
-    priority: int
     label: str
-    keyword: str
-    needs_stem: bool
+    signature: str
+    words: frozenset[str]
     pattern: re.Pattern
-    confidence: float
+    kind: str
 
 
-def ordered_rules() -> tuple[Rule, ...]:
-    """All rules by priority: license texts, then every statement about every name."""
-    listed = [(label, keyword, text, sure) for label, keyword, text, sure in TEXTS]
-    listed += [(label, keyword, statement.format(name=name, version=VERSION), sure)
-               for statement, sure in STATEMENTS for label, keyword, name in NAMES]
-    return tuple(Rule(i, label, keyword, STEM in OPTIONAL.sub("", pattern), re.compile(
-        r"(?<!\w)" + pattern.replace(" ", r"\s+") + r"(?!\w)"), sure)
-        for i, (label, keyword, pattern, sure) in enumerate(listed))
+def make_rule(label: str, signature: str, kind: str) -> Rule:
+    """The rule that finds ``signature`` as whole words, whatever separates them."""
+    first, *rest = [re.escape(part).replace("license", "licen[sc]e")
+                    for part in re.split(GAP, signature)]
+    # The check for a word before it comes after the first word, so that the search can skip to that.
+    pattern = GAP.join([rf"{first}(?<!\w{first})", *rest]) + r"(?!\w)"
+    return Rule(label, signature, frozenset(PLAIN_WORD.findall(signature)), re.compile(pattern), kind)
 
 
-RULES = ordered_rules()
-KEYWORDS = sorted({r.keyword for r in RULES})
+RULES = tuple(make_rule(label, signature, kind)
+              for kind, listed in (("sentence", SENTENCES), ("name", NAMES), ("short", SHORT_NAMES))
+              for label, signatures in listed.items() for signature in signatures)
+VOCABULARY = {w: w for r in RULES for w in r.words}
+VOCABULARY |= {w.replace("license", "licence"): w for w in VOCABULARY}
+
+
+def stated(lowered: str, start: int) -> float:
+    """Confidence from the statement that leads up to ``start``; 0 without one."""
+    before = lowered[max(0, start - STATEMENT_LENGTH):start]
+    return next((sure for pattern, sure in STATEMENTS if pattern.search(before)), 0.0)
+
+
+def judge(rule: Rule, lowered: str, start: int, end: int) -> tuple[int, float]:
+    """End, with the version, and confidence of a match; 0 if it names no license here."""
+    if rule.kind == "sentence":
+        return end, UNSURE.get(rule.label, SURE_SENTENCE)
+    statement = stated(lowered, start)
+    if rule.kind == "short" and statement < SURE_STATEMENT:
+        return end, 0.0
+    version = VERSION.match(lowered, end)
+    return (version.end(), max(statement, SURE_VERSION)) if version else (end, max(statement, SURE_NAME))
 
 
 def detect(lowered: str) -> list[tuple[int, int, str, float]]:
-    """Accepted detections (start, end, label, confidence) in a lower-cased text."""
-    present = {k for k in KEYWORDS if k in lowered}
-    if not present:
-        return []
-    licensed = STEM in lowered
-    found = [(r.priority, m.start(), m.end(), r) for r in RULES
-             if r.keyword in present and (licensed or not r.needs_stem)
-             for m in r.pattern.finditer(lowered)]
-    accepted: list[tuple[int, int, str, float]] = []
-    for _, start, end, rule in sorted(found, key=lambda f: (f[0], f[1] - f[2], f[1])):
-        if not any(a <= start and end <= b for a, b, _, _ in accepted):
-            accepted.append((start, end, rule.label, rule.confidence))
-    return sorted(accepted)
+    """Detections (start, end, label, confidence) in a lower-cased text, none inside another."""
+    present = {VOCABULARY[w] for w in VOCABULARY.keys() & set(PLAIN_WORD.findall(lowered))}
+    found = []
+    for order, rule in enumerate(RULES):
+        if rule.words <= present:
+            for match in rule.pattern.finditer(lowered):
+                end, sure = judge(rule, lowered, *match.span())
+                if sure:
+                    found.append((match.start(), -end, order, rule.label, sure))
+    accepted, reached = [], 0
+    for start, end, _, label, sure in sorted(found):
+        if -end > reached:
+            accepted.append((start, -end, label, sure))
+            reached = -end
+    return accepted
 
 
 def phrase_places(words: list[str]) -> list[tuple[int, str]]:
