@@ -209,6 +209,32 @@ def test_proximity_matches_allow_moved_and_missing_words(spark):
     assert {r.doc_id for r in near.collect()} == {1}
 
 
+@pytest.mark.parametrize(("slack", "least_share"), [(0, 1.0), (0, 0.8), (1, 1.0), (1, 0.6), (2, 0.8)])
+def test_proximity_matches_against_brute_force(spark, slack, least_share):
+    rng = np.random.default_rng(7)
+    passages = ["a b c d e", "a a b x y", "rare b c d e", "b"]
+    texts = ["b c d e", "a b c d", "other b c d e", "rare b c d", "a b other d e", "c a b e d",
+             *(" ".join(rng.choice(list("abcdexy"), 12)) for _ in range(25))]
+    windows = decontamination.benchmark_windows(
+        spark.createDataFrame(list(enumerate(passages)), "item_id long, text string"), 5)
+    terms = {r.window: r.terms for r in windows.collect()}
+    expected = {}
+    for i, words in enumerate(t.split() for t in texts):
+        for window, wanted in terms.items():
+            for start in range(-9, 15):
+                off = [min((abs(at - start - n) for at, w in enumerate(words) if w == word), default=99)
+                       for n, word in enumerate(wanted)]
+                near = [o for o in off if o <= slack]
+                if len(near) >= max(1, round(len(wanted) * least_share)):
+                    expected[i, window, start] = (len(near), -sum(near))
+    best = {(i, w, s, found[0]) for (i, w, s), found in expected.items()
+            if all(expected.get((i, w, s + n), found) <= found for n in range(-slack, slack + 1))}
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = decontamination.find_windows(documents, windows, slack, least_share).collect()
+    assert len(rows) == len(best)
+    assert {(r.doc_id, r.window, r.start, r.found) for r in rows} == best
+
+
 def test_decontamination_runs_without_python(documents, spark):
     benchmark = spark.createDataFrame([(1, "one")], "item_id long, text string")
     plan = decontamination.contamination(documents, benchmark)._jdf.queryExecution().toString()
