@@ -3,11 +3,14 @@
 A stage is a function of ``(spark, docs, data_dir)``: ``docs`` are the documents so far and
 ``data_dir`` holds the other stored tables. ``run`` writes the result of every stage as Parquet and
 reads it back for the next one, so a lost executor never costs more than the stage at hand.
+
+Ids may be null or repeat, so stages that compare documents tell rows apart by their place in the
+stored files; ``docs`` must therefore be read from files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veriyol.llm import bpe, decontamination, exact_dedup, jobs, near_dedup, toxicity
@@ -15,6 +18,28 @@ from veriyol.session import materialize
 from veriyol.sources import read_table
 
 
+# Bits of a row number that count the rows of one file.
+FILE_ROW_BITS = 40
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_number``, unique and the same each time the stored rows are read, and
+    ``row_key``, which orders rows by id (nulls last), then by that number."""
+    files = materialize(docs.select(F.col("_metadata.file_path").alias("row_file")).distinct()
+                        .withColumn("file_number", F.row_number().over(Window.orderBy("row_file"))))
+    placed = docs.select("*", F.col("_metadata.file_path").alias("row_file"),
+                         F.col("_metadata.row_index").alias("row_index"))
+    number = F.shiftleft(F.col("file_number").cast("long"), FILE_ROW_BITS) + F.col("row_index")
+    return (placed.join(F.broadcast(files), "row_file").withColumn("row_number", number)
+            .withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number"))
+            .select(*docs.columns, "row_number", "row_key"))
+
+
+def without_rows(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``numbered`` whose ``row_number`` is not in ``dropped``."""
+    return numbered.drop("row_key").join(dropped, "row_number", "left_anti").drop("row_number")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is under one half."""
     grammar = toxicity.fit_grammar(docs, jobs.toxicity_labels(spark, data_dir))
@@ -23,21 +48,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group of equal texts."""
-    dropped = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    numbered = number_rows(docs)
+    copies = exact_dedup.exact_duplicates(numbered, key="row_key").where("not kept")
+    return without_rows(numbered, copies.select("row_key.row_number"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of every near-duplicate group."""
-    dropped = (near_dedup.near_duplicates(docs, shingle=3, max_bits=2)
-               .where("doc_id != component_id").select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti")
+    numbered = number_rows(docs)
+    copies = (near_dedup.near_duplicates(numbered, shingle=3, max_bits=2, key="row_key")
+              .where("doc_id != component_id"))
+    return without_rows(numbered, copies.select("doc_id.row_number"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of ten words from the benchmark."""
-    leaks = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    numbered = number_rows(docs)
+    leaks = decontamination.contamination(
+        numbered.select(F.col("row_number").alias("doc_id"), "text"),
+        read_table(spark, data_dir, "benchmark"))
+    return without_rows(numbered, leaks.select(F.col("doc_id").alias("row_number")))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

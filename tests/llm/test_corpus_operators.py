@@ -278,3 +278,25 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
         kept = stage(spark, docs, small_dir)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
     assert corpus_pipeline.run(spark, small_dir).where("not exact").count() == 0
+
+
+def test_pipeline_stages_tell_rows_with_null_or_repeated_ids_apart(spark, tmp_path):
+    import corpus_pipeline
+
+    passage = "a b c d e f g h i j"
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+
+    def kept(stage, rows):
+        path = f"{tmp_path}/{stage.__name__}"
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(path)
+        docs = stage(spark, spark.read.parquet(path), str(tmp_path))
+        return sorted(docs.collect(), key=str)
+
+    rows = [(1, "same text here"), (1, "same text here"), (None, "same text here"), (2, "other words"),
+            (2, "same text here"), (None, "third one"), (None, "third one")]
+    once = sorted([(1, "same text here"), (2, "other words"), (None, "third one")], key=str)
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        assert sorted(map(tuple, kept(stage, rows)), key=str) == once
+    rows = [(None, passage), (3, passage), (3, "clean"), (None, "clean too")]
+    assert {r.text for r in kept(corpus_pipeline.drop_benchmark_leaks, rows)} == {"clean", "clean too"}

@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from veriyol.llm.components import connected_components
 from veriyol.llm.text import text_function
@@ -49,14 +50,18 @@ def simhash(text: str | None, shingle: int = 3) -> int:
 
 def fingerprints(documents: DataFrame, shingle: int = 3, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the SimHash as a signed long) of every row."""
+    """``doc_id`` and ``fingerprint`` (the SimHash as a signed long) of every row.
+
+    ``key`` is an integer column, or a struct, which is kept as it is.
+    """
 
     def prepare():
         return lambda text: int(np.uint64(simhash(text, shingle)).astype(np.int64))
 
     sign = text_function(prepare, "long", pa.int64())
-    return documents.select(F.col(key).cast("long").alias("doc_id"),
-                            sign(text).alias("fingerprint"))
+    struct = isinstance(documents.schema[key].dataType, StructType)
+    doc_id = F.col(key) if struct else F.col(key).cast("long")
+    return documents.select(doc_id.alias("doc_id"), sign(text).alias("fingerprint"))
 
 
 def ball(radius: int) -> list[int]:
