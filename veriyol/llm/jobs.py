@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veriyol.llm import (bpe, decontamination, exact_dedup, language_id, license_scan, near_dedup,
-                         quality, sharding, token_files, toxicity)
+from veriyol.llm import (bpe, decontamination, exact_dedup, language_id, license_scan, manifest,
+                         near_dedup, quality, sharding, token_files, toxicity)
 from veriyol.llm.text import fold, words
 from veriyol.session import run_folder
 from veriyol.sources import read_table
@@ -113,3 +113,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return (quality.score_quality(documents, weights, F.col("source"), F.col("lang"))
             .withColumn("held_out", fold(F.col("doc_id"), 5) == 0)
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle leaf, roots and proof of every document, and whether the proof still holds after the
+    ``n_chars`` of about one document in seven was changed."""
+    documents = read_table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    n_chars = F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaf = manifest.leaf_digest([F.col(f) for f in fields])
+    found = manifest.leaf_digest([n_chars if f == "n_chars" else F.col(f) for f in fields])
+    rows = documents.select("doc_id", "lang", leaf.alias("leaf"), found.alias("found"))
+    return (manifest.build_manifest(rows, "doc_id", "lang", "leaf")
+            .withColumn("folded_root", manifest.fold(F.col("found"), F.col("path")))
+            .select("doc_id", "leaf", "subroot", "root",
+                    F.sha2(manifest.proof(F.col("path")).cast("binary"), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
