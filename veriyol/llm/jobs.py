@@ -5,13 +5,13 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veriyol.llm import (bpe, decontamination, exact_dedup, language_id, license_scan, manifest,
-                         near_dedup, quality, sharding, token_files, toxicity)
+from veriyol.llm import (alignment, bpe, decontamination, exact_dedup, language_id, license_scan,
+                         manifest, near_dedup, personal_data, quality, sharding, token_files, toxicity)
 from veriyol.llm.text import fold, words
-from veriyol.session import run_folder
+from veriyol.session import materialize, run_folder
 from veriyol.sources import read_table
 
 
@@ -130,3 +130,33 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "leaf", "subroot", "root",
                     F.sha2(manifest.proof(F.col("path")).cast("binary"), 256).alias("proof_sha256"),
                     "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def document_alignment(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match in every document, and how common the
+    linked pairs of ids are in all documents."""
+    ranks, model = (spark.sparkContext.broadcast(tokenizer_file(name, folder).read_bytes())
+                    for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    aligned = materialize(alignment.align_documents(
+        read_table(spark, data_dir, "documents"), lambda: alignment.byte_level_encoder(ranks.value),
+        lambda: alignment.piece_encoder(model.value)))
+    counts = alignment.pair_counts(aligned, len(alignment.piece_encoder(model.value).pieces))
+    return alignment.score_links(aligned, counts).withColumnsRenamed({"n_left": "n_a", "n_right": "n_b"}).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and checksum of the plain spans, and all spans."""
+    found = read_table(spark, data_dir, "documents").select(
+        "doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = F.filter("found", lambda s: ~s["disguised"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(written(plain).cast("binary"), 256).alias("base_sha256"),
+                        written(F.col("found")).alias("spans"))
