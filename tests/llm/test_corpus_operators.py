@@ -79,6 +79,32 @@ def test_token_files_round_trip(documents, empty, spark, tmp_path):
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_token_files_with_repeated_and_null_keys(spark, tmp_path):
+    texts = ["one", "two three", None, "one", "four five six"]
+    rows = [(7, texts[0]), (7, texts[1]), (None, texts[2]), (None, texts[3]), (9, texts[4])]
+    path = tokenizer("word_bpe_49k.json")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(3),
+                                  f"{tmp_path}/ids", path.read_text(encoding="utf-8"))
+    plain = tokenizers.Tokenizer.from_file(str(path))
+    expected = [(k, [*plain.encode(t or "", add_special_tokens=False).ids, 1]) for k, t in rows]
+    read = sorted(token_files.read_token_files(spark, f"{tmp_path}/ids").collect(), key=lambda r: r.start)
+    assert sorted(((r.key, np.frombuffer(r.ids, "<u4").tolist()) for r in read), key=str) == sorted(expected, key=str)
+    assert [r.start for r in read] == np.cumsum([0, *(len(r.ids) // 4 for r in read)])[:-1].tolist()
+    found = token_files.fetch_documents(spark, f"{tmp_path}/ids", [9, 8, 100]).collect()
+    assert [(r.key, np.frombuffer(r.ids, "<u4").tolist()) for r in found] == expected[4:]
+
+
+def test_keyed_access_reads_the_blocks_that_can_hold_the_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", 50)
+    monkeypatch.setattr(token_files, "ENCODED_AT_ONCE", 10)
+    documents = spark.range(1000).selectExpr("id * 3 as doc_id", "'a b c d' as text")
+    token_files.write_token_files(documents, f"{tmp_path}/ids",
+                                  tokenizer("word_bpe_49k.json").read_text(encoding="utf-8"))
+    blocks = spark.read.parquet(f"{tmp_path}/ids")
+    assert blocks.count() > 50 and blocks.where("first_key <= 300 and last_key >= 300").count() == 1
+    assert [r.key for r in token_files.fetch_documents(spark, f"{tmp_path}/ids", [300, 301]).collect()] == [300]
+
+
 def test_index_rejects_unknown_keys():
     keys = list(range(0, 4000, 2))
     block = token_files.pack_block(0, 0, 0, keys, [np.uint32(k).tobytes() for k in keys])

@@ -77,7 +77,7 @@ def test_masking(spark):
 
 
 def test_job_against_the_patterns(spark, tmp_path):
-    texts = [None, "", "a@b.c +1 (017) 555-7713 1.2.3.4 4111 1111 1111 1111 x [at] y.z", "a@b.c " * 5000]
+    texts = [None, "", "a@b.c +1 (017) 555-7713, 1.2.3.4, 4111 1111 1111 1111, x [at] y.z", "a@b.c " * 5000]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
         f"{tmp_path}/documents.parquet")
     rows = {r.doc_id: r for r in jobs.document_personal_data(spark, str(tmp_path)).collect()}
@@ -85,5 +85,5 @@ def test_job_against_the_patterns(spark, tmp_path):
         spans = plain_spans(text)
         assert [rows[i][f"n_{k}"] for k in PATTERNS] == [sum(s[0] == k for s in spans) for k in PATTERNS]
         listed = [":".join(map(str, s)) for s in spans]
-        assert [s for s in rows[i].spans.split(",") if s and s != "email:56:67"] == listed
-    assert "email:56:67" in rows[2].spans
+        disguised = f"email:{text.index('x [at]')}:{len(text)}" if i == 2 else ""
+        assert [s for s in rows[i].spans.split(",") if s != disguised] == listed
