@@ -53,12 +53,16 @@ def recent_entries(listing: DataFrame, days: int = 10) -> DataFrame:
 
 
 def size_by_prefix(listing: DataFrame, depth: int = 1) -> DataFrame:
-    """Recursive size of '/' and of each path made of the first ``depth`` components of an
-    entry: each entry adds its size to '/' and to its own depth-``depth`` ancestor (or itself)."""
+    """Recursive size of '/' and of every directory of 1 to ``depth`` components.
+
+    An entry adds its size to '/', to the directories above it, listed themselves or not, and to its own
+    path if it is a directory. A file is never a prefix."""
     parts = components()
-    prefix = F.when(F.size(parts) >= depth,
-                    F.concat(F.lit("/"), F.array_join(F.slice(parts, 1, depth), "/")))
-    targets = F.filter(F.array(F.lit("/"), prefix), lambda x: x.isNotNull())
+    deepest = F.least(F.lit(depth), F.size(parts) - (~F.col("is_dir")).cast("int"))
+    above = F.when(deepest >= 1, F.transform(
+        F.sequence(F.lit(1), F.greatest(deepest, F.lit(1))),
+        lambda n: F.concat(F.lit("/"), F.array_join(F.slice(parts, F.lit(1), n), "/"))))
+    targets = F.concat(F.array(F.lit("/")), F.coalesce(above, F.array().cast("array<string>")))
     exploded = distinct_entries(listing).select(
         "host", "size_bytes", F.explode(targets).alias("prefix"))
     return exploded.groupBy("host", "prefix").agg(F.sum("size_bytes").cast("long").alias("size"))

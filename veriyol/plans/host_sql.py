@@ -70,11 +70,12 @@ WHERE timezone('UTC', modified_at) > timezone('UTC', listed_at) - INTERVAL 10 DA
 """
 
 SIZE_BY_PREFIX = LISTING + """,
-p AS (SELECT host, size_bytes, list_filter(string_split(path, '/'), lambda x: x <> '') AS parts
+p AS (SELECT host, size_bytes, is_dir, list_filter(string_split(path, '/'), lambda x: x <> '') AS parts
       FROM e),
 t AS (SELECT host, size_bytes, '/' AS prefix FROM p
       UNION ALL
-      SELECT host, size_bytes, '/' || parts[1] AS prefix FROM p WHERE len(parts) >= 1)
+      SELECT host, size_bytes, '/' || parts[1] AS prefix FROM p
+      WHERE len(parts) >= 2 OR len(parts) = 1 AND is_dir)
 SELECT host, prefix, sum(size_bytes)::BIGINT AS size FROM t GROUP BY host, prefix
 """
 

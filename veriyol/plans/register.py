@@ -13,8 +13,9 @@ from veriyol.operators import register_ops as O
 from veriyol.operators.vectors import add_vectors, vector_total
 from veriyol.session import input_signature, job_folder, run_folder, write_once
 from veriyol.sources import read_register, read_table, table_path
-from veriyol.sources.register import (parse_register_lines, per_file_line_kinds,
+from veriyol.sources.register import (classify_lines, parse_register_lines, per_file_line_kinds,
                                       quarantined_lines)
+from veriyol.sources.text_files import read_numbered_lines
 
 LINE_COLUMNS = ["file_name", "extracted_at", "delivered_at", "line_no", "line"]
 
@@ -40,6 +41,22 @@ def register_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{done}/register")
 
 
+def load_register_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the raw delivery files under ``path``, one file in each folder ``file_name=...``:
+    its number, first byte, kind, and the uid of records.
+
+    The records are stored as a typed table and the rejected lines in quarantine, both with the place that
+    they come from, once for the same files."""
+    lines = read_numbered_lines(spark, path, ("file_name",))
+
+    def write(target: str) -> None:
+        parse_register_lines(lines).write.parquet(f"{target}/register")
+        quarantined_lines(lines).write.parquet(f"{target}/quarantine")
+
+    write_once(spark, f"{job_folder(spark, 'register_files')}/{input_signature(spark, [path])}", write)
+    return classify_lines(lines).select("file_name", "line_no", "start_byte", "kind", "uid")
+
+
 def register_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register with every delivered change applied: each uid holds its latest extract."""
     # Copies in the register collapse in the merge's per-uid maximum; no separate distinct.

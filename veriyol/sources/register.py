@@ -14,9 +14,10 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veriyol.sources.text_files import read_numbered_lines
 from veriyol.sources.tables import REGISTER_COLUMNS
 
 HEADER_TOKEN = "uid"
@@ -64,16 +65,21 @@ def per_file_line_kinds(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("_kind", "kind"))
 
 
-def read_register_text(spark, path: str) -> tuple[DataFrame, DataFrame]:
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``kind`` ('header', 'record' or 'rejected') and the ``uid`` of records."""
+    c = _classified(lines)
+    kind = F.when(F.col("_kind") == "quarantine", F.lit("rejected")).otherwise(F.col("_kind"))
+    uid = F.when(F.col("_kind") == "record", F.get("_fields", 0).try_cast("long"))
+    return c.select(*lines.columns, kind.alias("kind"), uid.alias("uid"))
+
+
+def read_register_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """(records, quarantine) from raw tab-separated dump files at ``path``.
 
-    Each text line is classified and typed by the rules above; ``file_name`` is the file the
-    line came from. Text files carry no line numbers, so ``line_no`` is null here.
+    Each text line is classified and typed by the rules above; ``file_name`` is the path of its file and
+    ``line_no`` its number there.
     """
-    lines = (spark.read.text(path)
-             .select(F.input_file_name().alias("file_name"),
-                     F.lit(None).cast("long").alias("line_no"),
-                     F.col("value").alias("line")))
+    lines = read_numbered_lines(spark, path).withColumnRenamed("file", "file_name")
     return parse_register_lines(lines), quarantined_lines(lines)
 
 
