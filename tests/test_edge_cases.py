@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from veriyol.functions import vectors as V
 from veriyol.operators import lines as L
+from veriyol.operators import listings
 from veriyol.operators import lsh as H
 from veriyol.operators import population as P
 from veriyol.sources.tables import REGISTER_COLUMNS
@@ -321,3 +322,14 @@ def test_runner_passes_job_parameters(spark, small_dir, tmp_path):
     out = str(tmp_path / "migrants")
     assert main(["place_migrants", small_dir, out, "--params", '{"city": "NO SUCH CITY"}']) == 0
     assert spark.read.parquet(out).count() == 0
+
+
+def test_directory_sizes_count_directories_only(spark):
+    rows = [("/etc", True, 4), ("/etc/a.conf", False, 10), ("/etc/x/y", False, 100), ("/vmlinuz", False, 1000),
+            ("/var/log/b/c", False, 7), ("/var/log/b", True, 1), ("/var/log/b", True, 1)]
+    listing = spark.createDataFrame([("h", "2026-01-01", *r) for r in rows],
+                                    "host string, listed_at string, path string, is_dir boolean, size_bytes long")
+    found = [{r.prefix: r["size"] for r in listings.size_by_prefix(listing, depth).collect()} for depth in (1, 2, 3)]
+    assert found[0] == {"/": 1122, "/etc": 114, "/var": 8}
+    assert found[1] == found[0] | {"/etc/x": 100, "/var/log": 8}
+    assert found[2] == found[1] | {"/var/log/b": 8}

@@ -11,7 +11,8 @@ from veriyol.sources.tables import REGISTER_COLUMNS
 
 @pytest.mark.parametrize("job", ["register_ingest", "register_delta_upsert",
                                  "city_population_accounts", "duplicate_citizens", "vector_add_and_sum",
-                                 "register_line_kinds", "register_change_history"])
+                                 "register_line_kinds", "register_change_history", "register_tsv_exchange",
+                                 "register_feature_encoding"])
 def test_matches_expected_sql(spark, medium_dir, job):
     assert_same_rows(getattr(plans, job)(spark, medium_dir), getattr(sql, job.upper()),
                      medium_dir)

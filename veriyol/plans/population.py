@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veriyol.operators import cities as C
 from veriyol.operators import population as P
 from veriyol.plans.inputs import register_rows
 from veriyol.sources import read_table
@@ -178,3 +179,18 @@ def migration_by_place(spark: SparkSession, data_dir: str, city: str | None = No
     """Residents, arrivals, departures and the trend of movers by birth year, for every place or for
     those that ``city`` and ``district`` name."""
     return P.migration_by_place(_register(spark, data_dir), city, district)
+
+
+def household_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and size of each city's households, and how many elderly people live alone."""
+    return C.household_profile(_register(spark, data_dir))
+
+
+def city_surname_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likeness of the surnames of every two cities, next to the people who moved between them."""
+    return C.surname_similarity(_register(spark, data_dir))
+
+
+def birth_cohort_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every city's birth cohorts by gender, against what a count model expects."""
+    return C.birth_cohort_model(_register(spark, data_dir))

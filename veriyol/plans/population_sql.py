@@ -279,3 +279,33 @@ SELECT places.*, arrivals - departures AS net,
     sign(c) * greatest(abs(c) / sx - 0.24, 0) / (sx * (1 + 0.06 / sy)) END END AS trend
 FROM places LEFT JOIN m USING (city, district)
 """
+
+HOUSEHOLD_PROFILE = REGISTER_PREFIX + """,
+homes AS (SELECT address_city AS city, count(*) AS people, count(*) FILTER (WHERE age >= 65) AS old,
+            address_district IS NOT NULL AND address_neighborhood IS NOT NULL AND street_address IS NOT NULL
+              AND door_number IS NOT NULL AS known
+          FROM reg2
+          GROUP BY address_city, address_district, address_neighborhood, street_address, door_number)
+SELECT city, sum(people)::BIGINT AS residents, coalesce(sum(people) FILTER (WHERE known), 0)::BIGINT AS housed,
+  count(*) FILTER (WHERE known) AS households, avg(people) FILTER (WHERE known) AS avg_size,
+  count(*) FILTER (WHERE known AND people = 1) AS one_person,
+  coalesce(max(people) FILTER (WHERE known), 0) AS largest,
+  count(*) FILTER (WHERE known AND people = 1 AND old = 1) AS elderly_alone
+FROM homes GROUP BY city
+"""
+
+CITY_SURNAME_SIMILARITY = REGISTER_PREFIX + """,
+named AS (SELECT address_city AS city, count(*) AS total FROM reg2 WHERE last IS NOT NULL GROUP BY ALL),
+shares AS (SELECT address_city AS city, last, count(*) / any_value(total) AS share
+           FROM reg2 JOIN named ON city = address_city WHERE last IS NOT NULL GROUP BY address_city, last),
+pairs AS (SELECT a.city AS city_a, b.city AS city_b FROM named a JOIN named b ON a.city < b.city),
+overlap AS (SELECT a.city AS city_a, b.city AS city_b, count(*) AS n, sum(a.share * b.share) AS isonymy
+         FROM shares a JOIN shares b ON a.last = b.last AND a.city < b.city GROUP BY ALL),
+lengths AS (SELECT city, sum(share * share) AS s FROM shares GROUP BY city)
+SELECT city_a, city_b, coalesce(n, 0) AS shared_surnames, coalesce(isonymy, 0) AS isonymy,
+  coalesce(isonymy, 0) / sqrt(x.s * y.s) AS similarity,
+  (SELECT count(*) FROM reg2 WHERE registration_city = city_a AND address_city = city_b
+     OR registration_city = city_b AND address_city = city_a) AS movers
+FROM pairs LEFT JOIN overlap USING (city_a, city_b)
+JOIN lengths x ON x.city = city_a JOIN lengths y ON y.city = city_b
+"""

@@ -7,15 +7,21 @@ were.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from veriyol.operators import register_ops as O
+from veriyol.operators.encoding import encode_categories, number_categories
 from veriyol.operators.vectors import add_vectors, vector_total
+from veriyol.plans.inputs import register_rows
 from veriyol.session import input_signature, job_folder, run_folder, write_once
 from veriyol.sources import read_register, read_table, table_path
 from veriyol.sources.register import (classify_lines, parse_register_lines, per_file_line_kinds,
                                       quarantined_lines)
 from veriyol.sources.text_files import read_numbered_lines
+from veriyol.sources.tsv import read_tsv, write_tsv
 
 LINE_COLUMNS = ["file_name", "extracted_at", "delivered_at", "line_no", "line"]
 
@@ -109,3 +115,28 @@ def city_population_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "dump_lines", LINE_COLUMNS)
     return O.population_accounts(read_register(spark, data_dir),
                                  parse_register_lines(lines, O.CHANGE_ORDER))
+
+
+def register_tsv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register exported as tab-separated files with a header line, as read back from them."""
+    register = read_register(spark, data_dir)
+    path = run_folder(spark, "register_tsv")
+    write_tsv(register, path)
+    return read_tsv(spark, path, ", ".join(f"`{c}` {kind}" for c, kind in register.dtypes))
+
+
+def register_feature_encoding(
+        spark: SparkSession, data_dir: str,
+        columns: Sequence[str] = ("address_district", "address_neighborhood", "first")) -> DataFrame:
+    """Indicator features of every delivered record, by the categories of the register.
+
+    The numbering of the register's categories is stored once for the same register and columns, and
+    delivered records never change it."""
+    tag = hashlib.sha1("\n".join(columns).encode()).hexdigest()[:12]
+    folder = _folder(spark, "category_numbering", data_dir, ["citizens"]) + f"-{tag}"
+    stored = write_once(spark, folder, lambda target: number_categories(
+        register_rows(spark, data_dir), columns).write.parquet(f"{target}/numbering"))
+    records = parse_register_lines(read_table(spark, data_dir, "dump_lines", LINE_COLUMNS))
+    encoded = encode_categories(records.select("file_name", "line_no", "uid", *columns),
+                                spark.read.parquet(f"{stored}/numbering"), columns)
+    return encoded.select("file_name", "line_no", "uid", "size", "positions", "unseen")

@@ -146,3 +146,28 @@ run AS (SELECT grid.*, coalesce(start.n, 0) + sum(added + arrivals - departures)
 SELECT month, city, (closing - added - arrivals + departures)::BIGINT AS opening, added, arrivals,
   departures, closing::BIGINT AS closing FROM run
 """
+
+# Empty text is written like null, so it comes back as null.
+REGISTER_TSV_EXCHANGE = """
+SELECT uid, """ + ", ".join(f"nullif({c.strip()}, '') AS {c.strip()}" for c in FIELDS.split(",")) + """
+FROM citizens
+"""
+
+REGISTER_FEATURE_ENCODING = PARSED_LINES + """,
+r AS (SELECT DISTINCT * FROM citizens),
+seen AS (SELECT 1 AS c, address_district AS v FROM r UNION ALL SELECT 2, address_neighborhood FROM r
+         UNION ALL SELECT 3, first FROM r),
+counted AS (SELECT c, v, count(*) AS n FROM seen WHERE v IS NOT NULL GROUP BY c, v),
+numbered AS (SELECT c, v, row_number() OVER (PARTITION BY c ORDER BY n DESC, v) - 1 AS i,
+               count(*) OVER (PARTITION BY c) AS size FROM counted),
+starts AS (SELECT c, coalesce(sum(size - 1) OVER (ORDER BY c ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+             AS start FROM (SELECT DISTINCT c, size FROM numbered)),
+n AS (SELECT c, v, CASE WHEN i < size - 1 THEN (start + i)::INTEGER END AS p FROM numbered JOIN starts USING (c))
+SELECT file_name, line_no, uid, (SELECT count(p) FROM n)::INTEGER AS size,
+  list_filter([a.p, b.p, d.p], lambda x: x IS NOT NULL) AS positions,
+  list_filter([CASE WHEN address_district IS NOT NULL AND a.v IS NULL THEN 'address_district' END,
+               CASE WHEN address_neighborhood IS NOT NULL AND b.v IS NULL THEN 'address_neighborhood' END,
+               CASE WHEN first IS NOT NULL AND d.v IS NULL THEN 'first' END], lambda x: x IS NOT NULL) AS unseen
+FROM typed LEFT JOIN n a ON a.c = 1 AND a.v = address_district
+LEFT JOIN n b ON b.c = 2 AND b.v = address_neighborhood LEFT JOIN n d ON d.c = 3 AND d.v = first
+"""
