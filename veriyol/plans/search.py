@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veriyol.operators import lsh as H
+from veriyol.operators import pivots
 from veriyol.operators.lsh_store import (append_in_batches, build_and_store, index_path,
                                          load_family_or_none, read_index)
 from veriyol.operators.multi_probe import probing_search
 from veriyol.operators.near_duplicates import near_duplicates
+from veriyol.operators.pivots import radius_search
 from veriyol.operators.projection import fit_axes, project
 from veriyol.operators.search_eval import (compare_rankings, fetch_neighbor_vectors,
                                            label_neighborhood)
@@ -216,6 +218,23 @@ def high_recall_search(spark: SparkSession, data_dir: str, probes: dict[str, int
     return reduce(DataFrame.unionByName, parts)
 
 
+# Radius of each distance within which a corpus item counts as found.
+RADII = {"jaccard": 0.21, "hamming": 4.0, "cosine": 0.02, "euclidean": 2.0}
+
+
+def similarity_radius_search(spark: SparkSession, data_dir: str, radii: dict[str, float] | None = None) -> DataFrame:
+    """Every corpus item within the radius of each request, under each distance of ``radii``."""
+    return reduce(DataFrame.unionByName, [
+        radius_search(name, corpus_for(spark, data_dir, name), queries_for(spark, data_dir, name), radius)
+        .select(F.lit(name).alias("metric"), "*") for name, radius in (radii or RADII).items()])
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.001) -> DataFrame:
+    """Images connected by cosine distances of at most ``threshold``, with their group and its size."""
+    return pivots.near_duplicate_groups(SV.feature_corpus(spark, data_dir), threshold).withColumnRenamed(
+        "id", "image_id")
+
+
 # User-supplied families -------------------------------------------------------------------
 
 def manhattan_family(dim: int, n_hashes: int = 120, bands: int = 24,
