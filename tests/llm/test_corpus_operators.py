@@ -12,8 +12,9 @@ import tiktoken
 import tokenizers
 from pyspark.sql import functions as F
 
-from veriyol.llm import (bpe, components, decontamination, exact_dedup, jobs, language_id, license_scan,
+from veriyol.llm import (bpe, decontamination, exact_dedup, jobs, language_id, license_scan,
                          near_dedup, quality, sharding, token_files, toxicity)
+from veriyol.operators import components
 
 # Odd texts made up for the tests: null, empty, blank, repeated, accented, long.
 TEXTS = [None, "", " \t\n", "one", "one ", "o ne", "The MIT License, the mit license.", "ça été où ß Σ",
