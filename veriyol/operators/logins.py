@@ -31,6 +31,17 @@ def alerts_from_pairs(pairs: DataFrame, threshold: int = 3) -> DataFrame:
                     "sessions"))
 
 
+def alerts_from_sets(logins: DataFrame, threshold: int = 3) -> DataFrame:
+    """The rows of ``login_alert`` by one aggregation, which streams can keep up to date. It holds the distinct
+    users and sessions of a snapshot, at most as many as the host has terminals."""
+    sets = logins.groupBy(*SNAPSHOT).agg(
+        F.collect_set("user_name").alias("users"),
+        F.collect_set(F.concat_ws("\t", "user_name", "terminal")).alias("sessions"))
+    n_users = F.size("users").cast("long")
+    return sets.select(*SNAPSHOT, n_users.alias("n_users"), (n_users > threshold).alias("alert"),
+                       F.when(n_users <= threshold, F.sort_array("sessions")).alias("sessions"))
+
+
 def login_alert(logins: DataFrame, threshold: int = 3) -> DataFrame:
     """Per host and snapshot: distinct users, the alert flag (more than ``threshold`` users),
     and, when there is no alert, the sorted distinct 'user<TAB>terminal' texts."""

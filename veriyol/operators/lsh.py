@@ -232,25 +232,24 @@ def scored_candidates(items: DataFrame, requests: DataFrame, bands: int, rows: i
     """(query_id, k, id, distance, band_hits) for every item that shares a whole band with a request.
 
     ``items`` is an ``item_table``; ``requests`` has the same columns with ``query_id`` and ``k`` in
-    place of ``id``. A pair that shares several bands is kept at the first of them only, so no shuffle
-    is needed to remove repeats, and the distance is computed where the item lies. The requests are
-    stored first, so that Spark knows their size and broadcasts them if they are small.
+    place of ``id``. Only ids and one number per band meet in the join, so requests can be as many as items:
+    a pair's shared bands are counted, and both values are fetched once for each pair. A bucket that holds a
+    large share of the items is split like any skewed join key. The requests are stored first, so that Spark
+    knows their size and broadcasts them if they are small.
     """
-    keys = _band_keys(rows, bands)
     cosine = distance is V.cosine_distance
     norm = V.norm("value") if cosine else F.lit(None)
+    keys = _band_keys(rows, bands)
     asked = materialize(requests.select("query_id", "k", F.col("value").alias("q_value"),
-                                        norm.alias("q_norm"), keys.alias("q_keys")))
-    asked = asked.withColumn("band_key", F.explode("q_keys"))
-    placed = (items.select("id", "value", norm.alias("norm"), keys.alias("keys"))
-              .withColumn("band_key", F.explode("keys")))
-    pairs = (placed.join(asked, "band_key")
-             .withColumn("shared", F.array_intersect("keys", "q_keys"))
-             .where(F.col("shared")[0] == F.col("band_key")))
+                                        norm.alias("q_norm"), keys.alias("keys")))
+    pairs = (items.select("id", F.explode(keys).alias("band_key"))
+             .join(asked.select("query_id", F.explode("keys").alias("band_key")), "band_key")
+             .groupBy("id", "query_id").agg(F.count(F.lit(1)).alias("band_hits")))
+    pairs = (pairs.join(items.select("id", "value", norm.alias("norm")), "id")
+             .join(asked.drop("keys"), "query_id"))
     d = (V.cosine_distance_from_norms("q_value", "value", "q_norm", "norm") if cosine
          else distance(F.col("q_value"), F.col("value")))
-    return pairs.select("query_id", "k", "id", d.alias("distance"),
-                        F.size("shared").cast("long").alias("band_hits"))
+    return pairs.select("query_id", "k", "id", d.alias("distance"), "band_hits")
 
 
 def request_table(family: HashFamily, queries: DataFrame, value_col: str, sign_col: str,

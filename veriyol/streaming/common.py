@@ -65,9 +65,10 @@ def stored_batches(spark: SparkSession, folder: str, table: str) -> DataFrame |
     return spark.read.parquet(*parts).withColumn("batch_id", number)
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything that has arrived, in micro-batches, then stop."""
-    query = (stream.writeStream.foreachBatch(handler)
+def run_available(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    """Process everything that has arrived, in micro-batches, then stop. In ``mode`` "update", batches hold the
+    groups of an aggregation that changed."""
+    query = (stream.writeStream.foreachBatch(handler).outputMode(mode)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

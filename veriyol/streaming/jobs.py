@@ -31,32 +31,18 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "batch_id")
 def login_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login alerts kept current as snapshot rows arrive, late and repeated rows included.
 
-    Spark's streaming de-duplication keeps each (host, snapshot, user, terminal) once; every
-    micro-batch appends its new pairs and recomputes the alert rows of the snapshots it touched
-    from all pairs stored so far. The alert table is a log of such updates; its current state
-    is the latest row of each snapshot.
+    The state store keeps the distinct users and sessions of every snapshot, so a micro-batch adds its own
+    rows to them and never reads what earlier batches stored. Its updated snapshots are appended to a log,
+    whose current state is the latest row of each snapshot.
     """
-    folder = stream_folder(spark, "login_alert_stream", data_dir)
-    stream = (stream_table(spark, data_dir, "logins")
-              .select(*SNAPSHOT, "user_name", "terminal")
-              .dropDuplicates([*SNAPSHOT, "user_name", "terminal"]))
+    # The name says what the checkpoint holds, so progress of a different kind is never resumed.
+    folder = stream_folder(spark, "login_alert_state", data_dir)
+    snapshots = LG.alerts_from_sets(stream_table(spark, data_dir, "logins"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("snapshot_day", F.to_date("snapshot_at"))
-        dated.persist()
-        store_batch(dated, folder, "pairs", batch_id)
-        # Only the days this batch touched are read back: the filter on a handful of values skips
-        # the stored files of other days by their statistics.
-        days = [r[0] for r in dated.select("snapshot_day").distinct().collect()]
-        touched = dated.select(*SNAPSHOT).distinct()
-        stored = (stored_batches(spark, folder, "pairs").where(F.col("snapshot_day").isin(days))
-                  .drop("batch_id", "snapshot_day").distinct())
-        pairs = stored.join(touched, SNAPSHOT, "left_semi")
-        alerts = LG.alerts_from_pairs(pairs, 3)
-        store_batch(alerts, folder, "alerts", batch_id)
-        dated.unpersist()
+        store_batch(batch, folder, "alerts", batch_id)
 
-    run_available(stream, handle, f"{folder}/checkpoint")
+    run_available(snapshots, handler=handle, checkpoint=f"{folder}/checkpoint", mode="update")
     log = stored_batches(spark, folder, "alerts")
     if log is None:
         return spark.createDataFrame(
