@@ -280,6 +280,16 @@ def test_byte_tokens_match_the_library_and_decode(documents, spark):
         assert r.decoded == (TEXTS[r.doc_id] or "").encode()
 
 
+def test_long_words_match_the_library():
+    ranks = bpe.parse_ranks(tokenizer("byte_bpe_multi_50k.tiktoken").read_bytes())
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec, rng = bpe.Codec(ranks), np.random.default_rng(6)
+    # Made-up runs of letters without a break.
+    for letters, size in (("ab", 500), ("a", 777), ("theéin", 3000), ("中文語", 900), ("acgt", 300_000)):
+        text = "".join(rng.choice(list(letters), size))
+        assert codec.encode(text) == library.encode_ordinary(text)
+
+
 def test_held_out_accuracy(spark, medium_dir):
     known = spark.read.parquet(f"{medium_dir}/documents.parquet").join(
         spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id", "left")

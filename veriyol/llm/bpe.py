@@ -7,6 +7,7 @@ text are those of its words in order. Decoding concatenates the byte pieces of t
 from __future__ import annotations
 
 import base64
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -22,6 +23,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # Distinct words whose ids a task remembers between batches.
 WORDS_KEPT = 300_000
+# Bytes from which a word's merges are kept in a heap instead of being searched for each time.
+LONG_WORD = 200
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -35,6 +38,8 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     whole = ranks.get(word)
     if whole is not None:
         return [whole]
+    if len(word) >= LONG_WORD:
+        return merge_long_word(word, ranks)
     pieces = [word[i:i + 1] for i in range(len(word))]
     never = len(ranks) + 1
     joint = [ranks.get(word[i:i + 2], never) for i in range(len(word) - 1)]
@@ -53,6 +58,37 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in pieces]
 
 
+def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """``merge_word`` for runs without a break, such as encoded data, in time that grows with their length.
+
+    A piece is known by where it starts; ``ends`` says where it ends, and ``before`` where the one before it
+    starts. Merges in the heap whose pieces have changed since are skipped."""
+    size = len(word)
+    ends, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    merges = [(ranks[word[i:i + 2]], i, i + 2) for i in range(size - 1) if word[i:i + 2] in ranks]
+    heapify(merges)
+    while merges:
+        _, start, end = heappop(merges)
+        middle = ends[start]
+        if not start < middle < end or ends[middle] != end:
+            continue
+        ends[start], ends[middle] = end, 0
+        if end < size:
+            before[end] = start
+            joint = ranks.get(word[start:ends[end]])
+            if joint is not None:
+                heappush(merges, (joint, start, ends[end]))
+        if start:
+            joint = ranks.get(word[before[start]:end])
+            if joint is not None:
+                heappush(merges, (joint, before[start], end))
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[word[start:ends[start]]])
+        start = ends[start]
+    return ids
+
+
 class Codec:
     """Encodes texts and decodes ids by one rank table."""
 

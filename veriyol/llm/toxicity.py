@@ -125,8 +125,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int) -> DataF
     return documents.select("doc_id", "text").join(chosen, "doc_id")
 
 
-def learned_insults(sample: DataFrame, most: int = 20_000) -> tuple[set[str], set[str]]:
-    """Words and stems that toxic documents single out, at most ``most`` of them.
+def learned_insults(sample: DataFrame) -> tuple[set[str], set[str]]:
+    """Words and stems that toxic documents single out; ``sample`` is bounded, and so are they.
 
     A word counts once per word before it, not once per occurrence, so a phrase that was copied
     into many documents is one piece of evidence. A stem must be continued in three or more ways, none
@@ -162,7 +162,7 @@ def learned_insults(sample: DataFrame, most: int = 20_000) -> tuple[set[str], se
              .unionByName(stems.select("word", "toxic", "clean", F.lit(True).alias("stem")))
              .where("toxic > 0").withColumn("evidence", evidence)
              .where((F.col("evidence") >= LEAST_EVIDENCE) & (ratio >= LEAST_RATIO)))
-    rows = table.orderBy(F.desc("evidence"), "word", "stem").limit(most).collect()
+    rows = table.select("word", "stem").collect()
     return {r.word for r in rows if not r.stem}, {r.word for r in rows if r.stem}
 
 
