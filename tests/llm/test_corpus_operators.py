@@ -335,5 +335,9 @@ def test_pipeline_stages_tell_rows_with_null_or_repeated_ids_apart(spark, tmp_pa
     once = sorted([(1, "same text here"), (2, "other words"), (None, "third one")], key=str)
     for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
         assert sorted(map(tuple, kept(stage, rows)), key=str) == once
+    path = f"{tmp_path}/named"
+    spark.createDataFrame([(1, "a", 7), (1, "a", 7)], "doc_id long, text string, row_number int").write.parquet(path)
+    docs = corpus_pipeline.drop_copies(spark, spark.read.parquet(path), str(tmp_path))
+    assert [r.asDict() for r in docs.collect()] == [{"doc_id": 1, "text": "a", "row_number": 7}]
     rows = [(None, passage), (3, passage), (3, "clean"), (None, "clean too")]
     assert {r.text for r in kept(corpus_pipeline.drop_benchmark_leaks, rows)} == {"clean", "clean too"}
