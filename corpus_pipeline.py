@@ -23,21 +23,21 @@ FILE_ROW_BITS = 40
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_number``, unique and the same each time the stored rows are read, and
-    ``row_key``, which orders rows by id (nulls last), then by that number."""
-    files = materialize(docs.select(F.col("_metadata.file_path").alias("row_file")).distinct()
-                        .withColumn("file_number", F.row_number().over(Window.orderBy("row_file"))))
-    placed = docs.select("*", F.col("_metadata.file_path").alias("row_file"),
-                         F.col("_metadata.row_index").alias("row_index"))
-    number = F.shiftleft(F.col("file_number").cast("long"), FILE_ROW_BITS) + F.col("row_index")
-    return (placed.join(F.broadcast(files), "row_file").withColumn("row_number", number)
-            .withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number"))
-            .select(*docs.columns, "row_number", "row_key"))
+    """``docs`` with ``_stored_row``, unique and the same each time the stored rows are read, and
+    ``_stored_key``, which orders rows by id (nulls last), then by that number."""
+    files = materialize(docs.select(F.col("_metadata.file_path").alias("_stored_file")).distinct()
+                        .withColumn("_file_number", F.row_number().over(Window.orderBy("_stored_file"))))
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_stored_file"),
+                         F.col("_metadata.row_index").alias("_stored_index"))
+    number = F.shiftleft(F.col("_file_number").cast("long"), FILE_ROW_BITS) + F.col("_stored_index")
+    return (placed.join(F.broadcast(files), "_stored_file").withColumn("_stored_row", number)
+            .withColumn("_stored_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_stored_row"))
+            .select(*docs.columns, "_stored_row", "_stored_key"))
 
 
 def without_rows(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of ``numbered`` whose ``row_number`` is not in ``dropped``."""
-    return numbered.drop("row_key").join(dropped, "row_number", "left_anti").drop("row_number")
+    """The documents of ``numbered`` whose ``_stored_row`` is not in ``dropped``."""
+    return numbered.drop("_stored_key").join(dropped, "_stored_row", "left_anti").drop("_stored_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,25 +49,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group of equal texts."""
     numbered = number_rows(docs)
-    copies = exact_dedup.exact_duplicates(numbered, key="row_key").where("not kept")
-    return without_rows(numbered, copies.select("row_key.row_number"))
+    copies = exact_dedup.exact_duplicates(numbered, key="_stored_key").where("not kept")
+    return without_rows(numbered, copies.select("_stored_key._stored_row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of every near-duplicate group."""
     numbered = number_rows(docs)
-    copies = (near_dedup.near_duplicates(numbered, shingle=3, max_bits=2, key="row_key")
+    copies = (near_dedup.near_duplicates(numbered, shingle=3, max_bits=2, key="_stored_key")
               .where("doc_id != component_id"))
-    return without_rows(numbered, copies.select("doc_id.row_number"))
+    return without_rows(numbered, copies.select("doc_id._stored_row"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of ten words from the benchmark."""
     numbered = number_rows(docs)
     leaks = decontamination.contamination(
-        numbered.select(F.col("row_number").alias("doc_id"), "text"),
+        numbered.select(F.col("_stored_row").alias("doc_id"), "text"),
         read_table(spark, data_dir, "benchmark"))
-    return without_rows(numbered, leaks.select(F.col("doc_id").alias("row_number")))
+    return without_rows(numbered, leaks.select(F.col("doc_id").alias("_stored_row")))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
