@@ -301,6 +301,24 @@ def test_held_out_accuracy(spark, medium_dir):
         assert share >= least, job.__name__
 
 
+def test_small_sites_are_drawn_to_the_rate_of_all(spark):
+    # Made-up texts, half of them noise; the weights look at marked words alone.
+    weights = np.zeros(len(quality.FEATURES))
+    weights[:2] = 2.0, -8.0
+    rows = [(i, "fine words" if i % 2 else "#a #b", f"small{i}") for i in range(40)]
+    rows += [(100 + i, "fine words", "good") for i in range(200)] + [(400 + i, "#a #b", "bad") for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+
+    def rates(df):
+        return {r.doc_id: r.host_rate for r in quality.score_quality(df, weights, F.col("source"), F.lit("")).collect()}
+
+    alone = rates(documents.where("doc_id < 100"))
+    assert max(alone.values()) - min(alone.values()) < 0.01
+    found = rates(documents)
+    assert found[100] > 0.8 and found[400] < 0.1 and abs(found[0] - found[1]) < 1e-9
+    assert quality.score_quality(documents.where("false"), weights, F.col("source"), F.lit("")).count() == 0
+
+
 def test_undetermined_language():
     profiles = language_id.Profiles({"en": language_id.count_ngrams("the cat")[0].tolist()})
     assert [profiles.predict(t)[0] for t in (None, "", "12 !", "the")] == ["und", "und", "und", "en"]

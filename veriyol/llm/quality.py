@@ -81,7 +81,8 @@ def _logit(p: Column) -> Column:
 
 
 def _shrunk(total: str, rows: str, towards: Column, strength: float) -> Column:
-    return (F.col(total) + strength * towards) / (F.col(rows) + strength)
+    """Rate of the other documents of a site, as if ``strength`` more of them had the rate ``towards``."""
+    return (F.col(total) - F.col("evidence") + strength * towards) / (F.col(rows) - 1 + strength)
 
 
 def score_quality(documents: DataFrame, weights: np.ndarray, host: Column, path: Column,
@@ -92,7 +93,8 @@ def score_quality(documents: DataFrame, weights: np.ndarray, host: Column, path:
     and ``path`` which part of it; null is a host or part of its own. Null texts count as empty.
     Sites are summed up inside each task before the shuffle, so a host with a third of all rows is
     a few partial sums. How strongly sites are drawn to the rate above follows from how much hosts
-    differ (the method of moments).
+    differ beyond what chance explains (the method of moments). A document's own evidence does not count
+    in the rates of its site.
     """
     def prepare():
         return lambda text: float(1 / (1 + np.exp(-np.clip(features(text) @ weights, -12, 12))))
@@ -103,18 +105,26 @@ def score_quality(documents: DataFrame, weights: np.ndarray, host: Column, path:
         F.coalesce(path.cast("string"), F.lit("")).alias("path"), judge(text).alias("evidence")))
 
     paths = judged.groupBy("host", "path").agg(
-        F.sum("evidence").alias("path_sum"), F.count(F.lit(1)).alias("path_rows"))
+        F.sum("evidence").alias("path_sum"), F.count(F.lit(1)).alias("path_rows"),
+        F.sum(F.col("evidence") ** 2).alias("path_squares"))
     hosts = paths.groupBy("host").agg(
-        F.sum("path_sum").alias("host_sum"), F.sum("path_rows").alias("host_rows"))
+        F.sum("path_sum").alias("host_sum"), F.sum("path_rows").alias("host_rows"),
+        F.sum("path_squares").alias("host_squares"))
     rate = F.col("host_sum") / F.col("host_rows")
-    overall, spread = hosts.agg(F.sum("host_sum") / F.sum("host_rows"), F.var_samp(rate)).first()
+    overall, spread, chance, inside, spare, everywhere = hosts.agg(
+        F.sum("host_sum") / F.sum("host_rows"), F.var_samp(rate), F.avg(1 / F.col("host_rows")),
+        F.sum(F.col("host_squares") - F.col("host_sum") * rate), F.sum(F.col("host_rows") - 1),
+        F.sum("host_squares") / F.sum("host_rows")).first()
     overall = 0.5 if overall is None else overall
-    strength = min(1e6, max(1.0, overall * (1 - overall) / max(spread or 0.0, 1e-9) - 1))
-    sites = (paths.join(hosts, "host")
-             .withColumn("host_rate", _shrunk("host_sum", "host_rows", F.lit(overall), strength))
-             .withColumn("path_rate", _shrunk("path_sum", "path_rows", F.col("host_rate"), strength))
-             .select("host", "path", "host_rate", "path_rate"))
+    # Variance of documents within a host; of all documents where no host has two.
+    within = inside / spare if spare else (everywhere or 0.0) - overall ** 2
+    between = max((spread or 0.0) - within * (chance or 0.0), 1e-9)
+    strength = min(1e6, max(1.0, within / between))
+    sites = paths.join(hosts, "host").select("host", "path", "host_sum", "host_rows", "path_sum", "path_rows")
+    judged = (judged.join(sites, ["host", "path"])
+              .withColumn("host_rate", _shrunk("host_sum", "host_rows", F.lit(overall), strength))
+              .withColumn("path_rate", _shrunk("path_sum", "path_rows", F.col("host_rate"), strength)))
     shift = _logit(F.col("path_rate")) - _logit(F.lit(overall))
-    return judged.join(sites, ["host", "path"]).select(
+    return judged.select(
         F.col("key").alias(key), "evidence", "host_rate", "path_rate",
         (1 / (1 + F.exp(-(_logit(F.col("evidence")) + shift)))).alias("score"))
