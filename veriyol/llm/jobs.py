@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from veriyol.llm import (alignment, bpe, decontamination, exact_dedup, language_id, license_scan,
                          manifest, near_dedup, personal_data, quality, sharding, token_files, toxicity)
+from veriyol.llm.rows import number_rows
 from veriyol.llm.text import fold, words
 from veriyol.session import materialize, run_folder
 from veriyol.sources import read_table
@@ -37,8 +38,11 @@ def document_token_ids(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group of equal texts of every document, and which of them stays."""
-    return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+    """Group of equal texts of every document, and which of them stays: exactly one row of each
+    group, also where ids are null or repeat."""
+    numbered = number_rows(read_table(spark, data_dir, "documents"))
+    return exact_dedup.exact_duplicates(numbered, key="_stored_key").select(
+        "_stored_key.doc_id", F.col("keep_id.doc_id").alias("keep_id"), "group_size", "kept", "text_sha256")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +73,20 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document stands in benchmark passages of ten words or more."""
-    documents = read_table(spark, data_dir, "documents")
-    found = decontamination.contamination(documents, read_table(spark, data_dir, "benchmark"))
+    """How much of every document stands in benchmark passages of ten words or more.
+
+    Each stored row is searched by itself, so a passage is never put together from rows that share an
+    id, and rows without an id are searched too.
+    """
+    documents = number_rows(read_table(spark, data_dir, "documents"))
+    found = decontamination.contamination(
+        documents.select(F.col("_stored_row").alias("doc_id"), "text"),
+        read_table(spark, data_dir, "benchmark")).withColumnRenamed("doc_id", "_stored_row")
     counted = documents.select(
-        "doc_id", F.coalesce(F.size(words(F.col("text"))), F.lit(0)).cast("long").alias("n_words"))
+        "_stored_row", "doc_id", F.coalesce(F.size(words(F.col("text"))), F.lit(0)).cast("long").alias("n_words"))
     items = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return counted.join(found, "doc_id", "left").select(
+    return counted.join(found, "_stored_row", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"))

@@ -37,8 +37,9 @@ REPORT = "said says wrote called claims quoted dit disait écrit sagte schrieb n
 SYMBOLS = {w: s for s, listed in [("person", PERSON), ("will", WILL), ("harm", HARM),
                                   ("not", NEGATION), ("said", REPORT)] for w in listed}
 READINGS = ["plain", "aimed", "denied", "quoted", "threat"]
-# Of a constant, the readings, and the share of matched words in the text.
-PRIOR_WEIGHTS = np.array([-4.0, 6.0, 8.0, 2.0, 2.0, 8.0, 1.0])
+# Of a constant, the readings, and the share of matched words in the text. Insults aimed at nobody
+# do not reach one half, however many there are.
+PRIOR_WEIGHTS = np.array([-4.0, 2.0, 8.0, 2.0, 2.0, 8.0, 1.0])
 WORD = re.compile(WORD_PATTERN)
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
 STEM_LENGTHS = range(4, 9)
