@@ -7,10 +7,10 @@ Naive Bayes. A multinomial model over one-hot category indicators (smoothing 1):
 ``prior(c) = (n_c + 1) / (N + C)`` and ``theta(c, j) = (n_cj + 1) / (m_c + D)``. Categories are
 numbered over all rows, most frequent first, ties by text; each feature's last category and
 null set no indicator. Training is a handful of aggregations: class counts, and per feature the
-counts of (value, class) pairs, turned into one dense array over classes per value. Rows are
-scored once per distinct combination of feature values (far fewer than rows), and the scores
-are joined back to the rows. Only the class table (one row per class) and a few scalars reach
-the driver; per-value evidence stays distributed however many categories there are.
+counts of (value, class) pairs that occur. Rows are scored once per distinct combination of feature
+values (far fewer than rows), against the classes those values occur with and the best of the
+others, and the scores are joined back to the rows. Classes and evidence stay distributed however
+many there are; only a few scalars reach the driver.
 
 Trend lines. The penalised least-squares line on one feature has a closed form in the
 population moments (elastic net with standardised features, as MLlib fits it):
@@ -28,10 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veriyol.operators.common import global_rank
+from veriyol.session import materialize
 
 SPLITS = (("train", 0.7), ("validation", 0.1), ("test", 0.2))
-# Class tables larger than this are not collected to the driver.
-MAX_CLASSES = 100_000
 # Scores are compared after rounding, so that mathematically equal scores tie exactly.
 SCORE_DECIMALS = 9
 
@@ -67,12 +66,12 @@ def hash_split(key: Column, salt: str, splits=SPLITS) -> Column:
 @dataclass
 class NaiveBayesModel:
     features: list[str]
-    classes: list[str]              # class text by class index (most frequent first)
-    log_prior: list[float]
-    log_denominator: list[float]    # log(m_c + D) per class
-    evidence: dict                  # feature -> DataFrame(value, ev array<double>), without the
-                                    # feature's last category, which sets no indicator
-    categories: DataFrame           # (value, n, feature): category counts of every feature
+    classes: DataFrame      # (class, size, log_prior, log_denominator): log(prior) and
+                            # log(m_c + D); ``size`` counts the class's rows of every split
+    evidence: DataFrame     # (feature, value, class, gain, known): log(n_cj + 1) of every class that
+                            # a value occurs with, and one row without a class per value, whose
+                            # ``known`` is 1. A feature's last category is left out
+    categories: DataFrame   # (value, n, feature): category counts of every feature
 
 
 def _indicator(feature: str, last) -> Column:
@@ -96,73 +95,88 @@ def fit_naive_bayes(rows: DataFrame, label_col: str, features: list[str],
     tails = categories.groupBy("feature").agg(
         F.max(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))).alias("last"),
         F.count(F.lit(1)).alias("k")).collect()
-    found = {r["feature"]: r for r in tails}
-    last_category, n_indicators = {}, 0
-    for f in features:
-        r = found.get(f)
-        last_category[f] = r["last"]["v"] if r else None
-        n_indicators += max(int(r["k"]) - 1, 0) if r else 0
+    last_category = dict.fromkeys(features) | {r["feature"]: r["last"]["v"] for r in tails}
+    n_indicators = sum(r["k"] - 1 for r in tails)
 
     ind_count = sum(F.when(_indicator(f, last_category[f]), 1).otherwise(0) for f in features)
-    all_counts = rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_all"))
-    per_class = train.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_c"),
-                                             F.sum(ind_count).alias("m_c"))
-    table = all_counts.join(per_class, label_col, "inner").limit(MAX_CLASSES + 1).collect()
-    if len(table) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    # Classes are numbered most frequent first over all rows, ties by text (code points).
-    table.sort(key=lambda r: (-r["n_all"], r[label_col]))
-    classes = [r[label_col] for r in table]
-    n_total = sum(r["n_c"] for r in table)
-    n_classes = len(classes)
-    log_prior = [math.log(r["n_c"] + 1) - math.log(n_total + n_classes) for r in table]
-    log_den = [math.log((r["m_c"] or 0) + n_indicators) if (r["m_c"] or 0) + n_indicators > 0
-               else 0.0 for r in table]
-
-    class_idx = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
-    evidence = {}
+    in_train = F.col(split_col) == "train"
+    sizes = materialize(
+        rows.where(F.col(label_col).isNotNull()).groupBy(F.col(label_col).alias("class"))
+        .agg(F.count(F.lit(1)).alias("size"), F.count_if(in_train).alias("n_c"),
+             F.sum(F.when(in_train, ind_count).otherwise(0)).alias("m_c")).where("n_c > 0"))
+    total = sizes.agg(F.sum("n_c").alias("rows"), F.count(F.lit(1)).alias("classes")).first()
+    weight = F.col("m_c") + F.lit(n_indicators)
+    classes = sizes.select(
+        "class", "size",
+        (F.log(F.col("n_c") + 1.0) - F.lit(math.log((total["rows"] or 0) + total["classes"] or 1)))
+        .alias("log_prior"),
+        F.when(weight > 0, F.log(weight.cast("double"))).otherwise(0.0).alias("log_denominator"))
+
+    evidence = None
     for f in features:
-        pairs = (rows.where(_indicator(f, last_category[f])).groupBy(f, label_col)
-                 .agg(F.count_if(F.col(split_col) == "train").alias("n_cj"))
-                 .withColumn("ci", class_idx[F.col(label_col)]))
-        per_value = pairs.groupBy(f).agg(F.map_from_entries(
-            F.filter(F.collect_list(F.struct("ci", "n_cj")), lambda e: e.ci.isNotNull())).alias("m"))
-        evidence[f] = per_value.select(
-            F.col(f).alias("value"),
-            F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)),
-                        lambda i: F.log1p(F.coalesce(F.col("m")[i], F.lit(0)).cast("double")))
-            .alias("ev"))
-    return NaiveBayesModel(features, classes, log_prior, log_den, evidence, categories)
+        seen = rows.where(_indicator(f, last_category[f])).select(F.col(f).alias("value"))
+        pairs = (train.where(_indicator(f, last_category[f]) & F.col(label_col).isNotNull())
+                 .groupBy(F.col(f).alias("value"), F.col(label_col).alias("class"))
+                 .agg(F.log1p(F.count(F.lit(1)).cast("double")).alias("gain"))
+                 .withColumn("known", F.lit(0)))
+        marks = seen.distinct().select("value", F.lit(None).cast("string").alias("class"),
+                                       F.lit(0.0).alias("gain"), F.lit(1).alias("known"))
+        part = pairs.unionByName(marks).withColumn("feature", F.lit(f))
+        evidence = part if evidence is None else evidence.unionByName(part)
+    return NaiveBayesModel(features, classes, materialize(evidence), categories)
+
+
+def _class_scores(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
+    """Per distinct combination of feature values (``combo``): one row for every class that one of its
+    values occurs with, and one without a class. ``known`` counts the values that the model knows;
+    ``base`` is the class's score without their evidence, ``score`` with it."""
+    combo = F.struct(*[F.col(f) for f in model.features])
+    # The entry without a feature keeps combinations of which the model knows no value.
+    entries = F.array(F.struct(F.lit("").alias("feature"), F.lit("").alias("value")),
+                      *[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"))
+                        for f in model.features])
+    values = (rows.select(*model.features).distinct()
+              .select(combo.alias("combo"), F.explode(entries).alias("e")).select("combo", "e.*"))
+    met = (values.join(model.evidence, ["feature", "value"], "left")
+           .where("feature = '' or known is not null")
+           .groupBy("combo", "class").agg(F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain"),
+                                          F.coalesce(F.sum("known"), F.lit(0)).alias("known"))
+           .withColumn("known", F.max("known").over(Window.partitionBy("combo"))))
+    base = F.col("log_prior") - F.col("known") * F.col("log_denominator")
+    return met.join(model.classes, "class", "left").select(
+        "combo", "known", "class", "size", F.round(base, SCORE_DECIMALS).alias("base"),
+        F.round(base + F.col("gain"), SCORE_DECIMALS).alias("score"))
+
+
+def _base_scores(model: NaiveBayesModel) -> DataFrame:
+    """``base`` of every class for each number of ``known`` values."""
+    known = F.explode(F.expr(f"sequence(0L, {len(model.features)}L)"))
+    return model.classes.select("*", known.alias("known")).withColumn(
+        "base", F.round(F.col("log_prior") - F.col("known") * F.col("log_denominator"), SCORE_DECIMALS))
 
 
 def score_combinations(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
-    """Per distinct feature combination: rounded class scores, the predicted class index (ties
-    to the more frequent class) and its posterior probability. A value that the model does not know
-    sets no indicator."""
-    combos = rows.select(*model.features).distinct()
-    n = len(model.classes)
-    scored = combos
-    for i, f in enumerate(model.features):
-        ev = model.evidence[f].withColumnRenamed("ev", f"_ev{i}")
-        scored = scored.join(ev, scored[f].eqNullSafe(ev["value"]), "left").drop("value")
-    prior = F.array(*[F.lit(v) for v in model.log_prior])
-    den = F.array(*[F.lit(v) for v in model.log_denominator])
-
-    def score(i):
-        s = prior[i]
-        for j in range(len(model.features)):
-            s = s + F.coalesce(F.col(f"_ev{j}")[i] - den[i], F.lit(0.0))
-        return F.round(s, SCORE_DECIMALS)
-
-    scored = scored.withColumn("scores", F.transform(F.sequence(F.lit(0), F.lit(n - 1)), score))
-    best = F.array_max("scores")
-    prob = F.lit(1.0) / F.aggregate(F.transform("scores", lambda s: F.exp(s - best)),
-                                    F.lit(0.0), lambda a, b: a + b)
-    classes = F.array(*[F.lit(c) for c in model.classes])
-    return scored.select(*model.features, "scores",
-                         (F.array_position("scores", best) - 1).cast("int").alias("pred_idx"),
-                         prob.alias("probability")).withColumn(
-        "predicted", classes[F.col("pred_idx")])
+    """Per distinct feature combination: the predicted class (ties to the more frequent class, then by
+    text) and its posterior probability. A value that the model does not know sets no indicator.
+
+    Evidence only raises a score, so the best class is either one that a value occurs with or the
+    best by its base score, which is the same for all combinations with as many known values.
+    """
+    def first(score: str) -> Column:
+        return F.min(F.when(F.col("class").isNotNull(), F.struct(
+            (-F.col(score)).alias("less"), (-F.col("size")).alias("rarity"), "class")))
+
+    bases = _base_scores(model)
+    tops = bases.groupBy("known").agg(F.max("base").alias("top"))
+    ground = F.broadcast(bases.join(F.broadcast(tops), "known").groupBy("known", "top").agg(
+        first("base").alias("ground"), F.sum(F.exp(F.col("base") - F.col("top"))).alias("all")))
+    raised = F.exp(F.col("score") - F.col("top")) - F.exp(F.col("base") - F.col("top"))
+    best = F.least("ground", "met")
+    return (_class_scores(model, rows).join(ground, "known", "left").groupBy("combo").agg(
+        first("score").alias("met"), F.first("ground").alias("ground"), F.first("top").alias("top"),
+        F.first("all").alias("all"), F.coalesce(F.sum(raised), F.lit(0.0)).alias("raised"))
+        .select("combo.*", best["class"].alias("predicted"),
+                (F.exp(-best["less"] - F.col("top")) / (F.col("all") + F.col("raised"))).alias("probability")))
 
 
 def _combo_join(rows: DataFrame, combos: DataFrame, features: list[str]) -> DataFrame:
@@ -175,32 +189,37 @@ def _combo_join(rows: DataFrame, combos: DataFrame, features: list[str]) -> Data
 
 def predict(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
     """``rows`` with ``predicted`` and ``probability``."""
-    combos = score_combinations(model, rows).select(*model.features, "predicted", "probability")
-    return _combo_join(rows, combos, model.features)
+    return _combo_join(rows, score_combinations(model, rows), model.features)
 
 
 def top_k_hits(model: NaiveBayesModel, rows: DataFrame, label_col: str, split_col: str,
                max_k: int) -> DataFrame:
     """(split, k, hits, total) for k = 1..max_k. The true class's rank counts classes with a
-    higher score, and equal scores of classes with a higher index (rarer); a class never seen
-    in training always misses. Rows are counted per (split, combination, label) first."""
-    combos = score_combinations(model, rows).select(*model.features, "scores")
-    grouped = rows.groupBy(split_col, label_col, *model.features).agg(
+    higher score, and equal scores of rarer classes (ties by the larger text); a class never seen
+    in training always misses. Rows are counted per (split, combination, label) first.
+
+    A class that is ahead by its base score is ahead by its score too, so the ``max_k`` classes with
+    the best base scores and those that a value occurs with decide every rank up to ``max_k``.
+    """
+    def place(score: str) -> Column:
+        return F.struct(F.col(score).alias("score"), (-F.col("size")).alias("rarity"), "class")
+
+    scored = _class_scores(model, rows)
+    combos = scored.where("class is null").select("combo", "known")
+    leaders = _base_scores(model).withColumn("turn", F.row_number().over(
+        Window.partitionBy("known").orderBy(place("base").desc()))).where(F.col("turn") <= max_k)
+    rivals = (scored.where("size is not null").select("combo", place("score").alias("rival"))
+              .unionByName(combos.join(F.broadcast(leaders), "known").select("combo", place("base").alias("rival")))
+              .groupBy("combo", F.col("rival.class").alias("class")).agg(F.max("rival").alias("rival"))
+              .withColumn("turn", F.row_number().over(Window.partitionBy("combo").orderBy(F.desc("rival"))))
+              .where(F.col("turn") <= max_k).select("combo", F.col("class").alias("_class"), "turn"))
+    counted = rows.groupBy(split_col, label_col, F.struct(*model.features).alias("combo")).agg(
         F.count(F.lit(1)).alias("w"))
-    joined = _combo_join(grouped, combos, model.features)
-    idx_map = F.create_map(*[x for i, c in enumerate(model.classes)
-                             for x in (F.lit(c), F.lit(i))])
-    li = idx_map[F.col(label_col)]
-    s_true = F.col("scores")[li]
-    rank = F.lit(1) + F.size(F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(len(model.classes) - 1)),
-                    lambda i: (F.col("scores")[i] > s_true)
-                    | ((F.col("scores")[i] == s_true) & (i > li))),
-        lambda b: b))
-    with_rank = joined.withColumn("true_rank", F.when(li.isNotNull(), rank))
-    aggs = [F.sum(F.when(F.col("true_rank") <= k, F.col("w")).otherwise(0)).alias(f"h{k}")
+    ranked = counted.join(rivals.withColumnRenamed("combo", "_combo"),
+                          F.col("combo").eqNullSafe(F.col("_combo")) & (F.col(label_col) == F.col("_class")), "left")
+    aggs = [F.sum(F.when(F.col("turn") <= k, F.col("w")).otherwise(0)).alias(f"h{k}")
             for k in range(1, max_k + 1)]
-    per_split = with_rank.groupBy(split_col).agg(F.sum("w").alias("total"), *aggs)
+    per_split = ranked.groupBy(split_col).agg(F.sum("w").alias("total"), *aggs)
     ks = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"h{k}").alias("hits"))
                              for k in range(1, max_k + 1)]))
     return per_split.select(F.col(split_col).alias("split"), "total", ks.alias("x")).select(
@@ -210,31 +229,17 @@ def top_k_hits(model: NaiveBayesModel, rows: DataFrame, label_col: str, split_co
 
 def save_model(model: NaiveBayesModel, path: str) -> None:
     """Store the class table, the category numbering of every feature and the evidence."""
-    spark = model.categories.sparkSession
-    spark.createDataFrame(
-        [(i, c, model.log_prior[i], model.log_denominator[i]) for i, c in
-         enumerate(model.classes)],
-        "index int, class string, log_prior double, log_denominator double",
-    ).write.parquet(f"{path}/classes")
+    model.classes.write.parquet(f"{path}/classes")
     numbered = global_rank(model.categories, [F.desc("n"), F.asc("value")], "index",
                            group=["feature"])
     numbered.withColumn("index", F.col("index") - 1).write.parquet(f"{path}/categories")
-    evidence = None
-    for f in model.features:
-        ev = model.evidence[f].withColumn("feature", F.lit(f))
-        evidence = ev if evidence is None else evidence.unionByName(ev)
-    evidence.write.parquet(f"{path}/evidence")
+    model.evidence.write.parquet(f"{path}/evidence")
 
 
 def load_model(spark: SparkSession, path: str, features: list[str]) -> NaiveBayesModel:
     """The model over ``features`` that ``save_model`` stored at ``path``, ready to score other rows."""
-    classes = spark.read.parquet(f"{path}/classes").orderBy("index").collect()
-    evidence = spark.read.parquet(f"{path}/evidence")
-    return NaiveBayesModel(
-        features, [r["class"] for r in classes], [r["log_prior"] for r in classes],
-        [r["log_denominator"] for r in classes],
-        {f: evidence.where(F.col("feature") == f).select("value", "ev") for f in features},
-        spark.read.parquet(f"{path}/categories"))
+    return NaiveBayesModel(features, *[spark.read.parquet(f"{path}/{part}")
+                                       for part in ("classes", "evidence", "categories")])
 
 
 # Trend lines ------------------------------------------------------------------------------

@@ -18,7 +18,7 @@ OUTPUT_DIR_CONF = "veriyol.output.dir"
 
 # Part of the key of stored results. Raise it when a rule behind them changes, so that results
 # stored by earlier versions are not used again.
-RULES_VERSION = 3
+RULES_VERSION = 4
 
 
 def build_session(app_name: str = "veriyol", master: str | None = None,
