@@ -9,7 +9,7 @@ from veriyol.sources.register import line_kinds, parse_register_lines, quarantin
 from veriyol.sources.tables import REGISTER_COLUMNS
 
 
-@pytest.mark.parametrize("job", ["register_ingest", "register_delta_upsert",
+@pytest.mark.parametrize("job", ["register_ingest", "register_delta_upsert", "register_bucket_merge",
                                  "city_population_accounts", "duplicate_citizens", "vector_add_and_sum",
                                  "register_line_kinds", "register_change_history", "register_tsv_exchange",
                                  "register_feature_encoding"])

@@ -30,25 +30,29 @@ def rows_of_repeated_uids(register: DataFrame) -> DataFrame:
     return register.join(repeated, "uid", "left_semi")
 
 
-def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per uid: the version with the latest (extracted_at, delivered_at, file_name,
-    line_no); rows of ``current`` without these columns rank below every change.
+def latest_versions(*registers: DataFrame) -> DataFrame:
+    """One row per uid of all ``registers``, with the columns of ``CHANGE_ORDER``: the version with the
+    latest (extracted_at, delivered_at, file_name, line_no). Rows without these columns rank below
+    every change.
 
     The choice is a ``max`` over a struct, an aggregate that is commutative and idempotent:
     the result does not depend on the order in which change files arrive or are applied,
     applying a file twice changes nothing, and a late file never replaces a newer extract.
     """
-    def versioned(df: DataFrame) -> DataFrame:
-        cols = [F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c)
+    fields = [c for c in REGISTER_COLUMNS if c != "uid"]
+    every = None
+    for rows in registers:
+        cols = [F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c)
                 for c, t in zip(CHANGE_ORDER, ("timestamp", "timestamp", "string", "long"))]
-        return df.select(*REGISTER_COLUMNS, *cols)
-
-    both = versioned(current).unionByName(versioned(changes))
-    row = F.struct(*[F.col(c) for c in CHANGE_ORDER],
-                   *[F.col(c) for c in REGISTER_COLUMNS if c != "uid"])
-    latest = both.groupBy("uid").agg(F.max(row).alias("v"))
-    return latest.select("uid", *[F.col(f"v.{c}").alias(c) for c in REGISTER_COLUMNS
-                                  if c != "uid"], F.col("v.extracted_at").alias("extracted_at"))
+        part = rows.select(*REGISTER_COLUMNS, *cols)
+        every = part if every is None else every.unionByName(part)
+    latest = every.groupBy("uid").agg(F.max(F.struct(*CHANGE_ORDER, *fields)).alias("v"))
+    return latest.select("uid", *[F.col(f"v.{c}").alias(c) for c in (*fields, *CHANGE_ORDER)])
+
+
+def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """``current`` with ``changes`` applied: the latest version of every uid and its ``extracted_at``."""
+    return latest_versions(current, changes).select(*REGISTER_COLUMNS, "extracted_at")
 
 
 def duplicate_uids(register: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from veriyol.operators import register_ops as O
+from veriyol.operators.buckets import merge_into_buckets, read_buckets, store_buckets
 from veriyol.operators.encoding import encode_categories, number_categories
 from veriyol.operators.vectors import add_vectors, vector_total
 from veriyol.plans.inputs import register_rows
@@ -20,6 +21,7 @@ from veriyol.session import input_signature, job_folder, run_folder, write_once
 from veriyol.sources import read_register, read_table, table_path
 from veriyol.sources.register import (classify_lines, parse_register_lines, per_file_line_kinds,
                                       quarantined_lines)
+from veriyol.sources.tables import REGISTER_COLUMNS
 from veriyol.sources.text_files import read_numbered_lines
 from veriyol.sources.tsv import read_tsv, write_tsv
 
@@ -76,6 +78,20 @@ def register_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{done}/register")
 
 
+def register_bucket_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register with every delivered change applied, kept in buckets by uid: only buckets with a
+    delivered uid are read and written again."""
+    def apply(target: str) -> None:
+        store_buckets(read_register(spark, data_dir), f"{target}/register")
+        merge_into_buckets(parse_register_lines(
+            read_table(spark, data_dir, "dump_lines", LINE_COLUMNS),
+            ("file_name", "line_no", "extracted_at", "delivered_at")), f"{target}/register")
+
+    folder = _folder(spark, "register_bucket_merge", data_dir, ["citizens", "dump_lines"])
+    done = write_once(spark, folder, apply)
+    return read_buckets(spark, f"{done}/register").select(*REGISTER_COLUMNS, "extracted_at")
+
+
 def register_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows affected by each kind of data-quality problem, per field."""
     return O.quality_report(read_register(spark, data_dir))

@@ -171,3 +171,6 @@ SELECT file_name, line_no, uid, (SELECT count(p) FROM n)::INTEGER AS size,
 FROM typed LEFT JOIN n a ON a.c = 1 AND a.v = address_district
 LEFT JOIN n b ON b.c = 2 AND b.v = address_neighborhood LEFT JOIN n d ON d.c = 3 AND d.v = first
 """
+
+# Buckets only decide what is written again, not what the register holds.
+REGISTER_BUCKET_MERGE = REGISTER_DELTA_UPSERT
