@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from veriyol.functions import vectors as V
 from veriyol.operators import lsh as H
+from veriyol.operators.block_search import coordinates, values_of, within
 from veriyol.operators.components import connected_components
 from veriyol.session import materialize
 
@@ -24,6 +25,8 @@ PIVOTS = 12
 # Items that the pivots are chosen from, and rows of a block at most.
 PIVOT_SAMPLE = 500
 BLOCK_ROWS = 1000
+# Requests that are compared with a block of items at once.
+REQUESTS_TOGETHER = 64
 # Allowance for rounding in the bounds; distances themselves are compared as they are.
 SLACK = 1e-6
 
@@ -49,8 +52,8 @@ def choose_pivots(name: str, corpus: DataFrame, value_col: str, count: int = PIV
 
 
 def pack_blocks(name: str, rows: DataFrame, key: str, value_col: str, pivots: np.ndarray) -> DataFrame:
-    """Blocks of neighbouring rows: ``block``, ``ids``, ``items``, their distances ``far`` to the pivots, and
-    the ``lower`` and ``upper`` ends of these.
+    """Blocks of neighbouring rows: ``block``, ``ids``, ``items``, and the ``lower`` and ``upper`` ends of
+    their distances to the pivots.
 
     Rows are sorted by nearest pivot, distance to it, and key, so equal values spread over blocks and tasks."""
     packed = value_col == "packed"
@@ -70,7 +73,7 @@ def pack_blocks(name: str, rows: DataFrame, key: str, value_col: str, pivots: np
                     distances = np.stack(part["far"].to_numpy())
                     yield pd.DataFrame({
                         "ids": [part["key"].to_numpy(np.int64).tobytes()],
-                        "items": [_matrix(part["value"], packed).tobytes()], "far": [distances.tobytes()],
+                        "items": [_matrix(part["value"], packed).tobytes()],
                         "lower": [distances.min(0)], "upper": [distances.max(0)]})
 
     placed = materialize(rows.select(F.col(key).alias("key"), F.col(value_col).alias("value"))
@@ -78,33 +81,26 @@ def pack_blocks(name: str, rows: DataFrame, key: str, value_col: str, pivots: np
                          .withColumn("near", F.array_min("far"))
                          .withColumn("cell", F.array_position("far", F.col("near"))))
     blocks = (placed.repartitionByRange("cell", "near", "key").sortWithinPartitions("cell", "near", "key")
-              .mapInPandas(pack, "ids binary, items binary, far binary, lower array<double>, upper array<double>"))
+              .mapInPandas(pack, "ids binary, items binary, lower array<double>, upper array<double>"))
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def near_blocks(a: DataFrame, b: DataFrame, reach: float) -> DataFrame:
-    """Numbers (``block_a``, ``block_b``) of the blocks that can hold rows within ``reach`` of each other. Only
-    the ends of their distances meet here."""
-    a, b = (df.select(F.col("block").alias(f"block_{s}"), F.col("lower").alias(f"lower_{s}"),
-                      F.col("upper").alias(f"upper_{s}")) for df, s in ((a, "a"), (b, "b")))
+    """Pairs of blocks that can hold rows within ``reach`` of each other: number, ids and items of both.
+
+    Blocks are read where they are stored, or broadcast if they are few; a block's contents are never shuffled or
+    written again for each of its pairs."""
+    a, b = (df.select(*(F.col(c).alias(f"{c}_{s}") for c in ("block", "ids", "items", "lower", "upper")))
+            for df, s in ((a, "a"), (b, "b")))
     apart = F.zip_with("lower_a", "upper_b", lambda low, high: low - high)
     other = F.zip_with("lower_b", "upper_a", lambda low, high: low - high)
-    return a.join(b, (F.array_max(apart) <= reach) & (F.array_max(other) <= reach)).select("block_a", "block_b")
-
-
-def _with_contents(pairs: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
-    for df, s in ((a, "a"), (b, "b")):
-        pairs = pairs.join(df.select(F.col("block").alias(f"block_{s}"), F.col("ids").alias(f"ids_{s}"),
-                                     F.col("items").alias(f"items_{s}"), F.col("far").alias(f"far_{s}")),
-                           f"block_{s}")
-    return pairs
+    return a.join(b, (F.array_max(apart) <= reach) & (F.array_max(other) <= reach)).drop(
+        "lower_a", "upper_a", "lower_b", "upper_b")
 
 
-def _contents(row, side: str, packed: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _contents(row, side: str, packed: bool) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(getattr(row, f"ids_{side}"), np.int64)
-    items = np.frombuffer(getattr(row, f"items_{side}"), np.int64 if packed else np.float64)
-    return (ids, items if packed else items.reshape(len(ids), -1),
-            np.frombuffer(getattr(row, f"far_{side}"), np.float64).reshape(len(ids), -1))
+    return ids, values_of(getattr(row, f"items_{side}"), len(ids), packed)
 
 
 def _hashable(name: str, rows: DataFrame, value_col: str) -> DataFrame:
@@ -129,16 +125,18 @@ def radius_search(name: str, corpus: DataFrame, queries: DataFrame, radius: floa
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                ids, values, far = _contents(row, "a", packed)
-                for query, value, distances in zip(*_contents(row, "b", packed), strict=True):
-                    near = np.flatnonzero((np.abs(far - distances) <= reach).all(1))
-                    d = H._np_distances(name, values[near], value)
+                (ids, values), (queries, wanted) = (_contents(row, side, packed) for side in "ab")
+                x, x2 = coordinates(name, values)
+                for start in range(0, len(queries), REQUESTS_TOGETHER):
+                    some = wanted[start:start + REQUESTS_TOGETHER]
+                    near = within(name, x, x2, *coordinates(name, some), radius)
+                    query, at = np.divmod(np.flatnonzero(near), len(ids))
+                    d = H._np_distances(name, values[at], some[query])
                     hit = d <= radius
-                    if hit.any():
-                        yield pd.DataFrame({"query_id": query, "id": ids[near[hit]],
-                                            "distance": np.where(d[hit] < 1e-9, 0.0, d[hit])})
+                    yield pd.DataFrame({"query_id": queries[start + query[hit]], "id": ids[at[hit]],
+                                        "distance": np.where(d[hit] < 1e-9, 0.0, d[hit])})
 
-    return _with_contents(near_blocks(items, asked, reach), items, asked).mapInPandas(compare, schema)
+    return near_blocks(items, asked, reach).mapInPandas(compare, schema)
 
 
 def _joined(adjacent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +165,9 @@ def near_duplicate_groups(corpus: DataFrame, threshold: float = 0.001) -> DataFr
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                (a, x, _), (b, y, _) = (_contents(row, side, False) for side in "ab")
+                (a, x), (b, y) = (_contents(row, side, False) for side in "ab")
+                if not within("cosine", *coordinates("cosine", x), *coordinates("cosine", y), threshold).any():
+                    continue
                 x, y = (v / np.linalg.norm(v, axis=1)[:, None] for v in (x, y))
                 adjacent = 1 - x @ y.T <= threshold
                 if row.block_a == row.block_b:
@@ -179,7 +179,7 @@ def near_duplicate_groups(corpus: DataFrame, threshold: float = 0.001) -> DataFr
                                         "b": a[np.concatenate([rows[linked], columns[met]])]})
 
     pairs = near_blocks(blocks, blocks, float(_metric("cosine", threshold)) + SLACK).where("block_a <= block_b")
-    links = materialize(_with_contents(pairs, blocks, blocks).mapInPandas(link, "a long, b long"))
+    links = materialize(pairs.mapInPandas(link, "a long, b long"))
     members = connected_components(links)
     groups = members.unionByName(members.select(F.col("root").alias("node"), "root").distinct())
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("group_size"))
