@@ -21,9 +21,10 @@ def test_only_items_out_of_reach_are_ruled_out(metric):
     assert B.within(metric, *B.coordinates(metric, x), *B.coordinates(metric, x[:50]), np.inf).all()
 
 
-@pytest.mark.parametrize("name", ["jaccard", "hamming", "cosine", "euclidean"])
-def test_candidates_share_a_band_and_never_become_rows(spark, name):
+@pytest.mark.parametrize(("name", "many"), [("jaccard", 1), ("hamming", 99), ("cosine", 1), ("euclidean", 99)])
+def test_candidates_share_a_band_and_never_become_rows(spark, monkeypatch, name, many):
     """3,000 made-up items, a third of them copies: few rows leave a task however many are candidates."""
+    monkeypatch.setattr(B, "MANY_REQUESTS", many)
     rng = np.random.default_rng(5)
     bits = name in ("jaccard", "hamming")
     x = rng.integers(0, 2, (3000, 12)) if bits else np.abs(rng.normal(size=(3000, 12)))

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veriyol.session import materialize
@@ -27,11 +27,23 @@ ITEMS_TOGETHER = 4096
 # Bucket keys in a block of requests, and results that a task holds before it hands them on.
 KEYS_TOGETHER = 2_000_000
 RESULTS_HELD = 20_000_000
+# From so many requests on, one item in FIRST_LOOK is compared first, to learn how near the others must be.
+MANY_REQUESTS = 2500
+FIRST_LOOK = 10
 
 FOUND = "query_id long, k long, id long, distance double, band_hits long, scored long"
 
 
-def _np_distances(metric: str, items: np.ndarray, q) -> np.ndarray:
+def _total(terms: np.ndarray) -> np.ndarray:
+    return terms.sum(axis=-1)
+
+
+def _total_in_order(terms: np.ndarray) -> np.ndarray:
+    """Row sums that add one value after the other, as column expressions do, so both round alike."""
+    return np.add.accumulate(terms, axis=-1)[..., -1]
+
+
+def _np_distances(metric: str, items: np.ndarray, q, total=_total) -> np.ndarray:
     """Distance of every item to ``q``, which is one value or one for each item."""
     if metric in ("jaccard", "hamming"):
         inter = np.bitwise_count(items & q).astype(np.float64)
@@ -41,12 +53,12 @@ def _np_distances(metric: str, items: np.ndarray, q) -> np.ndarray:
         with np.errstate(invalid="ignore", divide="ignore"):
             return 1.0 - inter / union
     if metric == "cosine":
-        dots = (items * q).sum(axis=1)
-        norms = np.sqrt((items * items).sum(axis=1)) * np.sqrt((q * q).sum(axis=-1))
+        dots = total(items * q)
+        norms = np.sqrt(total(items * items)) * np.sqrt(total(q * q))
         return 1.0 - dots / norms
     if metric == "euclidean":
         diff = items - q
-        return np.sqrt((diff * diff).sum(axis=1))
+        return np.sqrt(total(diff * diff))
     raise ValueError(metric)
 
 
@@ -130,11 +142,11 @@ class _Buckets:
 class _Requests:
     """Some requests with the nearest items that they have met so far."""
 
-    def __init__(self, metric: str, query_id, k, values, keys):
+    def __init__(self, metric: str, query_id, k, values, keys, reach):
         self.metric, self.query_id, self.k, self.values, self.keys = metric, query_id, k, values, keys
         self.wanted = np.maximum(k, 1)
         self.x, self.x2 = coordinates(metric, values)
-        self.reach = np.full(len(k), np.inf)
+        self.reach = reach.copy()
         self.scored = np.zeros(len(k), np.int64)
         self.found, self.new = [np.zeros(0, t) for t in (np.int64, np.int64, np.float64, np.int64)], []
 
@@ -146,7 +158,7 @@ class _Requests:
             parts = []
             for r in np.flatnonzero(count):
                 at = np.flatnonzero(members[r])
-                d = _np_distances(self.metric, values[at], self.values[r])
+                d = _np_distances(self.metric, values[at], self.values[r], _total_in_order)
                 near = ~(d > self.reach[r])
                 parts.append((np.full(near.sum(), r), at[near], d[near]))
             if not parts:
@@ -157,7 +169,8 @@ class _Requests:
             if members is not None:
                 near &= members
             row, at = np.divmod(np.flatnonzero(near), len(ids))
-            d = _np_distances(self.metric, values[at], self.values[row])
+            d = _np_distances(self.metric, values[at], self.values[row],
+                              _total if item_keys is None else _total_in_order)
             near = ~(d > self.reach[row])
             row, at, d = row[near], at[near], d[near]
         hits = (np.zeros(len(row), np.int64) if item_keys is None or sparse
@@ -175,15 +188,21 @@ class _Requests:
         kept = place < self.wanted[row]
         self.found, self.new = [row[kept], *(c[order][kept] for c in (ids, d, hits))], []
         last = place == self.wanted[row] - 1
-        self.reach[row[last]] = d[order][last]
+        self.reach[row[last]] = np.fmin(self.reach[row[last]], d[order][last])
 
     def result(self) -> pa.RecordBatch:
         self.settle()
         row, ids, d, hits = self.found
         first = np.searchsorted(row, row) == np.arange(len(row))
+        # Requests whose candidates here are all out of reach have a row without an item, for their number.
+        rest = np.setdiff1d(np.flatnonzero(self.scored), row)
+        every, none = np.concatenate([row, rest]), [None] * len(rest)
         return pa.RecordBatch.from_pydict({
-            "query_id": self.query_id[row], "k": self.k[row], "id": ids, "distance": d, "band_hits": hits,
-            "scored": np.where(first, self.scored[row], 0)})
+            "query_id": self.query_id[every], "k": self.k[every],
+            "id": pa.array([*ids.tolist(), *none], pa.int64()) if none else ids,
+            "distance": pa.array([*d.tolist(), *none], pa.float64()) if none else d,
+            "band_hits": np.concatenate([hits, np.zeros(len(rest), np.int64)]),
+            "scored": np.concatenate([np.where(first, self.scored[row], 0), self.scored[rest]])})
 
 
 def _search(metric: str, bits: bool, hashed: bool, sparse: bool):
@@ -220,11 +239,13 @@ def _read_requests(metric: str, bits: bool, hashed: bool, row: dict):
     """The requests of a block in small parts, the distinct keys they ask for, and each part's numbers of these."""
     query_id, k = (np.frombuffer(row[c], np.int64) for c in ("query_id", "k"))
     values = values_of(row["q_value"], len(k), bits)
+    reach = np.frombuffer(row["reach"], np.float64)
     keys = np.frombuffer(row["q_keys"], np.int64).reshape(len(k), -1) if hashed else None
     asked, codes = np.unique(keys, return_inverse=True) if hashed else (None, None)
     codes = codes.reshape(keys.shape).astype(np.int32) if hashed else None
     parts = [slice(s, s + REQUESTS_TOGETHER) for s in range(0, len(k), REQUESTS_TOGETHER)]
-    return ([_Requests(metric, query_id[p], k[p], values[p], keys[p] if hashed else None) for p in parts],
+    return ([_Requests(metric, query_id[p], k[p], values[p], keys[p] if hashed else None, reach[p])
+             for p in parts],
             asked, [codes[p] for p in parts] if hashed else None)
 
 
@@ -234,19 +255,30 @@ def nearest_items(metric: str, items: DataFrame, requests: DataFrame, sparse: bo
 
     ``items`` has ``id`` and ``value``, ``requests`` has ``query_id``, ``k`` and ``value``. With a column ``keys``
     in both, an array of bucket keys, only items that share a key with a request are its candidates; the sum of
-    ``scored`` is their number. All items have equally many keys, and so have all requests. ``sparse`` computes
+    ``scored`` is their number, also over rows without an ``id``. All items have equally many keys, and so have all requests. ``sparse`` computes
     distances to candidates alone, for requests that ask for other buckets than their own.
     """
     spark = items.sparkSession
     hashed, bits = "keys" in items.columns, dict(items.dtypes)["value"] == "bigint"
     asked = materialize(requests.select(
         "query_id", F.col("k").cast("long").alias("k"), F.col("value").alias("q_value"),
-        *([F.col("keys").alias("q_keys")] if hashed else [])))
+        *([F.col("keys").alias("q_keys")] if hashed else []), F.lit(np.inf).alias("reach")))
     size = asked.agg(F.count(F.lit(1)).alias("n"), *([F.max(F.size("q_keys")).alias("keys")] if hashed else [])).first()
     rows = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
     if hashed:
         rows = min(rows, max(KEYS_TOGETHER // max(size["keys"] or 1, 1), 1)) if rows > 0 else rows
     blocks = max(-(-size["n"] // max(rows, 1)), 1)
-    asked = materialize(packed(asked.repartition(blocks)).withColumn("block", F.monotonically_increasing_id()))
-    return packed(items.select("id", "value", *(["keys"] if hashed else []))).crossJoin(asked).mapInArrow(
-        _search(metric, bits, hashed, sparse), FOUND)
+    items = items.select("id", "value", *(["keys"] if hashed else []))
+
+    def search(items: DataFrame, asked: DataFrame) -> DataFrame:
+        asked = materialize(packed(asked.repartition(blocks)).withColumn("block", F.monotonically_increasing_id()))
+        return packed(items).crossJoin(asked).mapInArrow(_search(metric, bits, hashed, sparse), FOUND)
+
+    if size["n"] >= MANY_REQUESTS:
+        some = search(items.where(F.pmod(F.xxhash64("id"), F.lit(FIRST_LOOK)) == 0), asked).where("id IS NOT NULL")
+        nearest = Window.partitionBy("query_id").orderBy("distance", "id")
+        last = (some.withColumn("rank", F.row_number().over(nearest)).where("rank = greatest(k, 1)")
+                .select("query_id", F.col("distance").alias("reach")))
+        asked = materialize(asked.drop("reach").join(last, "query_id", "left")
+                            .withColumn("reach", F.coalesce("reach", F.lit(np.inf))))
+    return search(items, asked)

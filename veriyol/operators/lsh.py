@@ -197,8 +197,8 @@ def _band_keys(rows: int, bands: int) -> Column:
 
 
 def rank_results(scored: DataFrame, max_k: int) -> DataFrame:
-    """Keep each query's ``k`` nearest by (distance, id), numbered from 1."""
-    ranked = top_k_per_group(scored, ["query_id"], max(int(max_k), 1),
+    """Keep each query's ``k`` nearest by (distance, id), numbered from 1. Rows without an id are left out."""
+    ranked = top_k_per_group(scored.where("id IS NOT NULL"), ["query_id"], max(int(max_k), 1),
                              [F.asc("distance"), F.asc("id")])
     return ranked.where(F.col("rank") <= F.col("k")).withColumn("rank",
                                                                 F.col("rank").cast("int"))
