@@ -47,3 +47,14 @@ def test_candidates_share_a_band_and_never_become_rows(spark, monkeypatch, name,
     for key, row in want.items():
         assert abs(got[key].distance - row.distance) < 1e-9
         assert name in ("cosine", "euclidean") or (got[key].id, got[key].band_hits) == (row.id, row.band_hits)
+
+
+def test_results_to_merge_do_not_grow_with_tasks(spark, monkeypatch):
+    """Groups of requests share the tasks, so a request has results from few of them."""
+    monkeypatch.setattr(B, "MANY_REQUESTS", 10)
+    items = spark.range(4000).repartition(8).select("id", (F.col("id") % 50 + 1).alias("value"))
+    requests = spark.range(40).select(F.col("id").alias("query_id"), F.lit(7).alias("k"), (F.col("id") + 1).alias("value"))
+    found = B.nearest_items("hamming", items, requests)
+    assert 40 * 7 <= found.count() <= 40 * 7 * 2
+    ranked = H.rank_results(found, 7).where("query_id = 3").orderBy("rank").collect()
+    assert [(r.id, r.distance) for r in ranked] == [(3 + 50 * i, 0.0) for i in range(7)]

@@ -3,6 +3,10 @@
 Requests and items are packed into blocks, one row for each Arrow batch, and every block of items meets every
 block of requests. Only packed blocks move, never a row for each pair.
 
+Many requests are split into groups, and each task compares one group with a share of the items. The more groups,
+the larger the shares: a request has ``k`` results from every share, so what the tasks hand on grows with the
+requests alone, not with requests times tasks.
+
 * Hashed search looks requests up in the buckets of a block: every bucket has a bitmap of its items, and a
   request's candidates are the union of the bitmaps of its buckets.
 * Whether an item can still be among the ``k`` nearest is a linear inequality in the dot product of item and
@@ -16,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veriyol.session import materialize
@@ -24,12 +28,10 @@ from veriyol.session import materialize
 # Requests and items whose distances are in memory at once.
 REQUESTS_TOGETHER = 512
 ITEMS_TOGETHER = 4096
-# Bucket keys in a block of requests, and results that a task holds before it hands them on.
+# Requests in a group, and bucket keys that these ask for, at most; results that a task holds before it hands them on.
+MANY_REQUESTS = 2500
 KEYS_TOGETHER = 2_000_000
 RESULTS_HELD = 20_000_000
-# From so many requests on, one item in FIRST_LOOK is compared first, to learn how near the others must be.
-MANY_REQUESTS = 2500
-FIRST_LOOK = 10
 
 FOUND = "query_id long, k long, id long, distance double, band_hits long, scored long"
 
@@ -126,15 +128,21 @@ class _Buckets:
         self.bitmaps = self.bitmaps.view(np.uint64)
 
     def rows(self, asked: np.ndarray) -> np.ndarray:
-        """The bitmap of each key; 0, an empty one, for keys without items."""
-        place = np.minimum(np.searchsorted(self.known, asked), len(self.known) - 1)
-        return np.where(self.known[place] == asked, place + 1, 0)
+        """The bitmap of each of the distinct, sorted keys; 0, an empty one, for keys without items."""
+        few, many = sorted((self.known, asked), key=len)
+        place = np.minimum(np.searchsorted(many, few), len(many) - 1)
+        at = np.flatnonzero(many[place] == few)
+        rows = np.zeros(len(asked), np.int32)
+        own, theirs = (at, place[at]) if few is self.known else (place[at], at)
+        rows[theirs] = own + 1
+        return rows
 
     def members(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Matrix of the items in any of each request's buckets, and their numbers."""
         union = np.zeros((len(rows), self.bitmaps.shape[1]), np.uint64)
-        for column in rows.T:
-            union |= self.bitmaps[column]
+        for column in np.ascontiguousarray(rows.T):
+            at = np.flatnonzero(column)
+            union[at] |= self.bitmaps[column[at]]
         return (np.unpackbits(union.view(np.uint8), axis=1, count=self.size).view(bool),
                 np.bitwise_count(union).sum(axis=1, dtype=np.int64))
 
@@ -142,11 +150,12 @@ class _Buckets:
 class _Requests:
     """Some requests with the nearest items that they have met so far."""
 
-    def __init__(self, metric: str, query_id, k, values, keys, reach):
+    def __init__(self, metric: str, query_id, k, values, keys):
         self.metric, self.query_id, self.k, self.values, self.keys = metric, query_id, k, values, keys
         self.wanted = np.maximum(k, 1)
         self.x, self.x2 = coordinates(metric, values)
-        self.reach = reach.copy()
+        # Distance and id of the last item wanted, once there are enough.
+        self.reach, self.last = np.full(len(k), np.inf), np.full(len(k), np.iinfo(np.int64).max)
         self.scored = np.zeros(len(k), np.int64)
         self.found, self.new = [np.zeros(0, t) for t in (np.int64, np.int64, np.float64, np.int64)], []
 
@@ -158,9 +167,12 @@ class _Requests:
             parts = []
             for r in np.flatnonzero(count):
                 at = np.flatnonzero(members[r])
+                if self.reach[r] < np.inf and values.ndim > 1:
+                    at = at[within(self.metric, x[at], x2[at], self.x[r:r + 1], self.x2[r:r + 1], self.reach[r])[0]]
                 d = _np_distances(self.metric, values[at], self.values[r], _total_in_order)
-                near = ~(d > self.reach[r])
-                parts.append((np.full(near.sum(), r), at[near], d[near]))
+                near = np.flatnonzero(~(d > self.reach[r]))
+                if len(near):
+                    parts.append((np.full(len(near), r), at[near], d[near]))
             if not parts:
                 return
             row, at, d = map(np.concatenate, zip(*parts, strict=True))
@@ -171,8 +183,8 @@ class _Requests:
             row, at = np.divmod(np.flatnonzero(near), len(ids))
             d = _np_distances(self.metric, values[at], self.values[row],
                               _total if item_keys is None else _total_in_order)
-            near = ~(d > self.reach[row])
-            row, at, d = row[near], at[near], d[near]
+        near = ~((d > self.reach[row]) | ((d == self.reach[row]) & (ids[at] > self.last[row])))
+        row, at, d = row[near], at[near], d[near]
         hits = (np.zeros(len(row), np.int64) if item_keys is None or sparse
                 else (item_keys[at] == self.keys[row]).sum(axis=1))
         self.new.append((row, ids[at], d, hits))
@@ -188,7 +200,8 @@ class _Requests:
         kept = place < self.wanted[row]
         self.found, self.new = [row[kept], *(c[order][kept] for c in (ids, d, hits))], []
         last = place == self.wanted[row] - 1
-        self.reach[row[last]] = np.fmin(self.reach[row[last]], d[order][last])
+        self.reach[row[last]] = np.nan_to_num(d[order][last], nan=np.inf)
+        self.last[row[last]] = ids[order][last]
 
     def result(self) -> pa.RecordBatch:
         self.settle()
@@ -239,12 +252,11 @@ def _read_requests(metric: str, bits: bool, hashed: bool, row: dict):
     """The requests of a block in small parts, the distinct keys they ask for, and each part's numbers of these."""
     query_id, k = (np.frombuffer(row[c], np.int64) for c in ("query_id", "k"))
     values = values_of(row["q_value"], len(k), bits)
-    reach = np.frombuffer(row["reach"], np.float64)
     keys = np.frombuffer(row["q_keys"], np.int64).reshape(len(k), -1) if hashed else None
     asked, codes = np.unique(keys, return_inverse=True) if hashed else (None, None)
     codes = codes.reshape(keys.shape).astype(np.int32) if hashed else None
     parts = [slice(s, s + REQUESTS_TOGETHER) for s in range(0, len(k), REQUESTS_TOGETHER)]
-    return ([_Requests(metric, query_id[p], k[p], values[p], keys[p] if hashed else None, reach[p])
+    return ([_Requests(metric, query_id[p], k[p], values[p], keys[p] if hashed else None)
              for p in parts],
             asked, [codes[p] for p in parts] if hashed else None)
 
@@ -262,23 +274,13 @@ def nearest_items(metric: str, items: DataFrame, requests: DataFrame, sparse: bo
     hashed, bits = "keys" in items.columns, dict(items.dtypes)["value"] == "bigint"
     asked = materialize(requests.select(
         "query_id", F.col("k").cast("long").alias("k"), F.col("value").alias("q_value"),
-        *([F.col("keys").alias("q_keys")] if hashed else []), F.lit(np.inf).alias("reach")))
-    size = asked.agg(F.count(F.lit(1)).alias("n"), *([F.max(F.size("q_keys")).alias("keys")] if hashed else [])).first()
-    rows = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
-    if hashed:
-        rows = min(rows, max(KEYS_TOGETHER // max(size["keys"] or 1, 1), 1)) if rows > 0 else rows
-    blocks = max(-(-size["n"] // max(rows, 1)), 1)
-    items = items.select("id", "value", *(["keys"] if hashed else []))
-
-    def search(items: DataFrame, asked: DataFrame) -> DataFrame:
-        asked = materialize(packed(asked.repartition(blocks)).withColumn("block", F.monotonically_increasing_id()))
-        return packed(items).crossJoin(asked).mapInArrow(_search(metric, bits, hashed, sparse), FOUND)
-
-    if size["n"] >= MANY_REQUESTS:
-        some = search(items.where(F.pmod(F.xxhash64("id"), F.lit(FIRST_LOOK)) == 0), asked).where("id IS NOT NULL")
-        nearest = Window.partitionBy("query_id").orderBy("distance", "id")
-        last = (some.withColumn("rank", F.row_number().over(nearest)).where("rank = greatest(k, 1)")
-                .select("query_id", F.col("distance").alias("reach")))
-        asked = materialize(asked.drop("reach").join(last, "query_id", "left")
-                            .withColumn("reach", F.coalesce("reach", F.lit(np.inf))))
-    return search(items, asked)
+        *([F.col("keys").alias("q_keys")] if hashed else [])))
+    size = asked.agg(F.count(F.lit(1)).alias("n"), (F.max(F.size("q_keys")) if hashed else F.lit(0)).alias("keys")).first()
+    groups = max(-(-size["n"] // MANY_REQUESTS), -(-size["n"] * (size["keys"] or 0) // KEYS_TOGETHER), 1)
+    blocks = packed(items.select("id", "value", *(["keys"] if hashed else [])))
+    if groups > 1:
+        # Every group reads the items where they are stored.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        blocks = materialize(blocks).coalesce(max(-(-tasks // groups), 1))
+    asked = packed(asked.repartition(groups)).withColumn("block", F.monotonically_increasing_id())
+    return blocks.crossJoin(asked.hint("shuffle_replicate_nl")).mapInArrow(_search(metric, bits, hashed, sparse), FOUND)
