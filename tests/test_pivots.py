@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from veriyol.operators import lsh as H
-from veriyol.operators import pivots
+from veriyol.operators import overlapping_cells, pivots
 from veriyol.operators.components import connected_components
 from veriyol.plans import search
 
@@ -57,3 +58,28 @@ def test_components(spark):
     links = [(1, 2), (3, 2), (5, 4), (7, 7), (9, 8), (8, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {tuple(r) for r in found} == {(2, 1), (3, 1), (8, 1), (9, 1), (5, 4)}
+
+
+def test_cells_keep_close_pairs_together_and_compare_few(spark):
+    """8,000 made-up directions, half of them next to another one: every such pair shares a cell."""
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(4000, 16))
+    x = np.concatenate([x, x + 0.004 * rng.normal(size=x.shape)])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    sample, reach = overlapping_cells.sample_directions(rows, len(x)), 0.03
+    cells = overlapping_cells.deal(rows, overlapping_cells.grow(sample, reach, 500), reach).groupBy("cell").agg(
+        F.flatten(F.collect_list(F.array("ids"))).alias("ids")).collect()
+    members = [set(np.frombuffer(b"".join(c.ids), np.int64).tolist()) for c in cells]
+    units = overlapping_cells.unit_vectors(x)
+    near = np.flatnonzero(np.linalg.norm(units[:4000] - units[4000:], axis=1) <= reach)
+    assert len(near) > 3000 and all(any(i in m and i + 4000 in m for m in members) for i in near.tolist())
+    assert sum(len(m) ** 2 for m in members) < 0.2 * len(x) ** 2
+
+
+def test_a_dense_group_is_dealt_to_blocks(spark, monkeypatch):
+    """3,000 made-up near copies of one vector, which no cut separates, are one group."""
+    monkeypatch.setattr(pivots, "BLOCK_ROWS", 100)
+    x = 1 + 0.001 * np.random.default_rng(9).normal(size=(3000, 8))
+    corpus = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    found = pivots.near_duplicate_groups(corpus.repartition(3), 0.001)
+    assert {tuple(r) for r in found.collect()} == {(i, 0, 3000) for i in range(3000)}

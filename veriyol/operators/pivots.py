@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from veriyol.functions import vectors as V
 from veriyol.operators import lsh as H
+from veriyol.operators import overlapping_cells
 from veriyol.operators.block_search import coordinates, values_of, within
 from veriyol.operators.components import connected_components
 from veriyol.session import materialize
@@ -25,6 +26,9 @@ PIVOTS = 12
 # Items that the pivots are chosen from, and rows of a block at most.
 PIVOT_SAMPLE = 500
 BLOCK_ROWS = 1000
+# Blocks of rows in a cell of near-duplicate search, and pairs whose exact distances are in memory at once.
+CELL_BLOCKS = 5
+PAIRS_TOGETHER = 20_000
 # Requests that are compared with a block of items at once.
 REQUESTS_TOGETHER = 64
 # Allowance for rounding in the bounds; distances themselves are compared as they are.
@@ -139,47 +143,66 @@ def radius_search(name: str, corpus: DataFrame, queries: DataFrame, radius: floa
     return near_blocks(items, asked, reach).mapInPandas(compare, schema)
 
 
-def _joined(adjacent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same number for all rows and columns that links connect, directly or through others."""
-    rows, columns = np.arange(adjacent.shape[0]), np.full(adjacent.shape[1], len(adjacent))
-    while True:
-        new_columns = np.minimum(columns, np.where(adjacent, rows[:, None], len(adjacent)).min(0))
-        new_rows = np.minimum(rows, np.where(adjacent, new_columns, len(adjacent)).min(1))
-        if (new_rows == rows).all() and (new_columns == columns).all():
-            return rows, columns
-        rows, columns = new_rows, new_columns
+def _connect(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, the number of every row's group, after the rows ``a`` were linked to the rows ``b``."""
+    while len(a):
+        one, other = root[a], root[b]
+        apart = one != other
+        a, b, one, other = a[apart], b[apart], one[apart], other[apart]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _groups_within(values: np.ndarray, left: int, right: int, threshold: float) -> np.ndarray:
+    """A number for each row, the same for rows that links connect. The first ``left`` rows are compared with those
+    from ``right`` on."""
+    root, (x, x2) = np.arange(len(values)), coordinates("cosine", values)
+    for i in range(0, left, BLOCK_ROWS):
+        some = slice(i, min(i + BLOCK_ROWS, left))
+        for j in range(right or i, len(values), BLOCK_ROWS):
+            others = slice(j, j + BLOCK_ROWS)
+            a, b = np.nonzero(within("cosine", x[others], x2[others], x[some], x2[some], threshold))
+            a, b = a + i, b + j
+            a, b = a[a != b], b[a != b]
+            # Most links of a dense group are between rows that others have connected already.
+            for start in range(0, len(a), PAIRS_TOGETHER):
+                c, d = a[start:start + PAIRS_TOGETHER], b[start:start + PAIRS_TOGETHER]
+                apart = root[c] != root[d]
+                c, d = c[apart], d[apart]
+                linked = H._np_distances("cosine", values[c], values[d]) <= threshold
+                root = _connect(root, c[linked], d[linked])
+    return root
 
 
 def near_duplicate_groups(corpus: DataFrame, threshold: float = 0.001) -> DataFrame:
     """(id, group_id, group_size) of all items with another one within cosine distance ``threshold``; a group is
     what such links connect, and is named after its smallest id.
 
-    Two blocks give at most one link per row that keeps their rows connected as all links would, so a group
-    of many thousands costs comparisons, but never its square in rows."""
-    corpus = _hashable("cosine", corpus, "vector")
-    pivots = choose_pivots("cosine", corpus, "vector")
-    if not len(pivots):
-        return corpus.select("id", F.col("id").alias("group_id"), F.lit(1).cast("long").alias("group_size"))
-    blocks = pack_blocks("cosine", corpus, "id", "vector", pivots)
-
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                (a, x), (b, y) = (_contents(row, side, False) for side in "ab")
-                if not within("cosine", *coordinates("cosine", x), *coordinates("cosine", y), threshold).any():
-                    continue
-                x, y = (v / np.linalg.norm(v, axis=1)[:, None] for v in (x, y))
-                adjacent = 1 - x @ y.T <= threshold
-                if row.block_a == row.block_b:
-                    np.fill_diagonal(adjacent, False)
-                if adjacent.any():
-                    rows, columns = _joined(adjacent)
-                    linked, met = adjacent.any(1), adjacent.any(0)
-                    yield pd.DataFrame({"a": np.concatenate([a[linked], b[met]]),
-                                        "b": a[np.concatenate([rows[linked], columns[met]])]})
-
-    pairs = near_blocks(blocks, blocks, float(_metric("cosine", threshold)) + SLACK).where("block_a <= block_b")
-    links = materialize(pairs.mapInPandas(link, "a long, b long"))
+    Items are compared within overlapping cells. A comparison gives at most one link per row, which keep its rows
+    connected as all links would, so a group of many thousands never becomes its square in rows."""
+    rows = materialize(_hashable("cosine", corpus, "vector").select("id", "vector"))
+    reach, total = float(_metric("cosine", threshold)) + SLACK, rows.count()
+    sample = overlapping_cells.sample_directions(rows, total)
+    nodes = overlapping_cells.grow(sample, reach, CELL_BLOCKS * BLOCK_ROWS * len(sample) / max(total, 1))
+
+    def link(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("own")
+        ids, copies, originals = (np.frombuffer(b"".join(cell[c]), np.int64) for c in ("ids", "copies", "originals"))
+        left = sum(map(len, cell["ids"][cell["own"] == cell["first"]])) // 8
+        right = 0 if cell["first"].iloc[0] == cell["second"].iloc[0] else left
+        root = _groups_within(values_of(b"".join(cell["items"]), len(ids), False), left, right, threshold)
+        moved = np.flatnonzero(root != np.arange(len(ids)))
+        return pd.DataFrame({"a": np.concatenate([ids[moved], copies]),
+                             "b": np.concatenate([ids[root[moved]], originals])})
+
+    # Comparing costs far more than its input's size suggests: a given number of partitions keeps adaptive
+    # execution from merging them.
+    tasks = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pair = ["cell", "first", "second"]
+    links = materialize(overlapping_cells.deal(rows, nodes, reach).repartition(tasks, *pair)
+                        .groupBy(*pair).applyInPandas(link, "a long, b long"))
     members = connected_components(links)
     groups = members.unionByName(members.select(F.col("root").alias("node"), "root").distinct())
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("group_size"))
