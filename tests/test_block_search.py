@@ -58,3 +58,12 @@ def test_results_to_merge_do_not_grow_with_tasks(spark, monkeypatch):
     assert 40 * 7 <= found.count() <= 40 * 7 * 2
     ranked = H.rank_results(found, 7).where("query_id = 3").orderBy("rank").collect()
     assert [(r.id, r.distance) for r in ranked] == [(3 + 50 * i, 0.0) for i in range(7)]
+
+
+def test_items_are_candidates_of_all_who_ask_for_a_bucket():
+    """An item is looked up once for each of its own buckets, also where requests ask for many more."""
+    rng = np.random.default_rng(6)
+    asked, keys = rng.integers(0, 4000, (77, 90)), rng.integers(0, 5000, (300, 4))
+    askers = B._Buckets(asked).askers(keys)
+    expected = np.array([[bool(np.isin(item, request).any()) for request in asked] for item in keys])
+    assert (np.unpackbits(askers, axis=1, count=77).view(bool) == expected).all()
