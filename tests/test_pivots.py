@@ -83,3 +83,21 @@ def test_a_dense_group_is_dealt_to_blocks(spark, monkeypatch):
     corpus = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
     found = pivots.near_duplicate_groups(corpus.repartition(3), 0.001)
     assert {tuple(r) for r in found.collect()} == {(i, 0, 3000) for i in range(3000)}
+
+
+def test_blocks_are_compared_at_once(spark, monkeypatch):
+    """A block of 300 made-up requests meets a block of items once, not in many small parts."""
+    class Blocks:
+        def __init__(self, pairs):
+            self.pairs = pairs.toPandas()
+
+        def mapInPandas(self, compare, schema):
+            return len(self.pairs), list(compare(iter([self.pairs])))
+
+    find = pivots.near_blocks
+    monkeypatch.setattr(pivots, "near_blocks", lambda *args: Blocks(find(*args)))
+    rows = spark.range(300).select("id", F.lit(5).cast("long").alias("packed")).coalesce(1)
+    requests = rows.withColumnRenamed("id", "query_id")
+    pairs, parts = pivots.radius_search("hamming", rows.where("id = 7"), requests, 1.0)
+    assert sum(map(len, parts)) == 300
+    assert len(parts) <= pairs < 5

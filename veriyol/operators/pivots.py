@@ -29,8 +29,6 @@ BLOCK_ROWS = 1000
 # Blocks of rows in a cell of near-duplicate search, and pairs whose exact distances are in memory at once.
 CELL_BLOCKS = 5
 PAIRS_TOGETHER = 20_000
-# Requests that are compared with a block of items at once.
-REQUESTS_TOGETHER = 64
 # Allowance for rounding in the bounds; distances themselves are compared as they are.
 SLACK = 1e-6
 
@@ -130,15 +128,15 @@ def radius_search(name: str, corpus: DataFrame, queries: DataFrame, radius: floa
         for batch in batches:
             for row in batch.itertuples(index=False):
                 (ids, values), (queries, wanted) = (_contents(row, side, packed) for side in "ab")
-                x, x2 = coordinates(name, values)
-                for start in range(0, len(queries), REQUESTS_TOGETHER):
-                    some = wanted[start:start + REQUESTS_TOGETHER]
-                    near = within(name, x, x2, *coordinates(name, some), radius)
-                    query, at = np.divmod(np.flatnonzero(near), len(ids))
-                    d = H._np_distances(name, values[at], some[query])
+                near = within(name, *coordinates(name, values), *coordinates(name, wanted), radius)
+                query, at = np.divmod(np.flatnonzero(near), len(ids))
+                for start in range(0, len(query), PAIRS_TOGETHER):
+                    q, i = query[start:start + PAIRS_TOGETHER], at[start:start + PAIRS_TOGETHER]
+                    d = H._np_distances(name, values[i], wanted[q])
                     hit = d <= radius
-                    yield pd.DataFrame({"query_id": queries[start + query[hit]], "id": ids[at[hit]],
-                                        "distance": np.where(d[hit] < 1e-9, 0.0, d[hit])})
+                    if hit.any():
+                        yield pd.DataFrame({"query_id": queries[q[hit]], "id": ids[i[hit]],
+                                            "distance": np.where(d[hit] < 1e-9, 0.0, d[hit])})
 
     return near_blocks(items, asked, reach).mapInPandas(compare, schema)
 
