@@ -1,5 +1,7 @@
 """Search by blocks against all pairs, on made-up vectors."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +69,15 @@ def test_items_are_candidates_of_all_who_ask_for_a_bucket():
     askers = B._Buckets(asked).askers(keys)
     expected = np.array([[bool(np.isin(item, request).any()) for request in asked] for item in keys])
     assert (np.unpackbits(askers, axis=1, count=77).view(bool) == expected).all()
+
+
+def test_products_of_a_block_take_little_memory():
+    """2,000,000 pairs of made-up values: the answers are kept for all, the products only for a few items."""
+    rng = np.random.default_rng(7)
+    x, y = (B.coordinates("jaccard", rng.integers(1, 2 ** 48, n)) for n in (4096, 512))
+    tracemalloc.start()
+    near = B.within("jaccard", *x, *y, np.full(512, 0.4))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert near.shape == (512, 4096)
+    assert peak < 6_000_000

@@ -29,6 +29,8 @@ from veriyol.session import materialize
 # Requests and items whose distances are in memory at once.
 REQUESTS_TOGETHER = 512
 ITEMS_TOGETHER = 4096
+# Items whose products with requests are in memory at once.
+PRODUCTS_TOGETHER = 512
 # Items whose candidates are in memory at once where these alone are compared.
 SPARSE_ITEMS_TOGETHER = 16384
 # Requests in a group, and bucket keys that these ask for, at most; results that a task holds before it hands them on.
@@ -109,11 +111,17 @@ def within(metric: str, x: np.ndarray, x2: np.ndarray, y: np.ndarray, y2: np.nda
         a, b, least = np.full(len(y), 2.0), np.ones(len(y)), y2 - (reach if metric == "hamming" else reach ** 2)
     # More than what single precision can be off by.
     least = least - 1.2e-7 * (x.shape[1] + 8) * (y2 + x2.max(initial=0))
-    least = np.where(anything, -np.inf, least).astype(np.float32)
-    dots = (y * a[:, None].astype(np.float32)) @ x.T
+    least = np.where(anything, -np.inf, least).astype(np.float32)[:, None]
+    y = y * a[:, None].astype(np.float32)
     if b.any():
-        dots -= b[:, None].astype(np.float32) * x2
-    return ~(dots < least[:, None])
+        x, y = np.column_stack([x, x2]), np.column_stack([y, -b.astype(np.float32)])
+    # Products of a few items at a time stay in the processor's cache, and in the same memory.
+    near, dots = np.empty((len(y), len(x)), bool), np.empty((len(y), min(len(x), PRODUCTS_TOGETHER)), np.float32)
+    for start in range(0, len(x), PRODUCTS_TOGETHER):
+        some = x[start:start + PRODUCTS_TOGETHER]
+        part = np.matmul(y, some.T, out=dots[:, :len(some)])
+        np.less(part, least, out=near[:, start:start + len(some)])
+    return np.logical_not(near, out=near)
 
 
 class _Buckets:
