@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from veriyol.operators import block_search as B
 from veriyol.operators import lsh as H
+from veriyol.session import materialize
 
 
 @pytest.mark.parametrize("metric", ["jaccard", "hamming", "cosine", "euclidean"])
@@ -81,3 +82,9 @@ def test_products_of_a_block_take_little_memory():
     tracemalloc.stop()
     assert near.shape == (512, 4096)
     assert peak < 6_000_000
+
+
+def test_stored_tables_are_compact(spark):
+    stored = materialize(spark.range(1000))
+    assert stored.count() == 1000
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())

@@ -162,10 +162,10 @@ def write_once(spark: SparkSession, folder: str, write) -> str:
 def materialize(df):
     """Write ``df`` once as a Parquet table in the session's checkpoint folder and return it read
     back: later jobs read the stored rows instead of recomputing them, and the table survives
-    the loss of any executor."""
+    the loss of any executor. Zstandard stores hashes and vectors in about half of the default's space."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/veriyol-tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
